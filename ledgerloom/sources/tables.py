@@ -11,11 +11,28 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.schemas import SCHEMAS
 
 
+def column_defaults(name: str) -> dict[str, Column]:
+    """Declared defaults of table ``name``, applied only when a column is
+    absent from the files (an explicit NULL stays NULL)."""
+    defaults = {
+        "accounts": {
+            "balance": lambda: F.lit("0.00").cast("decimal(15,2)"),
+            "created_at": F.current_date,
+        },
+        "bank_customers": {"join_date": F.current_date},
+        "bank_transactions": {"transaction_date": F.current_date},
+        "transaction_audit": {"modified_at": F.localtimestamp},
+    }
+    return {column: make() for column, make in defaults.get(name, {}).items()}
+
+
 def table_path(source: str, name: str) -> str:
     """Location of table ``name`` under the folder ``source``."""
     return f"{source.rstrip('/')}/{name}.parquet"
@@ -26,6 +43,26 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
 
 
+def read_declared(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Read a declared table whose files may lack some columns.
+
+    The files' own footers say which columns exist; those are read with
+    their declared types, and each missing column is added with its default
+    (or NULL). No type is inferred from the data.
+    """
+    path = table_path(source, name)
+    declared = SCHEMAS[name]
+    present = set(spark.read.parquet(path).schema.fieldNames())
+    kept = StructType([f for f in declared.fields if f.name in present])
+    df = spark.read.schema(kept).parquet(path)
+    defaults = column_defaults(name)
+    for field in declared.fields:
+        if field.name not in present:
+            value = defaults.get(field.name, F.lit(None))
+            df = df.withColumn(field.name, value.cast(field.dataType))
+    return df.select(*declared.fieldNames())
+
+
 def read_tables(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Read several declared tables, keyed by name."""
     return {name: read_table(spark, source, name) for name in names}
