@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import finance
+from ledgerloom.operators import finance, sketches
 from ledgerloom.plans.sqlparts import DISTINCT_TRANSACTIONS as T
 from ledgerloom.plans.sqlparts import half_up_mean
+from ledgerloom.plans.versions import output_folder, write_version
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources import read_table
 
 
@@ -125,6 +127,30 @@ def monthly_statement(
     )
 
 
+def monthly_statement_run(
+    spark: SparkSession, source: str, year: int = 2024, month: int = 10, out: str | None = None
+) -> DataFrame:
+    """Statements of every account for one month, written by account.
+
+    Rows are range-partitioned on (account, date, id) and sorted inside each
+    file, so files hold contiguous account ranges with tight min/max
+    statistics: a lookup of one account reads only the files covering it,
+    and a hot account spreads over several files instead of one oversized
+    partition or a folder per account.
+    """
+    folder = output_folder(spark, "monthly_statement_run", out)
+    statements = finance.monthly_statement_run(
+        _t(spark, source, "bank_transactions"), year, month
+    )
+    order = ["account_id", "transaction_date", "transaction_id"]
+    laid_out = statements.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+    return write_version(laid_out, folder, "statements")
+
+
+def approx_customer_count(spark: SparkSession, source: str) -> DataFrame:
+    return sketches.approx_customer_count(_t(spark, source, "bank_customers"))
+
+
 def account_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return finance.account_reconciliation(
         _t(spark, source, "accounts"), _t(spark, source, "bank_transactions")
@@ -249,6 +275,15 @@ WHERE account_id = 86 AND transaction_date >= DATE '2024-10-01'
   AND transaction_date < DATE '2024-11-01'
 """
 
+MONTHLY_STATEMENT_RUN_SQL = f"""
+SELECT account_id, transaction_id, transaction_date, transaction_type, amount,
+  CAST(SUM({_SIGNED}) OVER (PARTITION BY account_id ORDER BY transaction_date, transaction_id
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(25,2)) AS running_balance
+FROM {T} t
+WHERE account_id IS NOT NULL AND transaction_date >= DATE '2024-10-01'
+  AND transaction_date < DATE '2024-11-01'
+"""
+
 ACCOUNT_RECONCILIATION_SQL = f"""
 WITH h AS (
   SELECT account_id, SUM({_SIGNED}) AS hb FROM {T} t GROUP BY account_id

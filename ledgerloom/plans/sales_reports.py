@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import sales
+from ledgerloom.operators import sales, sketches
 from ledgerloom.plans.sqlparts import DISTINCT_LINES as LINES
 from ledgerloom.plans.sqlparts import DISTINCT_ORDERS as ORDERS
 from ledgerloom.plans.sqlparts import half_up_mean
@@ -138,6 +138,12 @@ def active_products(spark: SparkSession, source: str) -> DataFrame:
     return sales.active_products(_t(spark, source, "products"))
 
 
+def approx_distinct_buyers_per_product(spark: SparkSession, source: str) -> DataFrame:
+    return sketches.approx_distinct_buyers_per_product(
+        _t(spark, source, "shop_orders"), _t(spark, source, "order_items")
+    )
+
+
 def user_spend_summary(spark: SparkSession, source: str) -> DataFrame:
     return sales.user_spend_summary(
         _t(spark, source, "shop_users"), _t(spark, source, "shop_orders"), _t(spark, source, "order_items")

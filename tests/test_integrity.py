@@ -1,8 +1,10 @@
 """Integrity checks and ingest jobs against their reference SQL."""
 
+import os
+
 import pytest
 
-from ledgerloom.plans import ingest
+from ledgerloom.plans import cleaning, ingest
 from ledgerloom.plans import integrity_jobs as ij
 from tests.oracle import assert_same
 
@@ -27,3 +29,15 @@ def test_check_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_check_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+CLEAN_CASES = [
+    (cleaning.dedupe_customers, cleaning.DEDUPE_CUSTOMERS_SQL),
+    (cleaning.clean_finance_data, cleaning.CLEAN_FINANCE_DATA_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CLEAN_CASES, ids=[c[0].__name__ for c in CLEAN_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cleaning_matches_sql(spark, job, sql, folder):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(job(spark, source), source, sql)
