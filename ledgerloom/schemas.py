@@ -23,6 +23,11 @@ from pyspark.sql.types import (
 MONEY = DecimalType(15, 2)
 
 
+def ddl(schema: StructType) -> str:
+    """A schema as DDL text, e.g. for a reader's ``schema()``."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
