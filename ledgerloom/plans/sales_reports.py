@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import sales, sketches
+from ledgerloom.operators import forecast, sales, sketches
 from ledgerloom.plans.sqlparts import DISTINCT_LINES as LINES
 from ledgerloom.plans.sqlparts import DISTINCT_ORDERS as ORDERS
 from ledgerloom.plans.sqlparts import half_up_mean
@@ -144,6 +144,16 @@ def approx_distinct_buyers_per_product(spark: SparkSession, source: str) -> Data
     )
 
 
+def inventory_demand_forecast(
+    spark: SparkSession, source: str, cutoff: str = "2024-12-04", horizon_end: str = "2024-12-31"
+) -> DataFrame:
+    """Daily units per product for the days from ``cutoff`` to ``horizon_end``,
+    trained only on orders dated before ``cutoff``."""
+    return forecast.median_forecast(
+        _t(spark, source, "shop_orders"), _t(spark, source, "order_items"), cutoff, horizon_end
+    )
+
+
 def user_spend_summary(spark: SparkSession, source: str) -> DataFrame:
     return sales.user_spend_summary(
         _t(spark, source, "shop_users"), _t(spark, source, "shop_orders"), _t(spark, source, "order_items")
