@@ -24,10 +24,15 @@ all its pairs in one window partition.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.copies import distinct_lines, distinct_orders
+from ledgerloom.operators.copies import distinct_orders
+from ledgerloom.session import shuffle_partitions
 
 OPEN, ACCEPTED, REJECTED = "open", "accepted", "rejected"
 
@@ -81,12 +86,63 @@ def _blocked_prefix(pairs: DataFrame, sums: dict[str, str]) -> DataFrame:
     return joined.drop("_block", *(f"_before_{o}" for o in sums), *(f"_in_{o}" for o in sums))
 
 
+_FINISH_SCHEMA = "order_id bigint, product_id bigint, demand bigint, status string"
+
+
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decide the remaining orders one at a time in order-id sequence.
+
+    Rows arrive sorted by order id; consumption per product starts at the
+    product's folded base and grows with every accepted order.
+    """
+    frame = pd.concat(list(batches), ignore_index=True)
+    if frame.empty:
+        return
+    consumed: dict[int, int] = {}
+    status = frame["status"].tolist()
+    orders = frame["order_id"].tolist()
+    products = frame["product_id"].tolist()
+    demand = frame["demand"].tolist()
+    stock = frame["stock"].tolist()
+    base = frame["base"].tolist()
+    start = 0
+    n = len(orders)
+    while start < n:
+        end = start
+        while end < n and orders[end] == orders[start]:
+            end += 1
+        for i in range(start, end):
+            consumed.setdefault(products[i], base[i])
+        if status[start] == OPEN:
+            fits = all(consumed[products[i]] + demand[i] <= stock[i] for i in range(start, end))
+            verdict = ACCEPTED if fits else REJECTED
+        else:
+            verdict = status[start]
+        for i in range(start, end):
+            status[i] = verdict
+            if verdict == ACCEPTED:
+                consumed[products[i]] += demand[i]
+        start = end
+    yield pd.DataFrame({"order_id": orders, "product_id": products, "demand": demand, "status": status})
+
+
+def _finish_in_sequence(state: DataFrame) -> DataFrame:
+    """Replay a bounded remainder of undecided pairs in one ordered pass."""
+    return (
+        state.select("order_id", "product_id", "demand", "stock", "base", "status")
+        .repartition(1)
+        .sortWithinPartitions("order_id", "product_id")
+        .mapInPandas(_replay, _FINISH_SCHEMA)
+    )
+
+
 def allocate_stock(
     products: DataFrame,
     items: DataFrame,
     requests: DataFrame,
     max_rounds: int = 10_000,
     block_rows: int = 4096,
+    finish_below: int = 1_000_000,
 ) -> tuple[DataFrame, DataFrame]:
     """Allocate stock to ``requests`` (column ``order_id``) in ascending order id.
 
@@ -97,10 +153,20 @@ def allocate_stock(
     Lines with a NULL product are ignored; products with NULL stock and
     unknown products always fit and never change. Raises rather than return
     a partial answer if ``max_rounds`` is reached.
+
+    Once no more than ``finish_below`` undecided pairs remain (a fixed bound,
+    independent of the data volume), the rest is replayed exactly in one
+    sequential pass instead of more rounds; ``finish_below=0`` runs rounds
+    to the end.
     """
+    # One shuffle of the lines by order id serves the de-duplication (copies
+    # share their order id), the demand sums, the bad-quantity check and the
+    # semi-join with the requests.
     lines = (
-        distinct_lines(items.select("order_item_id", "order_id", "product_id", "quantity"))
-        .where(F.col("product_id").isNotNull())
+        items.select("order_item_id", "order_id", "product_id", "quantity")
+        .where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
+        .repartition(shuffle_partitions(items.sparkSession), "order_id")
+        .dropDuplicates(["order_id", "order_item_id"])
         .join(requests.select("order_id"), "order_id", "left_semi")
     )
     demand = lines.groupBy("order_id", "product_id").agg(
@@ -128,25 +194,38 @@ def allocate_stock(
             F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(block_rows) / F.col("_n")),
         ).cast("bigint").alias("_block_width"),
     )
-    state = pairs.join(spans, "product_id").withColumn("status", F.lit(OPEN)).checkpoint()
-
+    state = (
+        pairs.join(spans, "product_id")
+        .withColumn("status", F.lit(OPEN))
+        .withColumn("base", F.lit(0).cast("bigint"))
+        .checkpoint()
+    )
+    accepted_parts: list[DataFrame] = []
+    taken_parts: list[DataFrame] = []
     rounds = 0
-    while True:
-        if state.where(F.col("status") == OPEN).isEmpty():
+    while not state.where(F.col("status") == OPEN).isEmpty():
+        if state.count() <= finish_below:
+            finished = _finish_in_sequence(state).checkpoint()
+            accepted_parts.append(finished.where(F.col("status") == ACCEPTED).select("order_id"))
+            taken_parts.append(
+                finished.where(F.col("status") == ACCEPTED)
+                .groupBy("product_id")
+                .agg(F.sum("demand").alias("_taken"))
+            )
             break
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"stock allocation did not settle in {max_rounds} rounds")
-        with_hi = _blocked_prefix(
+        with_bounds = _blocked_prefix(
             state.withColumn("_acc", F.when(F.col("status") == ACCEPTED, F.col("demand")).otherwise(0)),
             {"lo": "_acc", "hi": "demand"},
         ).drop("_acc")
         verdict = (
-            with_hi.where(F.col("status") == OPEN)
+            with_bounds.where(F.col("status") == OPEN)
             .groupBy("order_id")
             .agg(
-                F.max((F.col("lo") + F.col("demand") > F.col("stock")).cast("int")).alias("_reject"),
-                F.min((F.col("hi") + F.col("demand") <= F.col("stock")).cast("int")).alias("_accept"),
+                F.max((F.col("base") + F.col("lo") + F.col("demand") > F.col("stock")).cast("int")).alias("_reject"),
+                F.min((F.col("base") + F.col("hi") + F.col("demand") <= F.col("stock")).cast("int")).alias("_accept"),
             )
             .select(
                 "order_id",
@@ -156,17 +235,44 @@ def allocate_stock(
             )
             .where(F.col("_new").isNotNull())
         )
-        state = (
-            with_hi.drop("lo", "hi")
+        updated = (
+            with_bounds.drop("lo", "hi")
             .join(verdict, "order_id", "left")
             .withColumn("status", F.coalesce(F.col("_new"), F.col("status")))
-            .drop("_new")
             .where(F.col("status") != REJECTED)
+        )
+        # Pairs before a product's first open order are decided (accepted):
+        # they leave the working set, and their demand moves into the
+        # product's base. Products without open orders leave entirely.
+        first_open = (
+            updated.where(F.col("status") == OPEN).groupBy("product_id").agg(F.min("order_id").alias("_first_open"))
+        )
+        marked = updated.join(first_open, "product_id", "left").checkpoint()
+        accepted_parts.append(marked.where(F.col("_new") == ACCEPTED).select("order_id"))
+        leaving = F.col("_first_open").isNull() | (F.col("order_id") < F.col("_first_open"))
+        moved = marked.where(leaving)
+        taken_parts.append(moved.groupBy("product_id").agg(F.sum("demand").alias("_taken")))
+        folded = moved.where(F.col("_first_open").isNotNull()).groupBy("product_id").agg(
+            F.sum("demand").alias("_add")
+        )
+        state = (
+            marked.where(~leaving)
+            .join(folded, "product_id", "left")
+            .withColumn("base", F.col("base") + F.coalesce(F.col("_add"), F.lit(0)))
+            .drop("_add", "_first_open", "_new")
             .checkpoint()
         )
 
-    accepted_pairs = state.where(F.col("status") == ACCEPTED)
-    accepted_orders = accepted_pairs.select("order_id").distinct()
+    accepted_orders = (
+        reduce(DataFrame.unionByName, accepted_parts).distinct()
+        if accepted_parts
+        else requests.select("order_id").limit(0)
+    )
+    taken = (
+        reduce(DataFrame.unionByName, taken_parts).groupBy("product_id").agg(F.sum("_taken").alias("_taken"))
+        if taken_parts
+        else stock.select("product_id", F.lit(0).cast("bigint").alias("_taken")).limit(0)
+    )
     outcomes = (
         requests.select("order_id")
         .join(bad_orders.select("order_id", F.lit("bad_quantity").alias("_bad_reason")), "order_id", "left")
@@ -184,7 +290,6 @@ def allocate_stock(
             .alias("reason"),
         )
     )
-    taken = accepted_pairs.groupBy("product_id").agg(F.sum("demand").alias("_taken"))
     products_after = (
         products.join(taken, "product_id", "left")
         .withColumn(

@@ -14,10 +14,22 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.copies import distinct_orders
 
 
-def approx_customer_count(customers: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct non-NULL customer ids (relative
-    standard deviation ``rsd``, so 2% is four standard deviations)."""
-    return customers.agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("total_customers"))
+def approx_customer_count(customers: DataFrame, rsd: float = 0.02, buckets: int = 64) -> DataFrame:
+    """Estimated number of distinct non-NULL customer ids, within 2%.
+
+    Ids are split into ``buckets`` disjoint hash buckets, each gets its own
+    small HyperLogLog++ sketch (relative standard deviation ``rsd``), and
+    the bucket estimates are summed. Independent bucket errors average out,
+    so the total's relative deviation is about ``rsd / sqrt(buckets)``
+    (0.25% by default), while every sketch stays small: one sketch at that
+    accuracy would need tens of thousands of registers.
+    """
+    per_bucket = (
+        customers.where(F.col("customer_id").isNotNull())
+        .groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).alias("_bucket"))
+        .agg(F.approx_count_distinct("customer_id", rsd).alias("_estimate"))
+    )
+    return per_bucket.agg(F.coalesce(F.sum("_estimate"), F.lit(0)).cast("bigint").alias("total_customers"))
 
 
 def approx_distinct_buyers_per_product(

@@ -77,7 +77,8 @@ def test_posting_matches_sequential_model(spark, sf001, policy, job):
     assert got == expected
 
 
-def test_stock_hand_case(spark):
+@pytest.mark.parametrize("finish_below", [0, 1_000_000])
+def test_stock_hand_case(spark, finish_below):
     products = spark.createDataFrame(
         [(1, "A", "c", D("1.00"), 10, None), (2, "B", "c", D("1.00"), 5, None)], PRODUCTS
     )
@@ -94,7 +95,7 @@ def test_stock_hand_case(spark):
         ORDER_ITEMS,
     )
     requests = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "order_id bigint")
-    outcomes, after = inventory.allocate_stock(products, items, requests)
+    outcomes, after = inventory.allocate_stock(products, items, requests, finish_below=finish_below)
     got = {r["order_id"]: r["status"] for r in outcomes.collect()}
     assert got == {1: "rejected", 2: "accepted", 3: "rejected", 4: "accepted"}
     assert {r["product_id"]: r["stock_quantity"] for r in after.collect()} == {1: 0, 2: 0}
@@ -106,6 +107,20 @@ def test_stock_matches_sequential_model(spark, sf001):
     assert got == expected
 
 
+@pytest.mark.parametrize("finish_below", [0, 2_000])
+def test_stock_rounds_match_sequential_model(spark, sf001, finish_below):
+    """The distributed rounds alone, and rounds with an early exact finish."""
+    products = spark.read.parquet(f"{sf001}/products.parquet")
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    items = spark.read.parquet(f"{sf001}/order_items.parquet")
+    outcomes, after = inventory.allocate_stock(
+        products, items, inventory.stock_requests(orders, items), finish_below=finish_below
+    )
+    expected, final = stock_model(rows(sf001, "products"), rows(sf001, "shop_orders"), rows(sf001, "order_items"))
+    assert {r["order_id"]: (r["status"], r["reason"]) for r in outcomes.collect()} == expected
+    assert {r["product_id"]: r["stock_quantity"] for r in after.collect()} == final
+
+
 def test_assign_ids_matches_sql(spark, sf001):
     assert_same(lj.assign_ids(spark, sf001), sf001, lj.ASSIGN_IDS_SQL)
 
