@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -246,33 +247,48 @@ POSTING_OUTPUT = (
 )
 # Balance kept as text so NULL and exact decimals survive the state store.
 POSTING_STATE = "balance string, last_seq bigint"
+_POSTING_PASSTHROUGH = (
+    "seq",
+    "account_id",
+    "transaction_date",
+    "amount",
+    "transaction_type",
+    "description",
+)
+_POSTING_INPUT = (*_POSTING_PASSTHROUGH, "known_account", "opening", "reason")
 
 
 def _posting_state(policy: str):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        seqs = rows["seq"].to_numpy()
+        if len(seqs) > 1 and not (np.diff(seqs) > 0).all():
+            rows = rows.iloc[np.argsort(seqs, kind="stable")]
         account = key[0]
+        tracked = account is not None and not pd.isna(account)
         if state.exists:
             text, last_seq = state.get
             balance = None if text is None else Decimal(text)
         else:
             balance, last_seq = None, None
+        columns = {c: rows[c].tolist() for c in _POSTING_INPUT}
         status, reasons, after = [], [], []
         for seq, known, opening, kind, amount, reason in zip(
-            rows["seq"], rows["known_account"], rows["opening"], rows["transaction_type"],
-            rows["amount"], rows["reason"]
+            columns["seq"], columns["known_account"], columns["opening"],
+            columns["transaction_type"], columns["amount"], columns["reason"],
         ):
-            kind = None if pd.isna(kind) else kind
-            amount = None if pd.isna(amount) else amount
-            reason = None if pd.isna(reason) else reason
-            if account is None or pd.isna(account) or not known:
+            kind = None if kind is None or kind != kind else kind
+            amount = None if amount is None or amount != amount else amount
+            reason = None if reason is None or reason != reason else reason
+            if not tracked or not known:
                 status.append("accepted" if reason is None else "rejected")
                 reasons.append(reason)
                 after.append(None)
                 continue
             if last_seq is None:
-                balance = None if pd.isna(opening) else opening
-            if last_seq is not None and seq <= last_seq:
+                balance = None if opening is None or opening != opening else opening
+            elif seq <= last_seq:
                 status.append("rejected")
                 reasons.append("out_of_order")
                 after.append(balance)
@@ -287,13 +303,11 @@ def _posting_state(policy: str):
             status.append("accepted" if accepted else "rejected")
             reasons.append(None if accepted else "insufficient_funds")
             after.append(balance)
-        if account is not None and not pd.isna(account) and last_seq is not None:
+        if tracked and last_seq is not None:
             state.update((None if balance is None else str(balance), last_seq))
-        out = rows.drop(columns=["known_account", "opening"])
-        out["status"] = status
-        out["reason"] = reasons
-        out["balance_after"] = after
-        yield out[[c.split()[0] for c in POSTING_OUTPUT.split(", ")]]
+        out = {c: columns[c] for c in _POSTING_PASSTHROUGH}
+        out.update(status=status, reason=reasons, balance_after=after)
+        yield pd.DataFrame(out)
 
     return update
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -48,11 +49,17 @@ def run(
 
 
 def for_each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a batch function so empty micro-batches write nothing."""
+    """Wrap a batch function: the micro-batch is computed once and kept for
+    the function's several writes (a stateful plan must not run twice), and
+    empty micro-batches write nothing."""
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        if not df.isEmpty():
-            fn(df, batch_id)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not kept.isEmpty():
+                fn(kept, batch_id)
+        finally:
+            kept.unpersist()
 
     return handle
 
