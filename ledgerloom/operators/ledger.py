@@ -27,9 +27,10 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     LongType,
@@ -131,23 +132,131 @@ def _fold_batches(policy: str):
     return fold
 
 
-def post_requests(accounts: DataFrame, requests: DataFrame, policy: str = GUARDED) -> DataFrame:
+def _moves(policy: str) -> tuple:
+    """(delta, guarded, null_move) columns of a request that is accepted.
+
+    ``delta`` is the signed amount (0 for a rejected-by-type request or a
+    NULL type under the guarded policy); ``guarded`` says whether the
+    overdraft guard checks it; ``null_move`` says whether it sets the balance
+    to NULL (it moves the balance by a NULL amount).
+    """
+    kind, amount, valid = F.col("transaction_type"), F.col("amount"), F.col("reason").isNull()
+    if policy == GUARDED:
+        credit = kind == "Deposit"
+        debit = kind.isin(*DEBIT_TYPES)
+        guarded = valid & debit
+    else:
+        credit = kind == "Deposit"
+        debit = kind.isNull() | (kind != "Deposit")
+        guarded = valid & (kind == "Withdrawal")
+    moving = valid & (F.coalesce(credit, F.lit(False)) | F.coalesce(debit, F.lit(False)))
+    delta = (
+        F.when(valid & F.coalesce(credit, F.lit(False)), amount)
+        .when(valid & F.coalesce(debit, F.lit(False)), -amount)
+        .otherwise(F.lit(0).cast("decimal(15,2)"))
+    )
+    return (
+        F.coalesce(delta, F.lit(0).cast("decimal(15,2)")),
+        F.coalesce(guarded, F.lit(False)),
+        moving & amount.isNull(),
+    )
+
+
+_CHUNK_SCHEMA = StructType(
+    [
+        StructField("account_id", LongType()),
+        StructField("_chunk", LongType()),
+        StructField("_chunk_open", DecimalType(15, 2)),
+        StructField("_resolved", BooleanType()),
+        StructField("_fallback_open", DecimalType(15, 2)),
+    ]
+)
+
+
+def _walk_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per account, carry the balance over its chunk summaries in order.
+
+    A chunk whose opening balance is NULL or at least its threshold accepts
+    every request, so the balance moves by the chunk's net change. From the
+    first chunk that could reject, the account falls back to the exact
+    sequential pass, starting from that chunk's opening balance.
+    """
+    current, balance, failed, fallback = None, None, False, None
+    for batch in batches:
+        out_open, out_resolved, out_fallback = [], [], []
+        for account, opening, threshold, net, null_move in zip(
+            batch["account_id"].tolist(),
+            batch["opening"].tolist(),
+            batch["_threshold"].tolist(),
+            batch["_net"].tolist(),
+            batch["_null_move"].tolist(),
+        ):
+            if account != current:
+                current, failed, fallback = account, False, None
+                balance = None if opening is None or opening != opening else opening
+            if failed:
+                out_open.append(None)
+                out_resolved.append(False)
+                out_fallback.append(fallback)
+                continue
+            passes = balance is None or threshold is None or threshold != threshold or balance >= threshold
+            if not passes:
+                failed, fallback = True, balance
+                out_open.append(balance)
+                out_resolved.append(False)
+                out_fallback.append(fallback)
+                continue
+            out_open.append(balance)
+            out_resolved.append(True)
+            out_fallback.append(None)
+            if balance is not None:
+                balance = None if null_move else balance + net
+        yield pd.DataFrame(
+            {
+                "account_id": batch["account_id"],
+                "_chunk": batch["_chunk"],
+                "_chunk_open": out_open,
+                "_resolved": out_resolved,
+                "_fallback_open": out_fallback,
+            }
+        )
+
+
+def _sequential_pass(rows: DataFrame, policy: str, parts: int) -> DataFrame:
+    """The exact fold: hash by account, sort by (account, seq), walk in order."""
+    return (
+        rows.select(*_FOLD_INPUT)
+        .repartition(parts, "account_id")
+        .sortWithinPartitions("account_id", "seq")
+        .mapInPandas(_fold_batches(policy), FOLD_SCHEMA)
+    )
+
+
+def post_requests(
+    accounts: DataFrame,
+    requests: DataFrame,
+    policy: str = GUARDED,
+    chunk_rows: int = 50_000,
+) -> DataFrame:
     """Outcome of every request applied in ``seq`` order per account.
 
     Returns the request columns plus ``status``, ``reason`` and
     ``balance_after`` (NULL for NULL or unknown accounts).
+
+    When no account has more than ``chunk_rows`` requests, each account is
+    one ordered pass of the sorted fold. Otherwise hot accounts are split
+    (see ``_post_split``), so no account's requests wait on one task.
     """
     opening = accounts.select("account_id", F.col("balance").alias("opening"))
     judged = request_reasons(requests, accounts)
     with_opening = judged.join(opening, "account_id", "left")
     parts = shuffle_partitions(requests.sparkSession)
-    folded = (
-        with_opening.where(F.col("known_account"))
-        .select(*_FOLD_INPUT)
-        .repartition(parts, "account_id")
-        .sortWithinPartitions("account_id", "seq")
-        .mapInPandas(_fold_batches(policy), FOLD_SCHEMA)
-    )
+    known = with_opening.where(F.col("known_account")).select(*_FOLD_INPUT)
+    largest = known.groupBy("account_id").count().agg(F.max("count")).first()[0] or 0
+    if largest <= chunk_rows:
+        folded = _sequential_pass(known, policy, parts)
+    else:
+        folded = _post_split(known, policy, chunk_rows, parts)
     unfolded = with_opening.where(~F.col("known_account")).select(
         "seq",
         "account_id",
@@ -162,6 +271,78 @@ def post_requests(accounts: DataFrame, requests: DataFrame, policy: str = GUARDE
     return folded.unionByName(unfolded)
 
 
+def _post_split(known: DataFrame, policy: str, chunk_rows: int, parts: int) -> DataFrame:
+    """Exact posting for feeds with hot accounts.
+
+    An account's requests are cut into ``seq`` ranges holding about
+    ``chunk_rows`` requests of the whole feed, so a hot account is spread
+    over many chunks. Per chunk, in parallel, prefix sums give the smallest
+    opening balance under which every guarded debit passes. Walking the
+    small per-chunk summaries carries each account's balance forward; chunks
+    that cannot reject are resolved with column arithmetic, and only from an
+    account's first chunk that could reject do its requests go through the
+    exact sequential pass.
+    """
+    span = known.agg(
+        F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")
+    )
+    lo, hi, n = (span.select(c).scalar() for c in ("lo", "hi", "n"))
+    chunk = F.floor(
+        (F.col("seq") - lo).cast("double") * n / ((hi - lo + F.lit(1)).cast("double") * F.lit(chunk_rows))
+    ).cast("bigint")
+    delta, guarded, null_move = _moves(policy)
+    in_chunk = Window.partitionBy("account_id", "_chunk").orderBy("seq")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (
+        known.withColumn("_chunk", chunk)
+        .withColumn("_delta", delta)
+        .withColumn("_guarded", guarded)
+        .withColumn("_null_move", null_move)
+        .withColumn("_prefix", F.coalesce(F.sum("_delta").over(before), F.lit(0)))
+        .withColumn("_nulled_before", F.coalesce(F.max(F.col("_null_move").cast("int")).over(before), F.lit(0)) == 1)
+        .withColumn("_nulled_upto", F.max(F.col("_null_move").cast("int")).over(upto) == 1)
+        .checkpoint()
+    )
+    # Smallest opening balance under which every guarded debit of the chunk
+    # passes: opening + prefix - amount >= 0 for each, before any NULL move.
+    need = F.when(
+        F.col("_guarded") & F.col("amount").isNotNull() & ~F.col("_nulled_before"),
+        F.col("amount") - F.col("_prefix"),
+    )
+    summaries = rows.groupBy("account_id", "_chunk").agg(
+        F.first("opening").alias("opening"),
+        F.max(need).alias("_threshold"),
+        F.sum("_delta").alias("_net"),
+        F.max(F.col("_null_move").cast("int")).cast("boolean").alias("_null_move"),
+    )
+    walked = (
+        summaries.repartition(parts, "account_id")
+        .sortWithinPartitions("account_id", "_chunk")
+        .mapInPandas(_walk_chunks, _CHUNK_SCHEMA)
+    )
+    placed = rows.join(walked, ["account_id", "_chunk"])
+
+    resolved_after = F.when(
+        F.col("_chunk_open").isNull() | F.col("_nulled_upto"), F.lit(None)
+    ).otherwise(F.col("_chunk_open") + F.col("_prefix") + F.col("_delta"))
+    resolved = placed.where(F.col("_resolved")).select(
+        "seq",
+        "account_id",
+        "transaction_date",
+        "amount",
+        "transaction_type",
+        "description",
+        F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        "reason",
+        resolved_after.cast("decimal(15,2)").alias("balance_after"),
+    )
+    replayed = _sequential_pass(
+        placed.where(~F.col("_resolved")).withColumn("opening", F.col("_fallback_open")), policy, parts
+    )
+    return resolved.unionByName(replayed)
+
+
 def closing_balances(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Accounts with the balance after their last request; others unchanged."""
     last = (

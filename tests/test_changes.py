@@ -36,17 +36,19 @@ POSTING_CASE = [
 ]
 
 
+@pytest.mark.parametrize("chunk_rows", [1, 3, 50_000])
 @pytest.mark.parametrize("policy,pick", [(ledger.GUARDED, 3), (ledger.WITHDRAWALS_ONLY, 4)])
-def test_posting_hand_case(spark, policy, pick):
+def test_posting_hand_case(spark, policy, pick, chunk_rows):
     accounts = _accounts(spark, [(1, D("100.00"))])
     # Requests arrive out of seq order and split over partitions on purpose.
     reqs = spark.createDataFrame(
         [(seq, 1, dt.date(2024, 1, 1), amt, kind, None) for seq, kind, amt, *_ in reversed(POSTING_CASE)],
         POSTING_REQUESTS,
     ).repartition(3)
-    got = {r["seq"]: (r["status"], r["balance_after"]) for r in ledger.post_requests(accounts, reqs, policy).collect()}
+    posted = ledger.post_requests(accounts, reqs, policy, chunk_rows)
+    got = {r["seq"]: (r["status"], r["balance_after"]) for r in posted.collect()}
     assert got == {case[0]: case[pick] for case in POSTING_CASE}
-    closing = ledger.closing_balances(accounts, ledger.post_requests(accounts, reqs, policy)).collect()
+    closing = ledger.closing_balances(accounts, posted).collect()
     assert closing[0]["balance"] is None
 
 
@@ -70,6 +72,18 @@ def test_posting_static_rejections(spark):
     }
 
 
+@pytest.mark.parametrize("chunk_rows", [7, 400])
+@pytest.mark.parametrize("policy", [ledger.GUARDED, ledger.WITHDRAWALS_ONLY])
+def test_posting_split_matches_sequential_model(spark, sf001, policy, chunk_rows):
+    """Hot accounts split into many chunks, with fallbacks where a chunk can reject."""
+    expected = post_model(rows(sf001, "accounts"), rows(sf001, "posting_requests"), policy)
+    accounts = spark.read.parquet(f"{sf001}/accounts.parquet")
+    requests = spark.read.parquet(f"{sf001}/posting_requests.parquet")
+    posted = ledger.post_requests(accounts, requests, policy, chunk_rows)
+    got = {r["seq"]: (r["status"], r["reason"], r["balance_after"]) for r in posted.collect()}
+    assert got == expected
+
+
 @pytest.mark.parametrize("policy,job", [("guarded", lj.post_transactions), ("withdrawals_only", lj.new_transactions)])
 def test_posting_matches_sequential_model(spark, sf001, policy, job):
     expected = post_model(rows(sf001, "accounts"), rows(sf001, "posting_requests"), policy)
