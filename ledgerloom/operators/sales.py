@@ -263,12 +263,16 @@ def above_average_customers(users: DataFrame, orders: DataFrame, items: DataFram
     """Users whose spend is strictly above the mean spend of buying users.
 
     The comparison ``spend * n > sum`` is exact; comparing with a rounded
-    mean could misjudge a spend within a rounding step of the mean. Both
-    scalars come from one aggregate over the per-user spend.
+    mean could misjudge a spend within a rounding step of the mean. The
+    per-user spend is checkpointed once; the sum and count come from one
+    aggregate row over it, so the spend pipeline runs a single time.
     """
-    spend = _user_spend(users, orders, items).select("user_id", "total_spend")
-    spend_sum = spend.agg(F.sum("total_spend")).scalar()
-    spend_n = spend.agg(F.count("total_spend")).scalar()
+    spend = _user_spend(users, orders, items).select("user_id", "total_spend").checkpoint()
+    stats = spend.agg(
+        F.sum("total_spend").alias("spend_sum"), F.count("total_spend").alias("spend_n")
+    )
+    spend_sum = stats.select("spend_sum").scalar()
+    spend_n = stats.select("spend_n").scalar()
     return spend.where(F.col("total_spend") * spend_n > spend_sum).select("user_id", "total_spend")
 
 
