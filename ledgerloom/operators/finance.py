@@ -5,7 +5,8 @@ Transactions are de-duplicated by id first. Where a report needs per-account
 totals next to account or branch attributes, the transactions are aggregated
 per account *before* the join: the partial aggregate absorbs hot accounts
 map-side and the join then sees one row per account instead of one per
-transaction. ``branches`` is a small fixed dimension and is broadcast.
+transaction. ``branches`` is a dimension: it is broadcast once its row count
+is checked against a bound, and shuffle-joined above it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import month_range, signed_amount
 from ledgerloom.operators.copies import distinct_transactions
+from ledgerloom.operators.dimensions import broadcast_if_small, fits_broadcast
 
 CUSTOMER_COLUMNS = [
     "customer_id",
@@ -140,7 +142,7 @@ def accounts_per_branch(branches: DataFrame, accounts: DataFrame) -> DataFrame:
     per_branch = accounts.where(F.col("branch_id").isNotNull()).groupBy("branch_id").agg(
         F.count("account_id").alias("account_count")
     )
-    names = F.broadcast(branches.select("branch_id", "branch_name"))
+    names = broadcast_if_small(branches.select("branch_id", "branch_name"))
     return (
         per_branch.join(names, "branch_id")
         .groupBy("branch_name")
@@ -151,10 +153,10 @@ def accounts_per_branch(branches: DataFrame, accounts: DataFrame) -> DataFrame:
 def _account_branch(accounts: DataFrame, branches: DataFrame, *branch_columns: str) -> DataFrame:
     """Accounts that sit in a known branch, with the chosen branch columns.
 
-    The branch list is a small fixed dimension, so it is broadcast and the
+    When the branch list passes the size check it is broadcast, and the
     account side is never shuffled for this join.
     """
-    located = F.broadcast(branches.select("branch_id", *branch_columns))
+    located = broadcast_if_small(branches.select("branch_id", *branch_columns))
     return (
         accounts.where(F.col("branch_id").isNotNull())
         .select("account_id", "branch_id")
@@ -425,7 +427,8 @@ def branch_activity_report(
         )
     )
     # Restricting to known branches first bounds the aggregate by the branch
-    # list, so it can be broadcast back onto every branch.
+    # list, so when that list passes the size check so does the aggregate.
+    small = fits_broadcast(branches.select("branch_id"))
     per_branch = (
         _account_branch(accounts, branches)
         .join(per_account, "account_id", "left")
@@ -439,7 +442,7 @@ def branch_activity_report(
     )
     return (
         branches.select("branch_id", "branch_name")
-        .join(F.broadcast(per_branch), "branch_id", "left")
+        .join(F.broadcast(per_branch) if small else per_branch, "branch_id", "left")
         .select(
             "branch_id",
             "branch_name",

@@ -57,33 +57,59 @@ def consecutive_ids(
     return numbered.drop("_mid", "_pid", "_local", "_offset")
 
 
-def descending_rank(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
+def descending_rank(
+    df: DataFrame, value_col: str, rank_col: str, within: str | None = None
+) -> DataFrame:
     """Add ``rank_col`` = 1 + the number of rows with a larger ``value_col``.
 
-    NULL counts as larger than any value; equal values share a rank. The
-    rank is computed on the distinct values with their counts, then joined
-    back on the value (NULL-safe).
+    NULL counts as larger than any value; equal values share a rank. With
+    ``within``, rows are ranked only against rows of the same ``within``
+    value (NULL is a group of its own), like ``rank()`` over a window
+    partitioned by it, but a group as big as a third of the rows is still
+    spread over many tasks.
+
+    The rank is computed on the distinct (group, value) pairs with their
+    counts: they are range-partitioned on the ordering, so a large group
+    spans several partitions. Each partition sums counts before each pair
+    locally; each group adds the counts it holds in earlier partitions (one
+    small row per partition and group). The ranks are joined back on the
+    group and value (NULL-safe).
     """
     spark = df.sparkSession
     parts = shuffle_partitions(spark)
+    groups = [within] if within else []
     order = F.col(value_col).desc_nulls_first()
-    values = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+    values = df.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_n"))
     ranged = (
-        values.repartitionByRange(parts, order)
+        values.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in groups], order)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint()
     )
-    offsets = _partition_offsets(ranged, F.col("_n"))
-    within = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = (
-        ranged.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-        .join(F.broadcast(offsets), "_pid")
-        .select(
-            F.col(value_col).alias("_value"),
-            (F.col("_offset") + F.col("_before") + F.lit(1)).cast("int").alias(rank_col),
+    if within:
+        totals = ranged.groupBy("_pid", within).agg(F.sum("_n").alias("_w"))
+        earlier = Window.partitionBy(within).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(
+            "_pid", F.col(within).alias("_group"), F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_offset")
         )
+        placed = ranged.join(
+            offsets, (ranged["_pid"] == offsets["_pid"]) & ranged[within].eqNullSafe(offsets["_group"])
+        ).drop(offsets["_pid"]).drop("_group")
+    else:
+        placed = ranged.join(F.broadcast(_partition_offsets(ranged, F.col("_n"))), "_pid")
+    within_part = (
+        Window.partitionBy("_pid", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranks = placed.select(
+        *[F.col(g).alias("_group") for g in groups],
+        F.col(value_col).alias("_value"),
+        (F.col("_offset") + F.coalesce(F.sum("_n").over(within_part), F.lit(0)) + F.lit(1))
+        .cast("int")
+        .alias(rank_col),
     )
-    return df.join(ranks, df[value_col].eqNullSafe(ranks["_value"])).drop("_value")
+    match = df[value_col].eqNullSafe(ranks["_value"])
+    if within:
+        match = match & df[within].eqNullSafe(ranks["_group"])
+    return df.join(ranks, match).drop("_value", *(["_group"] if within else []))
 
 
 def max_or_zero(df: DataFrame, column: str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import line_revenue
 from ledgerloom.operators.copies import distinct_lines, distinct_orders
+from ledgerloom.operators.ordering import descending_rank
 
 PRODUCT_COLUMNS = [
     "product_id",
@@ -277,12 +278,17 @@ def above_average_customers(users: DataFrame, orders: DataFrame, items: DataFram
 
 
 def product_rank_in_category(products: DataFrame, items: DataFrame) -> DataFrame:
-    """Revenue rank of each sold product within its category, with gaps."""
+    """Revenue rank of each sold product within its category, with gaps.
+
+    Ranked through range partitioning on (category, revenue) rather than a
+    window partitioned by category, so one large category is not one task.
+    """
     ranked = _product_totals(items).join(
         products.select("product_id", "product_name", "category"), "product_id"
     )
-    by_sales = Window.partitionBy("category").orderBy(F.col("total_sale").desc_nulls_first())
-    return ranked.select("product_name", "category", F.rank().over(by_sales).alias("rank"))
+    return descending_rank(ranked, "total_sale", "rank", within="category").select(
+        "product_name", "category", "rank"
+    )
 
 
 def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -386,7 +392,6 @@ def active_products(products: DataFrame, view_name: str | None = "active_product
 
 def user_spend_summary(users: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per user: orders, total spend, mean order total and spend rank."""
-    from ledgerloom.operators.ordering import descending_rank
 
     per_user = (
         _user_order_totals(users, orders, items)
