@@ -258,56 +258,64 @@ _POSTING_PASSTHROUGH = (
 _POSTING_INPUT = (*_POSTING_PASSTHROUGH, "known_account", "opening", "reason")
 
 
+def _missing(value) -> bool:
+    return value is None or value != value
+
+
 def _posting_state(policy: str):
+    """Per-account fold of one micro-batch onto the account's state.
+
+    The group is turned into one object array up front and the output is
+    built from arrays: with one call per account per micro-batch, pandas
+    column access and frame construction would otherwise dominate.
+    """
+
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         frames = list(batches)
         rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seqs = rows["seq"].to_numpy()
-        if len(seqs) > 1 and not (np.diff(seqs) > 0).all():
-            rows = rows.iloc[np.argsort(seqs, kind="stable")]
-        account = key[0]
-        tracked = account is not None and not pd.isna(account)
+        at = {c: rows.columns.get_loc(c) for c in _POSTING_INPUT}
+        table = rows.to_numpy(dtype=object)
+        if len(table) > 1:
+            seqs = table[:, at["seq"]].astype(np.int64)
+            if not (np.diff(seqs) > 0).all():
+                table = table[np.argsort(seqs, kind="stable")]
+        tracked = not _missing(key[0])
         if state.exists:
             text, last_seq = state.get
             balance = None if text is None else Decimal(text)
         else:
             balance, last_seq = None, None
-        columns = {c: rows[c].tolist() for c in _POSTING_INPUT}
-        status, reasons, after = [], [], []
-        for seq, known, opening, kind, amount, reason in zip(
-            columns["seq"], columns["known_account"], columns["opening"],
-            columns["transaction_type"], columns["amount"], columns["reason"],
-        ):
-            kind = None if kind is None or kind != kind else kind
-            amount = None if amount is None or amount != amount else amount
-            reason = None if reason is None or reason != reason else reason
-            if not tracked or not known:
-                status.append("accepted" if reason is None else "rejected")
-                reasons.append(reason)
-                after.append(None)
+        i_seq, i_known, i_open, i_kind, i_amount, i_reason = (
+            at[c] for c in ("seq", "known_account", "opening", "transaction_type", "amount", "reason")
+        )
+        n = len(table)
+        status, reasons, after = [None] * n, [None] * n, [None] * n
+        for i, row in enumerate(table):
+            reason = None if _missing(row[i_reason]) else row[i_reason]
+            if not tracked or not row[i_known]:
+                status[i], reasons[i] = ("accepted" if reason is None else "rejected"), reason
                 continue
+            seq = row[i_seq]
             if last_seq is None:
-                balance = None if opening is None or opening != opening else opening
+                balance = None if _missing(row[i_open]) else row[i_open]
             elif seq <= last_seq:
-                status.append("rejected")
-                reasons.append("out_of_order")
-                after.append(balance)
+                status[i], reasons[i], after[i] = "rejected", "out_of_order", balance
                 continue
             last_seq = int(seq)
             if reason is not None:
-                status.append("rejected")
-                reasons.append(reason)
-                after.append(balance)
+                status[i], reasons[i], after[i] = "rejected", reason, balance
                 continue
+            kind = None if _missing(row[i_kind]) else row[i_kind]
+            amount = None if _missing(row[i_amount]) else row[i_amount]
             accepted, balance = apply_request(balance, kind, amount, policy)
-            status.append("accepted" if accepted else "rejected")
-            reasons.append(None if accepted else "insufficient_funds")
-            after.append(balance)
+            status[i] = "accepted" if accepted else "rejected"
+            reasons[i] = None if accepted else "insufficient_funds"
+            after[i] = balance
         if tracked and last_seq is not None:
             state.update((None if balance is None else str(balance), last_seq))
-        out = {c: columns[c] for c in _POSTING_PASSTHROUGH}
+        out = {c: table[:, at[c]] for c in _POSTING_PASSTHROUGH}
         out.update(status=status, reason=reasons, balance_after=after)
-        yield pd.DataFrame(out)
+        yield pd.DataFrame(out, copy=False)
 
     return update
 
