@@ -405,6 +405,63 @@ def account_reconciliation(accounts: DataFrame, transactions: DataFrame) -> Data
     )
 
 
+def customer_account_summary(
+    customers: DataFrame, accounts: DataFrame, transactions: DataFrame
+) -> DataFrame:
+    """Per customer: accounts, stored and recomputed balances, and mismatches.
+
+    One row per customer id that is on the customer list and owns at least
+    one account. ``stored_balance`` sums the accounts' stored balances,
+    ``history_balance`` sums each account's signed history (NULL when none
+    of the accounts has any), ``difference`` is their difference and
+    ``mismatched_accounts`` counts accounts whose stored balance is distinct
+    from their history (the rule of ``account_reconciliation``). When an id
+    appears on the customer list with several names, the alphabetically
+    first (first name, last name) pair is shown.
+
+    History is summed per account, then per customer, so each shuffle sees
+    one row per account or per customer, never one per transaction.
+    """
+    history = (
+        distinct_transactions(
+            transactions.where(F.col("account_id").isNotNull()).select(
+                "transaction_id", "account_id", "transaction_type", "amount"
+            )
+        )
+        .groupBy("account_id")
+        .agg(F.sum(signed_amount()).alias("_history"))
+    )
+    per_customer = (
+        accounts.where(F.col("customer_id").isNotNull())
+        .select("account_id", "customer_id", "balance")
+        .join(history, "account_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("account_count"),
+            F.sum("balance").alias("_stored"),
+            F.sum("_history").alias("_recomputed"),
+            F.count(F.when(~F.col("balance").eqNullSafe(F.col("_history")), F.lit(1))).alias(
+                "mismatched_accounts"
+            ),
+        )
+    )
+    names = (
+        customers.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min(F.struct("first_name", "last_name")).alias("_name"))
+    )
+    return per_customer.join(names, "customer_id").select(
+        "customer_id",
+        F.col("_name.first_name").alias("first_name"),
+        F.col("_name.last_name").alias("last_name"),
+        F.col("account_count").cast("bigint").alias("account_count"),
+        F.col("_stored").cast("decimal(25,2)").alias("stored_balance"),
+        F.col("_recomputed").cast("decimal(25,2)").alias("history_balance"),
+        (F.col("_stored") - F.col("_recomputed")).cast("decimal(26,2)").alias("difference"),
+        F.col("mismatched_accounts").cast("bigint").alias("mismatched_accounts"),
+    )
+
+
 def branch_activity_report(
     branches: DataFrame, accounts: DataFrame, transactions: DataFrame
 ) -> DataFrame:

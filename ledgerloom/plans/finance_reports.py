@@ -157,6 +157,14 @@ def account_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def customer_account_summary(spark: SparkSession, source: str) -> DataFrame:
+    return finance.customer_account_summary(
+        _t(spark, source, "bank_customers"),
+        _t(spark, source, "accounts"),
+        _t(spark, source, "bank_transactions"),
+    )
+
+
 def branch_activity_report(spark: SparkSession, source: str) -> DataFrame:
     return finance.branch_activity_report(
         _t(spark, source, "branches"),
@@ -295,6 +303,29 @@ FROM accounts a LEFT JOIN h ON a.account_id = h.account_id
 WHERE a.balance IS DISTINCT FROM h.hb
 """
 
+CUSTOMER_ACCOUNT_SUMMARY_SQL = f"""
+WITH h AS (
+  SELECT account_id, SUM({_SIGNED}) AS hb FROM {T} t
+  WHERE account_id IS NOT NULL GROUP BY account_id
+), per_customer AS (
+  SELECT a.customer_id, COUNT(*) AS n, SUM(a.balance) AS stored, SUM(h.hb) AS recomputed,
+    COUNT(CASE WHEN a.balance IS DISTINCT FROM h.hb THEN 1 END) AS mismatched
+  FROM accounts a LEFT JOIN h ON a.account_id = h.account_id
+  WHERE a.customer_id IS NOT NULL
+  GROUP BY a.customer_id
+), names AS (
+  SELECT customer_id, MIN(struct_pack(f := first_name, l := last_name)) AS nm
+  FROM bank_customers WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT p.customer_id, names.nm.f AS first_name, names.nm.l AS last_name,
+  CAST(p.n AS BIGINT) AS account_count,
+  CAST(p.stored AS DECIMAL(25,2)) AS stored_balance,
+  CAST(p.recomputed AS DECIMAL(25,2)) AS history_balance,
+  CAST(p.stored - p.recomputed AS DECIMAL(26,2)) AS difference,
+  CAST(p.mismatched AS BIGINT) AS mismatched_accounts
+FROM per_customer p JOIN names ON p.customer_id = names.customer_id
+"""
+
 BRANCH_ACTIVITY_REPORT_SQL = f"""
 SELECT b.branch_id, b.branch_name,
   CAST(COUNT(DISTINCT a.account_id) AS BIGINT) AS account_count,

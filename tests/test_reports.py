@@ -28,6 +28,7 @@ CASES = [
     (fr.account_balance, fr.ACCOUNT_BALANCE_SQL, ()),
     (fr.monthly_statement, fr.MONTHLY_STATEMENT_SQL, ()),
     (fr.account_reconciliation, fr.ACCOUNT_RECONCILIATION_SQL, ()),
+    (fr.customer_account_summary, fr.CUSTOMER_ACCOUNT_SUMMARY_SQL, ()),
     (fr.branch_activity_report, fr.BRANCH_ACTIVITY_REPORT_SQL, ()),
     (fr.daily_cash_flow, fr.DAILY_CASH_FLOW_SQL, ()),
     (sr.products_by_category, sr.PRODUCTS_BY_CATEGORY_SQL, ("category", "stock_quantity")),
