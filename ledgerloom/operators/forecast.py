@@ -50,15 +50,11 @@ def _padded_element(values: Column, zeros: Column, index: int) -> Column:
     )
 
 
-def median_forecast(
-    orders: DataFrame,
-    items: DataFrame,
-    cutoff: str = "2024-12-04",
-    horizon_end: str = "2024-12-31",
-    window_days: int = 91,
+def median_daily_units(
+    orders: DataFrame, items: DataFrame, cutoff: str, window_days: int = 91
 ) -> DataFrame:
-    """Forecast daily units for each product sold before ``cutoff``, for every
-    day from ``cutoff`` to ``horizon_end``: ``product_id, forecast_date, units``."""
+    """``product_id, units``: the median daily units of each product sold
+    before ``cutoff``, over the ``window_days`` days before it."""
     history = daily_units(orders, items, cutoff)
     sold_before = history.select("product_id").distinct()
     start = (dt.date.fromisoformat(cutoff) - dt.timedelta(days=window_days)).isoformat()
@@ -74,9 +70,60 @@ def median_forecast(
     median = (
         _padded_element(values, zeros, low).cast("double") + _padded_element(values, zeros, high).cast("double")
     ) / F.lit(2.0)
+    return sold_before.join(recent, "product_id", "left").select("product_id", median.alias("units"))
+
+
+def median_forecast(
+    orders: DataFrame,
+    items: DataFrame,
+    cutoff: str = "2024-12-04",
+    horizon_end: str = "2024-12-31",
+    window_days: int = 91,
+) -> DataFrame:
+    """Forecast daily units for each product sold before ``cutoff``, for every
+    day from ``cutoff`` to ``horizon_end``: ``product_id, forecast_date, units``."""
     horizon = F.sequence(F.lit(cutoff).cast("date"), F.lit(horizon_end).cast("date"))
+    return median_daily_units(orders, items, cutoff, window_days).select(
+        "product_id", F.explode(horizon).alias("forecast_date"), "units"
+    )
+
+
+def restock_plan(
+    suppliers: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    cutoff: str = "2024-12-04",
+    horizon_end: str = "2024-12-31",
+    window_days: int = 91,
+) -> DataFrame:
+    """Per supplier, the products whose forecast demand from ``cutoff`` to
+    ``horizon_end`` exceeds their stock, with the shortfall.
+
+    ``forecast_units`` is the median daily units times the days of the
+    horizon (both ends included); a NULL stock counts as nothing on hand.
+    Products of no known supplier are left out. The forecast is one row per
+    product, so the joins with the catalogue and the supplier list see one
+    row per product and per supplier.
+    """
+    days = (dt.date.fromisoformat(horizon_end) - dt.date.fromisoformat(cutoff)).days + 1
+    demand = median_daily_units(orders, items, cutoff, window_days).select(
+        "product_id", (F.col("units") * F.lit(float(max(days, 0)))).alias("forecast_units")
+    )
+    on_hand = F.coalesce(F.col("stock_quantity").cast("double"), F.lit(0.0))
     return (
-        sold_before.join(recent, "product_id", "left")
-        .select("product_id", median.alias("units"))
-        .select("product_id", F.explode(horizon).alias("forecast_date"), "units")
+        products.where(F.col("supplier_id").isNotNull())
+        .select("product_id", "product_name", "stock_quantity", "supplier_id")
+        .join(demand, "product_id")
+        .where(F.col("forecast_units") > on_hand)
+        .join(suppliers.select("supplier_id", F.col("name").alias("supplier_name")), "supplier_id")
+        .select(
+            "supplier_id",
+            "supplier_name",
+            "product_id",
+            "product_name",
+            "stock_quantity",
+            "forecast_units",
+            (F.col("forecast_units") - on_hand).alias("shortfall"),
+        )
     )

@@ -154,6 +154,20 @@ def inventory_demand_forecast(
     )
 
 
+def supplier_restock_plan(
+    spark: SparkSession, source: str, cutoff: str = "2024-12-04", horizon_end: str = "2024-12-31"
+) -> DataFrame:
+    """Per supplier, products whose forecast demand over the horizon exceeds stock."""
+    return forecast.restock_plan(
+        _t(spark, source, "suppliers"),
+        _t(spark, source, "products"),
+        _t(spark, source, "shop_orders"),
+        _t(spark, source, "order_items"),
+        cutoff,
+        horizon_end,
+    )
+
+
 def user_spend_summary(spark: SparkSession, source: str) -> DataFrame:
     return sales.user_spend_summary(
         _t(spark, source, "shop_users"), _t(spark, source, "shop_orders"), _t(spark, source, "order_items")

@@ -39,3 +39,32 @@ def test_forecast_beats_baseline_on_held_out_days(spark, folder):
     model = sum(abs(forecast[(p, d)] - float(a)) for p, d, a, _ in truth)
     baseline = sum(abs(float(m) - float(a)) for _, _, a, m in truth)
     assert model <= 1.05 * baseline
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_restock_plan_matches_summed_daily_forecast(spark, folder):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    demand: dict = {}
+    for product_id, _, units in sr.inventory_demand_forecast(spark, source).collect():
+        demand[product_id] = demand.get(product_id, 0.0) + units
+    products = spark.read.parquet(os.path.join(source, "products.parquet")).collect()
+    suppliers = spark.read.parquet(os.path.join(source, "suppliers.parquet")).collect()
+    names: dict = {}
+    for s in suppliers:
+        if s["supplier_id"] is not None:
+            names.setdefault(s["supplier_id"], []).append(s["name"])
+    expected = []
+    for p in products:
+        if p["product_id"] not in demand or p["supplier_id"] not in names:
+            continue
+        stock = float(p["stock_quantity"] or 0)
+        need = demand[p["product_id"]]
+        if need > stock:
+            for name in names[p["supplier_id"]]:
+                expected.append((p["supplier_id"], name, p["product_id"], round(need - stock, 6)))
+    got = [
+        (r["supplier_id"], r["supplier_name"], r["product_id"], round(r["shortfall"], 6))
+        for r in sr.supplier_restock_plan(spark, source).collect()
+    ]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    assert got
