@@ -169,6 +169,7 @@ _CHUNK_SCHEMA = StructType(
         StructField("_chunk_open", DecimalType(15, 2)),
         StructField("_resolved", BooleanType()),
         StructField("_fallback_open", DecimalType(15, 2)),
+        StructField("_failing", BooleanType()),
     ]
 )
 
@@ -177,13 +178,14 @@ def _walk_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per account, carry the balance over its chunk summaries in order.
 
     A chunk whose opening balance is NULL or at least its threshold accepts
-    every request, so the balance moves by the chunk's net change. From the
-    first chunk that could reject, the account falls back to the exact
-    sequential pass, starting from that chunk's opening balance.
+    every request, so the balance moves by the chunk's net change. The first
+    chunk that could reject is marked ``_failing``; it and every later chunk
+    of the account stay unresolved, with that chunk's opening balance as
+    ``_fallback_open``.
     """
     current, balance, failed, fallback = None, None, False, None
     for batch in batches:
-        out_open, out_resolved, out_fallback = [], [], []
+        out_open, out_resolved, out_fallback, out_failing = [], [], [], []
         for account, opening, threshold, net, null_move in zip(
             batch["account_id"].tolist(),
             batch["opening"].tolist(),
@@ -198,6 +200,7 @@ def _walk_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out_open.append(None)
                 out_resolved.append(False)
                 out_fallback.append(fallback)
+                out_failing.append(False)
                 continue
             passes = balance is None or threshold is None or threshold != threshold or balance >= threshold
             if not passes:
@@ -205,10 +208,12 @@ def _walk_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out_open.append(balance)
                 out_resolved.append(False)
                 out_fallback.append(fallback)
+                out_failing.append(True)
                 continue
             out_open.append(balance)
             out_resolved.append(True)
             out_fallback.append(None)
+            out_failing.append(False)
             if balance is not None:
                 balance = None if null_move else balance + net
         yield pd.DataFrame(
@@ -218,6 +223,7 @@ def _walk_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "_chunk_open": out_open,
                 "_resolved": out_resolved,
                 "_fallback_open": out_fallback,
+                "_failing": out_failing,
             }
         )
 
@@ -237,6 +243,7 @@ def post_requests(
     requests: DataFrame,
     policy: str = GUARDED,
     chunk_rows: int = 50_000,
+    max_rounds: int = 8,
 ) -> DataFrame:
     """Outcome of every request applied in ``seq`` order per account.
 
@@ -256,7 +263,7 @@ def post_requests(
     if largest <= chunk_rows:
         folded = _sequential_pass(known, policy, parts)
     else:
-        folded = _post_split(known, policy, chunk_rows, parts)
+        folded = _post_split(known, policy, chunk_rows, parts, max_rounds)
     unfolded = with_opening.where(~F.col("known_account")).select(
         "seq",
         "account_id",
@@ -271,17 +278,25 @@ def post_requests(
     return folded.unionByName(unfolded)
 
 
-def _post_split(known: DataFrame, policy: str, chunk_rows: int, parts: int) -> DataFrame:
+def _post_split(
+    known: DataFrame, policy: str, chunk_rows: int, parts: int, max_rounds: int = 8
+) -> DataFrame:
     """Exact posting for feeds with hot accounts.
 
     An account's requests are cut into ``seq`` ranges holding about
     ``chunk_rows`` requests of the whole feed, so a hot account is spread
     over many chunks. Per chunk, in parallel, prefix sums give the smallest
     opening balance under which every guarded debit passes. Walking the
-    small per-chunk summaries carries each account's balance forward; chunks
-    that cannot reject are resolved with column arithmetic, and only from an
-    account's first chunk that could reject do its requests go through the
-    exact sequential pass.
+    small per-chunk summaries carries each account's balance forward, and
+    chunks that cannot reject are resolved with column arithmetic.
+
+    An account whose still-open requests fit in one chunk is then folded
+    exactly in order from its first chunk that could reject. A larger (hot)
+    account goes round by round instead: its first chunk that could reject
+    is folded exactly, the chunk's closing balance becomes the opening for
+    the rest, and the walk resumes, so no task ever holds more than a chunk
+    of one account. After ``max_rounds`` rounds whatever is still open goes
+    through the exact sequential pass.
     """
     span = known.agg(
         F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")
@@ -310,37 +325,72 @@ def _post_split(known: DataFrame, policy: str, chunk_rows: int, parts: int) -> D
         F.col("_guarded") & F.col("amount").isNotNull() & ~F.col("_nulled_before"),
         F.col("amount") - F.col("_prefix"),
     )
-    summaries = rows.groupBy("account_id", "_chunk").agg(
-        F.first("opening").alias("opening"),
-        F.max(need).alias("_threshold"),
-        F.sum("_delta").alias("_net"),
-        F.max(F.col("_null_move").cast("int")).cast("boolean").alias("_null_move"),
-    )
-    walked = (
-        summaries.repartition(parts, "account_id")
-        .sortWithinPartitions("account_id", "_chunk")
-        .mapInPandas(_walk_chunks, _CHUNK_SCHEMA)
+    pending = (
+        rows.groupBy("account_id", "_chunk")
+        .agg(
+            F.first("opening").alias("opening"),
+            F.max(need).alias("_threshold"),
+            F.sum("_delta").alias("_net"),
+            F.max(F.col("_null_move").cast("int")).cast("boolean").alias("_null_move"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
+        .checkpoint()
     )
-    placed = rows.join(walked, ["account_id", "_chunk"])
-
     resolved_after = F.when(
         F.col("_chunk_open").isNull() | F.col("_nulled_upto"), F.lit(None)
     ).otherwise(F.col("_chunk_open") + F.col("_prefix") + F.col("_delta"))
-    resolved = placed.where(F.col("_resolved")).select(
-        "seq",
-        "account_id",
-        "transaction_date",
-        "amount",
-        "transaction_type",
-        "description",
-        F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        "reason",
-        resolved_after.cast("decimal(15,2)").alias("balance_after"),
-    )
-    replayed = _sequential_pass(
-        placed.where(~F.col("_resolved")).withColumn("opening", F.col("_fallback_open")), policy, parts
-    )
-    return resolved.unionByName(replayed)
+    outputs = []
+    for round_no in range(max_rounds + 1):
+        walked = (
+            pending.repartition(parts, "account_id")
+            .sortWithinPartitions("account_id", "_chunk")
+            .mapInPandas(_walk_chunks, _CHUNK_SCHEMA)
+            .checkpoint()
+        )
+        placed = rows.drop("opening").join(walked, ["account_id", "_chunk"])
+        outputs.append(
+            placed.where(F.col("_resolved")).select(
+                "seq",
+                "account_id",
+                "transaction_date",
+                "amount",
+                "transaction_type",
+                "description",
+                F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+                "reason",
+                resolved_after.cast("decimal(15,2)").alias("balance_after"),
+            )
+        )
+        open_rows = placed.where(~F.col("_resolved")).withColumn("opening", F.col("_fallback_open"))
+        if round_no == max_rounds:
+            outputs.append(_sequential_pass(open_rows, policy, parts))
+            break
+        left = (
+            walked.where(~F.col("_resolved"))
+            .join(pending.select("account_id", "_chunk", "_rows"), ["account_id", "_chunk"])
+            .groupBy("account_id")
+            .agg(F.sum("_rows").alias("_left"))
+        )
+        hot = left.where(F.col("_left") > chunk_rows).select("account_id").checkpoint()
+        outputs.append(_sequential_pass(open_rows.join(hot, "account_id", "left_anti"), policy, parts))
+        if hot.isEmpty():
+            break
+        folded = _sequential_pass(
+            open_rows.where(F.col("_failing")).join(hot, "account_id", "left_semi"), policy, parts
+        ).checkpoint()
+        outputs.append(folded)
+        closing = folded.groupBy("account_id").agg(F.max_by("balance_after", "seq").alias("opening"))
+        later = walked.where(~F.col("_resolved") & ~F.col("_failing")).select("account_id", "_chunk")
+        pending = (
+            pending.drop("opening")
+            .join(later.join(hot, "account_id", "left_semi"), ["account_id", "_chunk"])
+            .join(closing, "account_id")
+            .checkpoint()
+        )
+    result = outputs[0]
+    for part in outputs[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def closing_balances(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:

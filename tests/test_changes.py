@@ -72,14 +72,23 @@ def test_posting_static_rejections(spark):
     }
 
 
-@pytest.mark.parametrize("chunk_rows", [7, 400])
-@pytest.mark.parametrize("policy", [ledger.GUARDED, ledger.WITHDRAWALS_ONLY])
-def test_posting_split_matches_sequential_model(spark, sf001, policy, chunk_rows):
-    """Hot accounts split into many chunks, with fallbacks where a chunk can reject."""
+@pytest.mark.parametrize(
+    "policy,chunk_rows,max_rounds",
+    [
+        (ledger.GUARDED, 7, 8),
+        (ledger.GUARDED, 400, 8),
+        (ledger.GUARDED, 7, 1),
+        (ledger.WITHDRAWALS_ONLY, 7, 8),
+        (ledger.WITHDRAWALS_ONLY, 400, 8),
+    ],
+)
+def test_posting_split_matches_sequential_model(spark, sf001, policy, chunk_rows, max_rounds):
+    """Hot accounts split into many chunks: chunks that can reject are folded
+    round by round, and what is left after the last round is folded in order."""
     expected = post_model(rows(sf001, "accounts"), rows(sf001, "posting_requests"), policy)
     accounts = spark.read.parquet(f"{sf001}/accounts.parquet")
     requests = spark.read.parquet(f"{sf001}/posting_requests.parquet")
-    posted = ledger.post_requests(accounts, requests, policy, chunk_rows)
+    posted = ledger.post_requests(accounts, requests, policy, chunk_rows, max_rounds)
     got = {r["seq"]: (r["status"], r["reason"], r["balance_after"]) for r in posted.collect()}
     assert got == expected
 
