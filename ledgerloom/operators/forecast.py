@@ -55,22 +55,22 @@ def median_daily_units(
 ) -> DataFrame:
     """``product_id, units``: the median daily units of each product sold
     before ``cutoff``, over the ``window_days`` days before it."""
-    history = daily_units(orders, items, cutoff)
-    sold_before = history.select("product_id").distinct()
     start = (dt.date.fromisoformat(cutoff) - dt.timedelta(days=window_days)).isoformat()
+    in_window = (F.col("order_date") >= F.lit(start).cast("date")) & (F.col("units") > 0)
+    # One aggregation gives both the products sold before the cutoff and
+    # their non-zero days in the window (collect_list skips the NULLs).
     recent = (
-        history.where(F.col("order_date") >= F.lit(start).cast("date"))
-        .where(F.col("units") > 0)
+        daily_units(orders, items, cutoff)
         .groupBy("product_id")
-        .agg(F.sort_array(F.collect_list("units")).alias("values"))
+        .agg(F.sort_array(F.collect_list(F.when(in_window, F.col("units")))).alias("values"))
     )
-    values = F.coalesce(F.col("values"), F.array().cast("array<bigint>"))
+    values = F.col("values")
     zeros = F.lit(window_days) - F.size(values)
     low, high = (window_days - 1) // 2, window_days // 2
     median = (
         _padded_element(values, zeros, low).cast("double") + _padded_element(values, zeros, high).cast("double")
     ) / F.lit(2.0)
-    return sold_before.join(recent, "product_id", "left").select("product_id", median.alias("units"))
+    return recent.select("product_id", median.alias("units"))
 
 
 def median_forecast(
