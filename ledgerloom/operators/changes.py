@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.copies import distinct_transactions
 from ledgerloom.operators.ordering import consecutive_ids, max_or_zero
 from ledgerloom.schemas import TRANSACTION_TYPES
+from ledgerloom.sources.tables import add_column
 
 
 def fill_account_status(accounts: DataFrame, value: str = "Active") -> DataFrame:
@@ -78,8 +79,7 @@ def set_overdraft_limits(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     The new limit is truncated toward zero to whole units; a NULL limit sets
     NULL; unknown or NULL accounts change nothing. Adds ``changed``.
     """
-    if "overdraft_limit" not in accounts.columns:
-        accounts = accounts.withColumn("overdraft_limit", F.lit(None).cast("int"))
+    accounts = add_column(accounts, "overdraft_limit", "int")
     last = (
         requests.where(F.col("account_id").isNotNull())
         .groupBy("account_id")
@@ -106,8 +106,7 @@ def assign_branches(
     accounts: DataFrame, lo: int = 83, hi: int = 122, n: int = 5, seed: int = 0
 ) -> DataFrame:
     """Give accounts with ids in ``[lo, hi]`` a repeatable branch 1..n."""
-    if "branch_id" not in accounts.columns:
-        accounts = accounts.withColumn("branch_id", F.lit(None).cast("bigint"))
+    accounts = add_column(accounts, "branch_id", "bigint")
     in_range = F.col("account_id").between(lo, hi)
     return accounts.withColumn(
         "branch_id", F.when(in_range, md5_branch(F.col("account_id"), n, seed)).otherwise(F.col("branch_id"))

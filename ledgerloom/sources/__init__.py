@@ -1,5 +1,12 @@
 """Typed readers for the ledger and shop tables, batch and streaming."""
 
-from ledgerloom.sources.tables import read_table, read_tables, stream_table, table_path
+from ledgerloom.sources.tables import (
+    add_column,
+    apply_defaults,
+    read_table,
+    read_tables,
+    stream_table,
+    table_path,
+)
 
-__all__ = ["read_table", "read_tables", "stream_table", "table_path"]
+__all__ = ["add_column", "apply_defaults", "read_table", "read_tables", "stream_table", "table_path"]

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from ledgerloom.schemas import SCHEMAS
 
@@ -43,6 +43,28 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
 
 
+def add_column(df: DataFrame, column: str, dtype: DataType | str) -> DataFrame:
+    """``df`` with a nullable ``column`` of ``dtype`` that reads NULL on every
+    existing row; a column already present is left as it is."""
+    return df if column in df.columns else df.withColumn(column, F.lit(None).cast(dtype))
+
+
+def apply_defaults(df: DataFrame, name: str) -> DataFrame:
+    """``df`` shaped as declared table ``name``: every declared column missing
+    from ``df`` is added with its declared default (or NULL when it has none),
+    and the columns come in declared order. An explicit NULL in a present
+    column stays NULL; defaults fill only omitted columns."""
+    declared = SCHEMAS[name]
+    defaults = column_defaults(name)
+    for field in declared.fields:
+        if field.name not in df.columns:
+            if field.name in defaults:
+                df = df.withColumn(field.name, defaults[field.name].cast(field.dataType))
+            else:
+                df = add_column(df, field.name, field.dataType)
+    return df.select(*declared.fieldNames())
+
+
 def read_declared(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a declared table whose files may lack some columns.
 
@@ -54,13 +76,7 @@ def read_declared(spark: SparkSession, source: str, name: str) -> DataFrame:
     declared = SCHEMAS[name]
     present = set(spark.read.parquet(path).schema.fieldNames())
     kept = StructType([f for f in declared.fields if f.name in present])
-    df = spark.read.schema(kept).parquet(path)
-    defaults = column_defaults(name)
-    for field in declared.fields:
-        if field.name not in present:
-            value = defaults.get(field.name, F.lit(None))
-            df = df.withColumn(field.name, value.cast(field.dataType))
-    return df.select(*declared.fieldNames())
+    return apply_defaults(spark.read.schema(kept).parquet(path), name)
 
 
 def read_tables(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -93,3 +93,23 @@ def test_approx_buyers_within_ten_percent(spark, sf001):
     exact = dict(exact)
     assert set(got) == set(exact)
     assert all(abs(got[p] - n) <= 0.1 * n for p, n in exact.items())
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    from ledgerloom.sources import add_column, apply_defaults
+
+    # A made-up account row whose file lacks balance, created_at, branch and limit.
+    partial = spark.createDataFrame(
+        [(1, 10, "Savings", "Active"), (2, None, "Checking", None)],
+        "account_id bigint, customer_id bigint, account_type string, account_status string",
+    )
+    shaped = apply_defaults(partial, "accounts")
+    rows = {r["account_id"]: r for r in shaped.collect()}
+    assert shaped.columns[:4] == ["account_id", "customer_id", "account_type", "balance"]
+    assert all(str(r["balance"]) == "0.00" and r["created_at"] is not None for r in rows.values())
+    assert all(r["branch_id"] is None and r["overdraft_limit"] is None for r in rows.values())
+    assert rows[2]["account_status"] is None
+    kept = add_column(shaped, "balance", "int")
+    assert kept.schema["balance"].dataType == shaped.schema["balance"].dataType
+    added = add_column(partial, "notes", "string")
+    assert [r["notes"] for r in added.collect()] == [None, None]
