@@ -95,12 +95,16 @@ def allocate_arriving_orders(
         .where(F.col("order_id").isNotNull())
         .dropDuplicates(["order_id"])
     )
-    with_lines = items.select("order_id").where(F.col("order_id").isNotNull()).distinct()
 
     def allocate(df: DataFrame, batch_id: int) -> None:
-        requests = df.join(with_lines, "order_id", "left_semi")
+        # The batch's id range, as literals, reaches the line scan as a
+        # pushed filter: files and row groups of other orders are skipped
+        # when lines are stored roughly in order-id order.
+        lo, hi = df.agg(F.min("order_id"), F.max("order_id")).first()
+        lines = items.where(F.col("order_id").between(lo, hi))
+        requests = df.join(lines.select("order_id").distinct(), "order_id", "left_semi")
         stock = _previous_stock(spark, stock_versions, products, batch_id)
-        outcomes, after = allocate_stock(stock, items, requests)
+        outcomes, after = allocate_stock(stock, lines, requests)
         write_batch(after, stock_versions, batch_id)
         write_batch(outcomes, outcomes_sink, batch_id)
 
