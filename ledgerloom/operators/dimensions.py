@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (``MAX_BROADCAST_ROWS``
+    when not given).
 
     Counts at most ``max_rows + 1`` rows of the given projection, so the check
     stays cheap however large the table turns out to be.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    bound = MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    return df.limit(bound + 1).count() <= bound
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it passes ``fits_broadcast``, else as is."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgerloom.operators import dimensions
 from ledgerloom.plans import finance_reports as fr
 from ledgerloom.plans import sales_reports as sr
 from tests.oracle import assert_same
@@ -62,3 +63,22 @@ def test_report_matches_sql(spark, sf001, job, sql, ordered_by):
 @pytest.mark.parametrize("job,sql,ordered_by", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd, job, sql, ordered_by):
     assert_same(job(spark, odd), odd, sql, ordered_by)
+
+
+BRANCH_CASES = [c for c in CASES if "branch" in c[0].__name__ or c[0] is fr.transactions_per_location]
+
+
+@pytest.mark.parametrize("job,sql,ordered_by", BRANCH_CASES, ids=[c[0].__name__ for c in BRANCH_CASES])
+def test_branch_reports_without_broadcast(spark, sf001, monkeypatch, job, sql, ordered_by):
+    """With the broadcast bound at zero (and Spark's own size-based
+    broadcast off) the branch list is shuffle-joined; the reports must not
+    change."""
+    monkeypatch.setattr(dimensions, "MAX_BROADCAST_ROWS", 0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = job(spark, sf001)
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+        assert_same(df, sf001, sql, ordered_by)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
