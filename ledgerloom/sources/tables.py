@@ -84,15 +84,24 @@ def read_tables(spark: SparkSession, source: str, names: Iterable[str]) -> dict[
     return {name: read_table(spark, source, name) for name in names}
 
 
+# Files per micro-batch when a stream names no bound. A catching-up stream
+# then works through a backlog in bounded micro-batches instead of one huge
+# batch, which also bounds what one account's state call holds.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read a folder of Parquet files of table ``name`` as a stream.
 
     The schema is the declared one; files are picked up in arrival order and
-    ``max_files_per_trigger`` bounds the size of each micro-batch.
+    ``max_files_per_trigger`` (``DEFAULT_FILES_PER_TRIGGER`` when not given)
+    bounds the size of each micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    files = max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER
+    return (
+        spark.readStream.schema(SCHEMAS[name])
+        .option("maxFilesPerTrigger", str(files))
+        .parquet(folder)
+    )
