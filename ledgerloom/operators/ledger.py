@@ -14,6 +14,13 @@ distributed by account:
    keeping only the current account's balance as state. Memory per task is
    one batch plus one balance, however many requests an account has.
 
+When one account holds more requests than a chunk (a hot account), its
+requests are cut into ``seq`` chunks instead. Per chunk, prefix sums give
+the smallest opening balance under which nothing can be rejected; chunks
+that clear it are resolved with column arithmetic in parallel, and chunks
+that could reject are folded exactly, one per hot account per round, with
+the closing balance carried into the next round.
+
 Two policies exist. ``guarded`` rejects a Withdrawal, Purchase or Transfer
 that would overdraw, and a NULL type moves nothing. ``withdrawals_only``
 rejects only an overdrawing Withdrawal, and every type but Deposit
