@@ -217,3 +217,51 @@ def test_audit_rows_number_after_existing(spark):
     assert entries[0]["transaction_date"] == dt.datetime(2024, 1, 2)
     assert entries[1]["account_id"] is None and entries[0]["modified_by"] == "clerk"
     assert {r["amount"] for r in updated.collect()} == {D("500.00")}
+
+
+def _hot_feed():
+    """A feed where account 1 holds a third of the requests and keeps
+    running its balance close to zero, so rejections fall in many chunks;
+    the other requests are spread over 40 small accounts."""
+    kinds = ("Deposit", "Withdrawal", "Purchase", "Transfer", "Withdrawal")
+    feed = []
+    for seq in range(1, 1201):
+        if seq % 3 == 0:
+            account = 1
+            kind = kinds[(seq // 3) % len(kinds)]
+            amount = D((seq * 37) % 900) / 10 + D("0.50")
+        else:
+            account = 2 + seq % 40
+            kind = kinds[seq % len(kinds)]
+            amount = D((seq * 13) % 400) / 10
+        feed.append((seq, account, dt.date(2024, 1, 1), amount, kind, None))
+    # A few odd requests: unknown account, NULL account, NULL amount, bad type.
+    feed += [
+        (1201, 999, dt.date(2024, 1, 2), D("5.00"), "Deposit", None),
+        (1202, None, dt.date(2024, 1, 2), D("5.00"), "Withdrawal", None),
+        (1203, 5, dt.date(2024, 1, 2), None, "Withdrawal", None),
+        (1204, 1, dt.date(2024, 1, 2), D("1.00"), "Refund", None),
+    ]
+    return feed
+
+
+@pytest.mark.parametrize("chunk_rows,max_rounds", [(25, 8), (25, 2), (60, 0), (5000, 8)])
+def test_posting_hot_account_matches_sequential_model(spark, chunk_rows, max_rounds):
+    balances = [(1, D("40.00"))] + [(a, D("100.00")) for a in range(2, 42)]
+    accounts = _accounts(spark, balances)
+    feed = _hot_feed()
+    requests = spark.createDataFrame(feed, POSTING_REQUESTS)
+    expected = post_model(
+        [{"account_id": a, "balance": b} for a, b in balances],
+        [
+            {"seq": s, "account_id": a, "transaction_type": k, "amount": m}
+            for s, a, _, m, k, _ in feed
+        ],
+    )
+    posted = ledger.post_requests(accounts, requests, ledger.GUARDED, chunk_rows, max_rounds)
+    got = {r["seq"]: (r["status"], r["reason"], r["balance_after"]) for r in posted.collect()}
+    assert got == expected
+    hot_rejections = sum(
+        1 for s, a, *_ in feed if a == 1 and expected[s][1] == "insufficient_funds"
+    )
+    assert hot_rejections > 20
