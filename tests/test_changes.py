@@ -265,3 +265,48 @@ def test_posting_hot_account_matches_sequential_model(spark, chunk_rows, max_rou
         1 for s, a, *_ in feed if a == 1 and expected[s][1] == "insufficient_funds"
     )
     assert hot_rejections > 20
+
+
+def _hot_product_shop():
+    """Orders where product 1 appears on a third of all lines and its stock
+    runs out part way, next to 30 ordinary products; a few lines have a
+    NULL product, a zero quantity or an unknown product."""
+    products = [(1, "hot", "c", D("1.00"), 500, None)] + [
+        (p, f"p{p}", "c", D("1.00"), 60, None) for p in range(2, 32)
+    ]
+    items = []
+    line = 0
+    for order in range(1, 301):
+        line += 1
+        items.append((line, order, 1, 1 + order % 4, D("1.00")))
+        for k in range(2):
+            line += 1
+            items.append((line, order, 2 + (order * 7 + k * 11) % 30, 1 + (order + k) % 5, D("1.00")))
+    items += [
+        (line + 1, 301, None, 3, D("1.00")),
+        (line + 2, 302, 5, 0, D("1.00")),
+        (line + 3, 303, 999, 2, D("1.00")),
+    ]
+    return products, items
+
+
+@pytest.mark.parametrize("finish_below", [0, 200])
+def test_stock_hot_product_matches_sequential_model(spark, finish_below):
+    product_rows, item_rows = _hot_product_shop()
+    products = spark.createDataFrame(product_rows, PRODUCTS)
+    items = spark.createDataFrame(item_rows, ORDER_ITEMS)
+    order_ids = sorted({it[1] for it in item_rows})
+    requests = spark.createDataFrame([(o,) for o in order_ids], "order_id bigint")
+    expected, final = stock_model(
+        [{"product_id": p[0], "stock_quantity": p[4]} for p in product_rows],
+        [{"order_id": o} for o in order_ids],
+        [
+            {"order_item_id": i[0], "order_id": i[1], "product_id": i[2], "quantity": i[3]}
+            for i in item_rows
+        ],
+    )
+    outcomes, after = inventory.allocate_stock(products, items, requests, finish_below=finish_below)
+    got = {r["order_id"]: (r["status"], r["reason"]) for r in outcomes.collect()}
+    assert got == expected
+    assert {r["product_id"]: r["stock_quantity"] for r in after.collect()} == final
+    assert sum(1 for s, _ in expected.values() if s == "rejected") > 20
