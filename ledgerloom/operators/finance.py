@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import month_range, signed_amount
 from ledgerloom.operators.copies import distinct_transactions
 from ledgerloom.operators.dimensions import broadcast_if_small, fits_broadcast
+from ledgerloom.operators.ordering import running_sum
 
 CUSTOMER_COLUMNS = [
     "customer_id",
@@ -305,29 +306,18 @@ def account_balance(
 def _running_statement(rows: DataFrame, credit_types: Sequence[str]) -> DataFrame:
     """Running signed balance per account in (date, id) order, from zero.
 
-    The running sum is split in two levels so that a hot account is not one
-    window partition: a sum per account and day, a running sum over the
-    days of each account (at most 31 rows per account and month), and a
-    running sum inside each account-day.
+    NULL until the account's first non-NULL amount. The running sum goes
+    through range partitioning (``running_sum``), so one hot account, or one
+    hot account-day, is spread over many tasks.
     """
     signed = rows.withColumn("signed", signed_amount(credit_types=credit_types))
-    days = signed.groupBy("account_id", "transaction_date").agg(F.sum("signed").alias("day_sum"))
-    earlier = Window.partitionBy("account_id").orderBy("transaction_date").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    days = days.withColumn("before_day", F.sum("day_sum").over(earlier)).drop("day_sum")
-    within = Window.partitionBy("account_id", "transaction_date").orderBy("transaction_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = signed.withColumn("in_day", F.sum("signed").over(within)).join(
-        days, ["account_id", "transaction_date"]
-    )
-    # NULL until the first non-NULL amount: NULL + NULL stays NULL, and a
-    # missing side of the sum counts as zero once the other side is known.
-    total = F.when(
-        F.col("before_day").isNull() & F.col("in_day").isNull(), F.lit(None)
-    ).otherwise(F.coalesce(F.col("before_day"), F.lit(0)) + F.coalesce(F.col("in_day"), F.lit(0)))
-    return running.withColumn("running_balance", total.cast("decimal(25,2)"))
+    return running_sum(
+        signed,
+        "signed",
+        "running_balance",
+        ["account_id"],
+        [F.col("transaction_date").asc_nulls_first(), F.col("transaction_id").asc_nulls_first()],
+    ).withColumn("running_balance", F.col("running_balance").cast("decimal(25,2)"))
 
 
 def monthly_statement(

@@ -26,6 +26,72 @@ def _partition_offsets(ranged: DataFrame, weight: Column) -> DataFrame:
     return totals.select("_pid", F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_offset"))
 
 
+def _carried_offsets(ranged: DataFrame, groups: list[str], value_col: str) -> DataFrame:
+    """Per range partition, the sum of ``value_col`` that its first group
+    holds in earlier partitions.
+
+    Only the first group of a partition can continue from an earlier one, so
+    the result has at most one row per partition (a size bound set by the
+    partition count) and can be broadcast.
+    """
+    totals = ranged.groupBy("_pid", *groups).agg(F.sum(value_col).alias("_w"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        totals.select(
+            "_pid",
+            *[F.col(g).alias(f"_group_{g}") for g in groups],
+            F.sum("_w").over(earlier).alias("_offset"),
+        )
+        .where(F.col("_offset").isNotNull())
+    )
+
+
+def _with_offsets(ranged: DataFrame, offsets: DataFrame, groups: list[str]) -> DataFrame:
+    """``ranged`` with ``_offset`` from ``_carried_offsets`` (NULL where the
+    group does not continue from an earlier partition)."""
+    match = ranged["_pid"] == offsets["_pid"]
+    for g in groups:
+        match = match & ranged[g].eqNullSafe(offsets[f"_group_{g}"])
+    return (
+        ranged.join(F.broadcast(offsets), match, "left")
+        .drop(offsets["_pid"])
+        .drop(*[f"_group_{g}" for g in groups])
+    )
+
+
+def running_sum(
+    df: DataFrame, value_col: str, out_col: str, partition_by: list[str], order_by: list[Column]
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over the rows of the same
+    ``partition_by`` group up to and including this row in ``order_by``
+    order. NULL values are skipped, and the sum is NULL until the group's
+    first non-NULL value.
+
+    This is ``sum().over(partitionBy(...).orderBy(...))`` with a rows frame,
+    but a group holding a third of all rows is spread over many tasks: rows
+    are range-partitioned on (group, order), each partition takes local
+    running sums, and a partition's first group adds what it holds in
+    earlier partitions. The range-partitioned rows are checkpointed so the
+    sampled bounds cannot move on recomputation.
+    """
+    spark = df.sparkSession
+    parts = shuffle_partitions(spark)
+    ranged = (
+        df.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in partition_by], *order_by)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    placed = _with_offsets(ranged, _carried_offsets(ranged, partition_by, value_col), partition_by)
+    upto = Window.partitionBy("_pid", *partition_by).orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = placed.withColumn("_local", F.sum(value_col).over(upto))
+    total = F.when(F.col("_offset").isNull() & F.col("_local").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    )
+    return local.withColumn(out_col, total).drop("_pid", "_offset", "_local")
+
+
 def consecutive_ids(
     df: DataFrame,
     order_by: list,
@@ -86,14 +152,10 @@ def descending_rank(
         .checkpoint()
     )
     if within:
-        totals = ranged.groupBy("_pid", within).agg(F.sum("_n").alias("_w"))
-        earlier = Window.partitionBy(within).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            "_pid", F.col(within).alias("_group"), F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_offset")
+        offsets = _carried_offsets(ranged, [within], "_n")
+        placed = _with_offsets(ranged, offsets, [within]).withColumn(
+            "_offset", F.coalesce(F.col("_offset"), F.lit(0))
         )
-        placed = ranged.join(
-            offsets, (ranged["_pid"] == offsets["_pid"]) & ranged[within].eqNullSafe(offsets["_group"])
-        ).drop(offsets["_pid"]).drop("_group")
     else:
         placed = ranged.join(F.broadcast(_partition_offsets(ranged, F.col("_n"))), "_pid")
     within_part = (

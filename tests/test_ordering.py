@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.dimensions import broadcast_if_small, fits_broadcast
-from ledgerloom.operators.ordering import consecutive_ids, descending_rank
+from ledgerloom.operators.ordering import consecutive_ids, descending_rank, running_sum
 
 
 def _rows():
@@ -71,3 +71,16 @@ def test_broadcast_only_below_the_bound(spark, values):
     assert "ResolvedHint" in hinted._jdf.queryExecution().analyzed().toString()
     assert "ResolvedHint" not in plain._jdf.queryExecution().analyzed().toString()
     assert hinted.count() == 3 and plain.count() == 50
+
+
+def test_running_sum_matches_window(spark, values):
+    # NULL values early in the hot group keep its sum NULL until the first value.
+    extra = spark.createDataFrame(
+        [(-2, "hot", None), (-1, "hot", None), (906, "solo", None)], "id bigint, grp string, v decimal(15,2)"
+    )
+    rows = values.unionByName(extra)
+    got = running_sum(rows, "v", "s", ["grp"], [F.col("id").asc()])
+    window = Window.partitionBy("grp").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = rows.withColumn("s", F.sum("v").over(window))
+    assert got.count() == rows.count()
+    assert _as_dict(got, "s") == _as_dict(want, "s")
