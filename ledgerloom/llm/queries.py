@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.chat_rotation import rotate_perspectives
+from ledgerloom.llm.language_model import score_documents
 from ledgerloom.llm.near_duplicates import group_near_duplicates
+from ledgerloom.llm.nearest_vectors import nearest_vectors
+from ledgerloom.llm.page_text import extract_page_text
 from ledgerloom.llm.pieces import encode_and_restore, read_model
 from ledgerloom.llm.quality import apply_quality_rules
 from ledgerloom.llm.repeated_passages import remove_repeated_passages
 from ledgerloom.llm.source_mixing import mix_sources
+from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -55,3 +60,35 @@ def documents_without_repeats(spark: SparkSession, source: str) -> DataFrame:
     space = " \t\n\x0b\f\r"
     kept = F.regexp_replace(F.btrim(F.coalesce("text", F.lit("")), F.lit(space)), r"[\x20\x09-\x0D]+", " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def conversation_views(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation rendered from the view of each participant."""
+    return rotate_perspectives(_table(spark, source, "conversations"))
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return nearest_vectors(_table(spark, source, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_articles(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_page_text(_table(spark, source, "pages"))
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of
+    the labelled ones; the rest are held out."""
+    docs = _table(spark, source, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    letters, telling = fit_toxicity(docs, _table(spark, source, "labels"), ~held_out)
+    return score_toxicity(docs, letters, telling).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_likelihood(spark: SparkSession, source: str) -> DataFrame:
+    """Language-model scores of every document, learned from six sevenths of
+    them; the rest are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = score_documents(_table(spark, source, "documents").select("doc_id", "text"), ~held_out)
+    return scored.withColumn("held_out", held_out)
