@@ -26,7 +26,7 @@ PROBES = 3
 FILTER_BITS = 1 << 28
 SUPPORT = 2**-20  # pairs rarer than this share of all tokens are not stored
 DISCOUNT = 0.5
-PART_BYTES = 12 << 20
+PART_BYTES = 6 << 20
 _CHUNK = 1 << 19
 _TOP = 128  # levels, enough for counts up to 10**12
 _END = np.uint64(0x1D8E4E27C47D124F)

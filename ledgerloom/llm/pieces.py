@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from ledgerloom.llm.wordhash import slices
 
 MARK = "▁"  # stands for a space
-CACHED_WORDS = 1_000_000  # segmented words that a worker process remembers
+CACHED_WORDS = 300_000  # segmented words that a worker process remembers
 
 
 class PieceModel:
@@ -67,7 +67,7 @@ class PieceModel:
         # characters that no piece holds stand alone, which keeps words short
         alone = "".join(c for c in "\n\t\r" if not any(c in p for p in self.piece))
         self.words = re.compile(f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
-        self._apart: dict[tuple[str, str], bool] = {}
+        self._apart: dict[str, bool] = {}
 
     def merge(self, word: str) -> list[str]:
         """Join the neighbours whose union has the best score, leftmost first."""
@@ -83,9 +83,9 @@ class PieceModel:
 
     def apart(self, left: str, right: str) -> bool:
         """Whether the merges leave ``left`` and ``right`` as they are."""
-        key = (left, right)
+        key = f"{left} {right}"
         if key not in self._apart:
-            if len(self._apart) > 2_000_000:
+            if len(self._apart) > CACHED_WORDS:
                 self._apart.clear()
             self._apart[key] = self.merge(left + right) == [left, right]
         return self._apart[key]
@@ -132,7 +132,7 @@ class PieceModel:
                             best, chosen = total, part
                         continue
                     if start:
-                        apart = known.get((last[start], part))
+                        apart = known.get(f"{last[start]} {part}")
                         if not (self.apart(last[start], part) if apart is None else apart):
                             continue
                     best, chosen = total, part
@@ -213,7 +213,7 @@ def encode_pieces(df: DataFrame, model: bytes, text_col: str = "text", ids_col:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for part in slices(batches, text_col):
+        for part in slices(batches, text_col, 2 << 20):
             yield part.append_column(ids_col, encoder.encode(part.column(text_col)))
 
     return df.mapInArrow(encode, T.StructType([*df.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))

@@ -28,7 +28,7 @@ from ledgerloom.llm.wordhash import Words
 
 WINDOW = 35
 BLOCK = (WINDOW + 1) // 2  # the longest block that every window must hold whole
-PART_BYTES = 12 << 20
+PART_BYTES = 6 << 20
 
 _SENT = "bucket int, part int, hashes binary, often binary, indexed binary"
 _ANSWER = "part int, step int, bucket int, hit binary"

@@ -155,3 +155,4 @@ def slices(
         for low, high in zip(cuts, cuts[1:]):
             if high > low:
                 yield batch.slice(low, high - low)
+        pa.default_memory_pool().release_unused()
