@@ -26,7 +26,7 @@ SHINGLE = 5
 REGISTERS = 128
 ROWS_PER_BAND = 6
 BANDS = REGISTERS // ROWS_PER_BAND
-BLOCK = 2000  # members of one bucket that are compared in one task
+BLOCK = 500  # members of one bucket that are compared with as many others in one task
 STEP = 32  # growth of the number of partners tried per turn
 _ELEMENT_BITS = 52
 

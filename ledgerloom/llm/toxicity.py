@@ -80,7 +80,9 @@ def document_words(text: str, letters: LetterModel, seen: dict[str, str]) -> set
     text = text.lower()
     words = set(text.split())
     for run in _SPACED.findall(text):
-        words.add(re.sub(r"[ .*_-]", "", run))
+        letters_set_apart = re.sub(r"[ .*_-]", "", run)
+        # a one-letter word may stand right before or after the run
+        words |= {letters_set_apart, letters_set_apart[1:], letters_set_apart[:-1]}
     found = set()
     for token in words:
         word = token if token.isalpha() else token.strip(EDGE)
