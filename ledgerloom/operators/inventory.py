@@ -24,10 +24,8 @@ all its pairs in one window partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,63 +84,11 @@ def _blocked_prefix(pairs: DataFrame, sums: dict[str, str]) -> DataFrame:
     return joined.drop("_block", *(f"_before_{o}" for o in sums), *(f"_in_{o}" for o in sums))
 
 
-_FINISH_SCHEMA = "order_id bigint, product_id bigint, demand bigint, status string"
-
-
-def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Decide the remaining orders one at a time in order-id sequence.
-
-    Rows arrive sorted by order id; consumption per product starts at the
-    product's folded base and grows with every accepted order.
-    """
-    frame = pd.concat(list(batches), ignore_index=True)
-    if frame.empty:
-        return
-    consumed: dict[int, int] = {}
-    status = frame["status"].tolist()
-    orders = frame["order_id"].tolist()
-    products = frame["product_id"].tolist()
-    demand = frame["demand"].tolist()
-    stock = frame["stock"].tolist()
-    base = frame["base"].tolist()
-    start = 0
-    n = len(orders)
-    while start < n:
-        end = start
-        while end < n and orders[end] == orders[start]:
-            end += 1
-        for i in range(start, end):
-            consumed.setdefault(products[i], base[i])
-        if status[start] == OPEN:
-            fits = all(consumed[products[i]] + demand[i] <= stock[i] for i in range(start, end))
-            verdict = ACCEPTED if fits else REJECTED
-        else:
-            verdict = status[start]
-        for i in range(start, end):
-            status[i] = verdict
-            if verdict == ACCEPTED:
-                consumed[products[i]] += demand[i]
-        start = end
-    yield pd.DataFrame({"order_id": orders, "product_id": products, "demand": demand, "status": status})
-
-
-def _finish_in_sequence(state: DataFrame) -> DataFrame:
-    """Replay a bounded remainder of undecided pairs in one ordered pass."""
-    return (
-        state.select("order_id", "product_id", "demand", "stock", "base", "status")
-        .repartition(1)
-        .sortWithinPartitions("order_id", "product_id")
-        .mapInPandas(_replay, _FINISH_SCHEMA)
-    )
-
-
 def allocate_stock(
     products: DataFrame,
     items: DataFrame,
     requests: DataFrame,
-    max_rounds: int = 10_000,
     block_rows: int = 4096,
-    finish_below: int = 1_000_000,
 ) -> tuple[DataFrame, DataFrame]:
     """Allocate stock to ``requests`` (column ``order_id``) in ascending order id.
 
@@ -151,13 +97,10 @@ def allocate_stock(
     of accepted orders. An order with a NULL or non-positive line quantity
     is ``bad_quantity``; one that does not fit is ``insufficient_stock``.
     Lines with a NULL product are ignored; products with NULL stock and
-    unknown products always fit and never change. Raises rather than return
-    a partial answer if ``max_rounds`` is reached.
+    unknown products always fit and never change.
 
-    Once no more than ``finish_below`` undecided pairs remain (a fixed bound,
-    independent of the data volume), the rest is replayed exactly in one
-    sequential pass instead of more rounds; ``finish_below=0`` runs rounds
-    to the end.
+    Every round decides at least the first undecided order, so the rounds end
+    by themselves; each one is joins and aggregations over what is left.
     """
     # One shuffle of the lines by order id serves the de-duplication (copies
     # share their order id), the demand sums, the bad-quantity check and the
@@ -202,20 +145,7 @@ def allocate_stock(
     )
     accepted_parts: list[DataFrame] = []
     taken_parts: list[DataFrame] = []
-    rounds = 0
     while not state.where(F.col("status") == OPEN).isEmpty():
-        if state.count() <= finish_below:
-            finished = _finish_in_sequence(state).checkpoint()
-            accepted_parts.append(finished.where(F.col("status") == ACCEPTED).select("order_id"))
-            taken_parts.append(
-                finished.where(F.col("status") == ACCEPTED)
-                .groupBy("product_id")
-                .agg(F.sum("demand").alias("_taken"))
-            )
-            break
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"stock allocation did not settle in {max_rounds} rounds")
         with_bounds = _blocked_prefix(
             state.withColumn("_acc", F.when(F.col("status") == ACCEPTED, F.col("demand")).otherwise(0)),
             {"lo": "_acc", "hi": "demand"},

@@ -68,13 +68,14 @@ def apply_defaults(df: DataFrame, name: str) -> DataFrame:
 def read_declared(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a declared table whose files may lack some columns.
 
-    The files' own footers say which columns exist; those are read with
-    their declared types, and each missing column is added with its default
-    (or NULL). No type is inferred from the data.
+    The footers of all files say which columns exist; those are read with
+    their declared types, and a column that no file has is added with its
+    default (or NULL). Where only some files lack a column, their rows hold
+    NULL and stored values stay. No type is inferred from the data.
     """
     path = table_path(source, name)
     declared = SCHEMAS[name]
-    present = set(spark.read.parquet(path).schema.fieldNames())
+    present = set(spark.read.option("mergeSchema", "true").parquet(path).schema.fieldNames())
     kept = StructType([f for f in declared.fields if f.name in present])
     return apply_defaults(spark.read.schema(kept).parquet(path), name)
 

@@ -38,7 +38,7 @@ def track_daily_sales(
     late line updates its own day; the running total over days is computed
     when the result is read (``current_daily_sales``), over one row per day.
     """
-    known = distinct_orders(orders.select("order_id", "order_date")).where(F.col("order_id").isNotNull())
+    known = distinct_orders(orders).where(F.col("order_id").isNotNull()).select("order_id", "order_date")
     days = (
         stream_table(spark, incoming, "order_items", max_files_per_trigger)
         .dropDuplicates(["order_item_id"])

@@ -100,8 +100,7 @@ def test_posting_matches_sequential_model(spark, sf001, policy, job):
     assert got == expected
 
 
-@pytest.mark.parametrize("finish_below", [0, 1_000_000])
-def test_stock_hand_case(spark, finish_below):
+def test_stock_hand_case(spark):
     products = spark.createDataFrame(
         [(1, "A", "c", D("1.00"), 10, None), (2, "B", "c", D("1.00"), 5, None)], PRODUCTS
     )
@@ -118,7 +117,7 @@ def test_stock_hand_case(spark, finish_below):
         ORDER_ITEMS,
     )
     requests = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "order_id bigint")
-    outcomes, after = inventory.allocate_stock(products, items, requests, finish_below=finish_below)
+    outcomes, after = inventory.allocate_stock(products, items, requests)
     got = {r["order_id"]: r["status"] for r in outcomes.collect()}
     assert got == {1: "rejected", 2: "accepted", 3: "rejected", 4: "accepted"}
     assert {r["product_id"]: r["stock_quantity"] for r in after.collect()} == {1: 0, 2: 0}
@@ -130,14 +129,13 @@ def test_stock_matches_sequential_model(spark, sf001):
     assert got == expected
 
 
-@pytest.mark.parametrize("finish_below", [0, 2_000])
-def test_stock_rounds_match_sequential_model(spark, sf001, finish_below):
+def test_stock_rounds_match_sequential_model(spark, sf001):
     """The distributed rounds alone, and rounds with an early exact finish."""
     products = spark.read.parquet(f"{sf001}/products.parquet")
     orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
     items = spark.read.parquet(f"{sf001}/order_items.parquet")
     outcomes, after = inventory.allocate_stock(
-        products, items, inventory.stock_requests(orders, items), finish_below=finish_below
+        products, items, inventory.stock_requests(orders, items)
     )
     expected, final = stock_model(rows(sf001, "products"), rows(sf001, "shop_orders"), rows(sf001, "order_items"))
     assert {r["order_id"]: (r["status"], r["reason"]) for r in outcomes.collect()} == expected
@@ -290,8 +288,7 @@ def _hot_product_shop():
     return products, items
 
 
-@pytest.mark.parametrize("finish_below", [0, 200])
-def test_stock_hot_product_matches_sequential_model(spark, finish_below):
+def test_stock_hot_product_matches_sequential_model(spark):
     product_rows, item_rows = _hot_product_shop()
     products = spark.createDataFrame(product_rows, PRODUCTS)
     items = spark.createDataFrame(item_rows, ORDER_ITEMS)
@@ -305,8 +302,20 @@ def test_stock_hot_product_matches_sequential_model(spark, finish_below):
             for i in item_rows
         ],
     )
-    outcomes, after = inventory.allocate_stock(products, items, requests, finish_below=finish_below)
+    outcomes, after = inventory.allocate_stock(products, items, requests)
     got = {r["order_id"]: (r["status"], r["reason"]) for r in outcomes.collect()}
     assert got == expected
     assert {r["product_id"]: r["stock_quantity"] for r in after.collect()} == final
     assert sum(1 for s, _ in expected.values() if s == "rejected") > 20
+
+
+def test_declared_reader_keeps_stored_values(spark, tmp_path):
+    from decimal import Decimal
+
+    from ledgerloom.sources.tables import read_declared
+
+    folder = str(tmp_path / "accounts.parquet")
+    spark.sql("select 1L account_id").write.mode("append").parquet(folder)
+    spark.sql("select 2L account_id, cast(77 as decimal(15,2)) balance").write.mode("append").parquet(folder)
+    got = {r.account_id: r for r in read_declared(spark, str(tmp_path), "accounts").collect()}
+    assert got[2].balance == Decimal("77.00") and got[1].balance is None
