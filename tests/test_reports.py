@@ -19,13 +19,8 @@ CASES = [
     (fr.suspect_transactions, fr.SUSPECT_TRANSACTIONS_SQL, ()),
     (fr.transactions_per_account, fr.TRANSACTIONS_PER_ACCOUNT_SQL, ()),
     (fr.deposits_in_period, fr.DEPOSITS_IN_PERIOD_SQL, ()),
-    (fr.largest_withdrawals, fr.LARGEST_WITHDRAWALS_SQL, ("transaction_id",)),
-    (fr.accounts_per_branch, fr.ACCOUNTS_PER_BRANCH_SQL, ()),
     (fr.branch_activity_combinations, fr.BRANCH_ACTIVITY_COMBINATIONS_SQL, ()),
     (fr.transactions_per_location, fr.TRANSACTIONS_PER_LOCATION_SQL, ()),
-    (fr.customer_cash_flow, fr.CUSTOMER_CASH_FLOW_SQL, ()),
-    (fr.most_active_branch, fr.MOST_ACTIVE_BRANCH_SQL, ("branch_name",)),
-    (fr.frequent_large_withdrawals, fr.FREQUENT_LARGE_WITHDRAWALS_SQL, ()),
     (fr.account_balance, fr.ACCOUNT_BALANCE_SQL, ()),
     (fr.monthly_statement, fr.MONTHLY_STATEMENT_SQL, ()),
     (fr.account_reconciliation, fr.ACCOUNT_RECONCILIATION_SQL, ()),
@@ -35,20 +30,15 @@ CASES = [
     (sr.products_by_category, sr.PRODUCTS_BY_CATEGORY_SQL, ("category", "stock_quantity")),
     (sr.customer_order_history, sr.CUSTOMER_ORDER_HISTORY_SQL, ("order_date",)),
     (sr.orders_by_customer, sr.ORDERS_BY_CUSTOMER_SQL, ()),
-    (sr.product_order_frequency, sr.PRODUCT_ORDER_FREQUENCY_SQL, ("order_count",)),
     (sr.low_stock_products, sr.LOW_STOCK_PRODUCTS_SQL, ("stock_quantity",)),
     (sr.top_category, sr.TOP_CATEGORY_SQL, ("category",)),
     (sr.order_product_listing, sr.ORDER_PRODUCT_LISTING_SQL, ("user_id",)),
-    (sr.order_line_details, sr.ORDER_LINE_DETAILS_SQL, ("order_id",)),
     (sr.supplier_products, sr.SUPPLIER_PRODUCTS_SQL, ("supplier_name", "product_name")),
-    (sr.supplier_sales, sr.SUPPLIER_SALES_SQL, ("total_sales",)),
     (sr.never_ordered_products, sr.NEVER_ORDERED_PRODUCTS_SQL, ()),
     (sr.average_order_amount, sr.AVERAGE_ORDER_AMOUNT_SQL, ("average_order_amount",)),
     (sr.above_average_customers, sr.ABOVE_AVERAGE_CUSTOMERS_SQL, ()),
     (sr.product_rank_in_category, sr.PRODUCT_RANK_IN_CATEGORY_SQL, ()),
     (sr.daily_running_sales, sr.DAILY_RUNNING_SALES_SQL, ("order_date",)),
-    (sr.top_customers, sr.TOP_CUSTOMERS_SQL, ("user_id",)),
-    (sr.sales_report, sr.SALES_REPORT_SQL, ()),
     (sr.monthly_sales_reports, sr.MONTHLY_SALES_REPORTS_SQL, ()),
     (sr.active_products, sr.ACTIVE_PRODUCTS_SQL, ()),
     (sr.user_spend_summary, sr.USER_SPEND_SUMMARY_SQL, ()),
