@@ -1,10 +1,11 @@
 """Ledger change jobs: posting, validated appends, audited updates, limits
 and branch assignment.
 
-Each job reads the tables under ``source``, writes its new versions under
+Each job reads the tables under ``source``, writes their next version under
 ``out`` (a fresh run folder by default) and returns the per-request or
-per-row outcome. Outputs depend only on the inputs, so a rerun after a stop
-writes the same result to its own new folder.
+per-row outcome. ``out`` can be the ``source`` of the next job. Outputs depend
+only on the inputs, and a run that stopped midway leaves nothing that readers
+see, so it can be repeated.
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import changes, ledger
 from ledgerloom.operators.ordering import consecutive_ids, max_or_zero
-from ledgerloom.plans.versions import output_folder, write_version
-from ledgerloom.sources import read_table
+from ledgerloom.plans.versions import TableVersion
+from ledgerloom.schemas import SCHEMAS
+from ledgerloom.sources import read_table, table_folders
 
 
 def _post(
     spark: SparkSession, source: str, out: str | None, policy: str, job: str, as_of: str | None
 ) -> DataFrame:
-    folder = output_folder(spark, job, out)
+    version = TableVersion(spark, source, job, out)
     accounts = read_table(spark, source, "accounts")
     transactions = read_table(spark, source, "bank_transactions")
     requests = read_table(spark, source, "posting_requests")
-    outcomes = write_version(ledger.post_requests(accounts, requests, policy), folder, "outcomes")
-    write_version(ledger.closing_balances(accounts, outcomes), folder, "accounts")
+    outcomes = version.write(ledger.post_requests(accounts, requests, policy), "outcomes")
+    version.replace(ledger.closing_balances(accounts, outcomes), "accounts")
     accepted = outcomes.where(F.col("status") == "accepted")
     ids = consecutive_ids(
         accepted.select("seq"), ["seq"], "transaction_id", max_or_zero(transactions, "transaction_id")
@@ -40,15 +42,16 @@ def _post(
         "transaction_type",
         "description",
     )
-    write_version(appended, folder, "transactions_appended")
+    version.append(appended, "bank_transactions")
+    version.publish()
     return outcomes.select(*ledger.OUTCOME_COLUMNS)
 
 
 def post_transactions(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Apply posting requests with the overdraft guard on debits.
 
-    Writes ``accounts`` (closing balances), ``transactions_appended``
-    (accepted requests under new consecutive ids) and ``outcomes``.
+    The new version has the closing balances in ``accounts`` and the accepted
+    requests, under new consecutive ids, added to ``bank_transactions``.
     """
     return _post(spark, source, out, ledger.GUARDED, "post_transactions", None)
 
@@ -64,17 +67,17 @@ def new_transactions(
 
 def add_transactions(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Validated append of posting requests without moving any balance."""
-    folder = output_folder(spark, "add_transactions", out)
-    judged = write_version(
+    version = TableVersion(spark, source, "add_transactions", out)
+    judged = version.write(
         changes.add_transactions(
             read_table(spark, source, "accounts"),
             read_table(spark, source, "bank_transactions"),
             read_table(spark, source, "posting_requests"),
         ),
-        folder,
         "outcomes",
     )
-    write_version(changes.appended_transactions(judged), folder, "transactions_appended")
+    version.append(changes.appended_transactions(judged), "bank_transactions")
+    version.publish()
     return judged.select("seq", "status", "reason", "transaction_id")
 
 
@@ -100,29 +103,36 @@ def update_transactions_with_audit(
 ) -> DataFrame:
     """Conditional update that logs each matched row's old values.
 
-    Defaults: transaction 13 gets amount 500.00. ``audit_source`` names an
-    existing audit table whose ids the new entries continue.
+    Defaults: transaction 13 gets amount 500.00. New entries are
+    added to the audit table that earlier updates of ``source`` wrote, or to
+    that of the folder ``audit_source``, and continue its ids.
     """
-    folder = output_folder(spark, "update_transactions_with_audit", out)
+    version = TableVersion(spark, source, "update_transactions_with_audit", out)
     if condition is None:
         condition = F.col("transaction_id") == F.lit(13)
     if assignments is None:
         assignments = {"amount": F.lit("500.00").cast("decimal(15,2)")}
     transactions = read_table(spark, source, "bank_transactions")
     updated, old_rows = changes.update_transactions(transactions, condition, assignments)
-    write_version(updated, folder, "transactions")
-    existing = read_table(spark, audit_source, "transaction_audit") if audit_source else None
-    return write_version(changes.audit_rows(old_rows, actor, now, existing), folder, "transaction_audit_appended")
+    version.replace(updated, "bank_transactions")
+    logged = version.tables.get("transaction_audit", [])
+    if audit_source:
+        logged = table_folders(spark, audit_source, "transaction_audit")
+    existing = spark.read.schema(SCHEMAS["transaction_audit"]).parquet(*logged) if logged else None
+    entries = version.append(changes.audit_rows(old_rows, actor, now, existing), "transaction_audit", logged)
+    version.publish()
+    return entries
 
 
 def set_overdraft_limits(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Apply the limit requests; writes the new accounts version."""
-    folder = output_folder(spark, "set_overdraft_limits", out)
+    version = TableVersion(spark, source, "set_overdraft_limits", out)
     result = changes.set_overdraft_limits(
         read_table(spark, source, "accounts"), read_table(spark, source, "limit_requests")
     )
-    written = write_version(result, folder, "accounts_with_flags")
-    return written.select("account_id", "overdraft_limit", "changed")
+    version.replace(result.select(*SCHEMAS["accounts"].fieldNames()), "accounts")
+    version.publish()
+    return result.select("account_id", "overdraft_limit", "changed")
 
 
 def assign_branches(
@@ -135,9 +145,11 @@ def assign_branches(
     out: str | None = None,
 ) -> DataFrame:
     """Repeatable pseudo-random branches for an id range; writes the new accounts."""
-    folder = output_folder(spark, "assign_branches", out)
+    version = TableVersion(spark, source, "assign_branches", out)
     result = changes.assign_branches(read_table(spark, source, "accounts"), lo, hi, n, seed)
-    return write_version(result, folder, "accounts").select("account_id", "branch_id")
+    written = version.replace(result, "accounts")
+    version.publish()
+    return written.select("account_id", "branch_id")
 
 
 ASSIGN_BRANCHES_SQL = """

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import changes, inventory
-from ledgerloom.plans.versions import output_folder, write_version
+from ledgerloom.plans.versions import TableVersion, output_folder, write_version
 from ledgerloom.sources import read_table
 from ledgerloom.session import shuffle_partitions
 
@@ -18,32 +18,32 @@ def update_stock(spark: SparkSession, source: str, out: str | None = None) -> Da
     Writes ``products`` (stock after all accepted orders) and ``outcomes``
     into a new run folder, so a rerun never subtracts an order twice.
     """
-    folder = output_folder(spark, "update_stock", out)
+    version = TableVersion(spark, source, "update_stock", out)
     products = read_table(spark, source, "products")
     orders = read_table(spark, source, "shop_orders")
     items = read_table(spark, source, "order_items")
     requests = inventory.stock_requests(orders, items)
     outcomes, products_after = inventory.allocate_stock(products, items, requests)
-    written = write_version(outcomes, folder, "outcomes")
-    write_version(products_after, folder, "products")
+    written = version.write(outcomes, "outcomes")
+    version.replace(products_after, "products")
+    version.publish()
     return written
 
 
 def add_customers(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Insert sign-up requests unless the username is taken; appends users."""
-    folder = output_folder(spark, "add_customers", out)
-    judged = write_version(
+    version = TableVersion(spark, source, "add_customers", out)
+    judged = version.write(
         changes.add_customers(
             read_table(spark, source, "shop_users"), read_table(spark, source, "signup_requests")
         ),
-        folder,
         "outcomes",
     )
-    write_version(
+    version.append(
         judged.where(F.col("status") == "inserted").select("user_id", "username", "email"),
-        folder,
-        "shop_users_appended",
+        "shop_users",
     )
+    version.publish()
     return judged.select("seq", "status", "user_id")
 
 
@@ -52,21 +52,20 @@ def add_products(
 ) -> DataFrame:
     """Append catalogue products with explicit ids from ``requests``
     (``seq`` plus the six product columns)."""
-    folder = output_folder(spark, "add_products", out)
-    judged = write_version(
+    version = TableVersion(spark, source, "add_products", out)
+    judged = version.write(
         changes.add_products(
             read_table(spark, source, "products"), read_table(spark, source, "suppliers"), requests
         ),
-        folder,
         "outcomes",
     )
-    write_version(
+    version.append(
         judged.where(F.col("status") == "accepted").select(
             "product_id", "product_name", "category", "price", "stock_quantity", "supplier_id"
         ),
-        folder,
-        "products_appended",
+        "products",
     )
+    version.publish()
     return judged.select("seq", "status", "reason")
 
 
@@ -74,10 +73,10 @@ def delete_orders(
     spark: SparkSession, source: str, condition: Column | None = None, out: str | None = None
 ) -> DataFrame:
     """Delete orders matching ``condition`` (default: NULL order id)."""
-    folder = output_folder(spark, "delete_orders", out)
-    return write_version(
-        changes.delete_orders(read_table(spark, source, "shop_orders"), condition), folder, "shop_orders"
-    )
+    version = TableVersion(spark, source, "delete_orders", out)
+    left = version.replace(changes.delete_orders(read_table(spark, source, "shop_orders"), condition), "shop_orders")
+    version.publish()
+    return left
 
 
 def cluster_products_by_name(

@@ -6,7 +6,8 @@ from ledgerloom.sources.tables import (
     read_table,
     read_tables,
     stream_table,
+    table_folders,
     table_path,
 )
 
-__all__ = ["add_column", "apply_defaults", "read_table", "read_tables", "stream_table", "table_path"]
+__all__ = ["add_column", "apply_defaults", "read_table", "read_tables", "stream_table", "table_folders", "table_path"]

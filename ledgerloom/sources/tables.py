@@ -1,7 +1,8 @@
 """Read tables with their declared schemas.
 
 Every table is one Parquet file or folder named ``<table>.parquet`` under a
-source folder. Reads always pass the declared schema, so no inference runs
+source folder, or the folders that a change job listed for it (see
+``ledgerloom.plans.versions``). Reads always pass the declared schema, so no inference runs
 and a type change in the files fails loudly instead of flowing into money
 arithmetic. Column selection and filters applied later are pushed into the
 Parquet scan by Catalyst.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -38,9 +40,35 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
+# Where a change job lists the folders of its tables, below its output folder.
+VERSION_LIST = "table_versions"
+VERSION_SCHEMA = "table_name string, path string"
+UNCHANGED = "*"  # the entry naming the source folder of all tables not listed
+
+
+def version_folders(spark: SparkSession, source: str) -> dict[str, list[str]]:
+    """Folders per changed table if a finished change job wrote ``source``; else empty."""
+    try:
+        listed = spark.read.schema(VERSION_SCHEMA).parquet(f"{source.rstrip('/')}/{VERSION_LIST}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    folders: dict[str, list[str]] = {}
+    for name, path in listed.collect():
+        folders.setdefault(name, []).append(path)
+    return folders
+
+
+def table_folders(spark: SparkSession, source: str, name: str) -> list[str]:
+    """The files or folders that make up table ``name`` of ``source``."""
+    version = version_folders(spark, source)
+    return version.get(name) or [table_path(version.get(UNCHANGED, [source])[0], name)]
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one declared table from ``source`` with its schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(*table_folders(spark, source, name))
 
 
 def add_column(df: DataFrame, column: str, dtype: DataType | str) -> DataFrame:
