@@ -1,89 +1,54 @@
 """Daily demand forecast per product from order history.
 
-The forecast for every day of the horizon is the median of the product's
-daily units over a trailing window before the cutoff, days without sales
-counting as zero. Under absolute error the median is the best constant
-forecast, and it is robust to the odd bulk order that drags a mean up.
-
-Units per (product, day) are summed first, so a best-selling product is one
-row per day. Each product then keeps at most ``window_days`` non-zero daily
-values (bounded by the calendar, not by the data volume); the zero days are
-accounted for arithmetically instead of materialising a product-by-day grid.
+The forecast for every day of the horizon is the product's expected daily
+demand: its mean daily units over the year before the cutoff, days without
+sales included. Most products sell on few days, where a median would say
+that nothing ever sells and a short window would miss most sales.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.copies import distinct_lines, distinct_orders
 
 
-def daily_units(orders: DataFrame, items: DataFrame, before: str) -> DataFrame:
-    """Units sold per product and order date for orders dated before ``before``.
+def mean_daily_units(
+    orders: DataFrame, items: DataFrame, cutoff: str, window_days: int = 365
+) -> DataFrame:
+    """``product_id, units``: the mean daily units of each product sold
+    before ``cutoff``, over the ``window_days`` days before it.
 
     Units are the positive line quantities; non-positive or NULL quantities
-    add nothing.
+    add nothing. One aggregation gives both the products and their units, and
+    a best-selling product is one row per map task in the shuffle.
     """
+    start = (dt.date.fromisoformat(cutoff) - dt.timedelta(days=window_days)).isoformat()
     dated = distinct_orders(orders.select("order_id", "order_date")).where(
-        F.col("order_id").isNotNull()
-        & F.col("order_date").isNotNull()
-        & (F.col("order_date") < F.lit(before).cast("date"))
+        F.col("order_id").isNotNull() & (F.col("order_date") < F.lit(cutoff).cast("date"))
     )
     lines = distinct_lines(items.select("order_item_id", "order_id", "product_id", "quantity")).where(
         F.col("product_id").isNotNull()
     )
-    positive = F.when(F.col("quantity") > 0, F.col("quantity")).otherwise(F.lit(0))
-    return (
-        lines.join(dated, "order_id")
-        .groupBy("product_id", "order_date")
-        .agg(F.sum(positive).cast("bigint").alias("units"))
-    )
-
-
-def _padded_element(values: Column, zeros: Column, index: int) -> Column:
-    """Element ``index`` of ``zeros`` zeros followed by sorted ``values``."""
-    return F.when(F.lit(index) < zeros, F.lit(0)).otherwise(
-        F.element_at(values, (F.lit(index) - zeros + F.lit(1)).cast("int"))
-    )
-
-
-def median_daily_units(
-    orders: DataFrame, items: DataFrame, cutoff: str, window_days: int = 91
-) -> DataFrame:
-    """``product_id, units``: the median daily units of each product sold
-    before ``cutoff``, over the ``window_days`` days before it."""
-    start = (dt.date.fromisoformat(cutoff) - dt.timedelta(days=window_days)).isoformat()
-    in_window = (F.col("order_date") >= F.lit(start).cast("date")) & (F.col("units") > 0)
-    # One aggregation gives both the products sold before the cutoff and
-    # their non-zero days in the window (collect_list skips the NULLs).
-    recent = (
-        daily_units(orders, items, cutoff)
-        .groupBy("product_id")
-        .agg(F.sort_array(F.collect_list(F.when(in_window, F.col("units")))).alias("values"))
-    )
-    values = F.col("values")
-    zeros = F.lit(window_days) - F.size(values)
-    low, high = (window_days - 1) // 2, window_days // 2
-    median = (
-        _padded_element(values, zeros, low).cast("double") + _padded_element(values, zeros, high).cast("double")
-    ) / F.lit(2.0)
-    return recent.select("product_id", median.alias("units"))
+    sold = (F.col("order_date") >= F.lit(start).cast("date")) & (F.col("quantity") > 0)
+    units = F.sum(F.when(sold, F.col("quantity").cast("bigint")).otherwise(F.lit(0)))
+    return lines.join(dated, "order_id").groupBy("product_id").agg((units / F.lit(float(window_days))).alias("units"))
 
 
-def median_forecast(
+def demand_forecast(
     orders: DataFrame,
     items: DataFrame,
     cutoff: str = "2024-12-04",
     horizon_end: str = "2024-12-31",
-    window_days: int = 91,
+    window_days: int = 365,
 ) -> DataFrame:
     """Forecast daily units for each product sold before ``cutoff``, for every
     day from ``cutoff`` to ``horizon_end``: ``product_id, forecast_date, units``."""
     horizon = F.sequence(F.lit(cutoff).cast("date"), F.lit(horizon_end).cast("date"))
-    return median_daily_units(orders, items, cutoff, window_days).select(
+    return mean_daily_units(orders, items, cutoff, window_days).select(
         "product_id", F.explode(horizon).alias("forecast_date"), "units"
     )
 
@@ -95,22 +60,22 @@ def restock_plan(
     items: DataFrame,
     cutoff: str = "2024-12-04",
     horizon_end: str = "2024-12-31",
-    window_days: int = 91,
+    window_days: int = 365,
 ) -> DataFrame:
     """Per supplier, the products whose forecast demand from ``cutoff`` to
     ``horizon_end`` exceeds their stock, with the shortfall.
 
-    ``forecast_units`` is the median daily units times the days of the
-    horizon (both ends included); a NULL stock counts as nothing on hand.
+    ``forecast_units`` is the mean daily units times the days of the
+    horizon (both ends included); a NULL or negative stock counts as nothing on hand.
     Products of no known supplier are left out. The forecast is one row per
     product, so the joins with the catalogue and the supplier list see one
     row per product and per supplier.
     """
     days = (dt.date.fromisoformat(horizon_end) - dt.date.fromisoformat(cutoff)).days + 1
-    demand = median_daily_units(orders, items, cutoff, window_days).select(
+    demand = mean_daily_units(orders, items, cutoff, window_days).select(
         "product_id", (F.col("units") * F.lit(float(max(days, 0)))).alias("forecast_units")
     )
-    on_hand = F.coalesce(F.col("stock_quantity").cast("double"), F.lit(0.0))
+    on_hand = F.greatest(F.col("stock_quantity").cast("double"), F.lit(0.0))
     return (
         products.where(F.col("supplier_id").isNotNull())
         .select("product_id", "product_name", "stock_quantity", "supplier_id")

@@ -107,7 +107,12 @@ def orders_by_customer(
 ) -> DataFrame:
     """One user's order lines priced at the catalogue price."""
     own = _known_orders(orders, "order_date", "user_id").where(F.col("user_id") == F.lit(user_id))
-    lines = distinct_lines(items.select("order_item_id", "order_id", "product_id", "quantity"))
+    # only the user's lines reach the shuffle that removes repeats
+    lines = distinct_lines(
+        items.select("order_item_id", "order_id", "product_id", "quantity").join(
+            own.select("order_id"), "order_id", "left_semi"
+        )
+    )
     catalogue = products.select("product_id", "product_name", F.col("price").alias("list_price"))
     return (
         lines.join(own, "order_id")

@@ -1,9 +1,8 @@
 """Approximate distinct counts with bounded error and fixed memory.
 
-Spark's ``approx_count_distinct`` is HyperLogLog++: each partial aggregate
-is a fixed-size register array, merged map-side and after the shuffle, so a
-hot group costs the same memory as any other. Registers are idempotent, so
-repeated rows never change an estimate.
+Every partial aggregate is a sketch of bounded size, merged map-side and after
+the shuffle, so a hot group costs no more memory than that. Repeated rows
+never change an estimate.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ def approx_customer_count(customers: DataFrame, rsd: float = 0.02, buckets: int
     """Estimated number of distinct non-NULL customer ids, within 2%.
 
     Ids are split into ``buckets`` disjoint hash buckets, each gets its own
-    small HyperLogLog++ sketch (relative standard deviation ``rsd``), and
+    small HyperLogLog++ sketch (``approx_count_distinct``, relative standard deviation ``rsd``), and
     the bucket estimates are summed. Independent bucket errors average out,
     so the total's relative deviation is about ``rsd / sqrt(buckets)``
     (0.25% by default), while every sketch stays small: one sketch at that
@@ -32,19 +31,14 @@ def approx_customer_count(customers: DataFrame, rsd: float = 0.02, buckets: int
     return per_bucket.agg(F.coalesce(F.sum("_estimate"), F.lit(0)).cast("bigint").alias("total_customers"))
 
 
-def approx_distinct_buyers_per_product(
-    orders: DataFrame, items: DataFrame, rsd: float = 0.02, exact_below: int = 400
-) -> DataFrame:
+def approx_distinct_buyers_per_product(orders: DataFrame, items: DataFrame, log_size: int = 12) -> DataFrame:
     """Estimated distinct users who bought each product, within 10%.
 
     Lines join orders on ``order_id``; unknown orders and NULL users drop
-    out. Each product gets a HyperLogLog++ sketch, merged from map-side
-    partials, so the best-selling product costs one fixed-size sketch. A
-    sketch of a handful of users can be off by one, which for a tiny count
-    is more than 10%, so products whose estimate is below ``exact_below``
-    are counted exactly from their distinct (product, user) pairs; those
-    pairs are few by construction. Above it the relative standard deviation
-    ``rsd`` keeps 10% several deviations away.
+    out. Each product gets a theta sketch of ``2**log_size`` hashes: it keeps
+    every user's hash up to that number, so smaller counts are exact, and
+    samples them beyond it with a relative standard deviation of
+    ``2**(-log_size / 2)`` (1.6% by default).
     """
     buyers = distinct_orders(orders.select("order_id", "user_id")).where(
         F.col("order_id").isNotNull() & F.col("user_id").isNotNull()
@@ -52,17 +46,8 @@ def approx_distinct_buyers_per_product(
     lines = items.select("order_id", "product_id").where(
         F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
     )
-    bought = lines.join(buyers, "order_id").select("product_id", "user_id")
-    sketched = bought.groupBy("product_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("_estimate")
-    )
-    small = sketched.where(F.col("_estimate") < exact_below).select("product_id")
-    exact = (
-        bought.join(small, "product_id", "left_semi")
-        .distinct()
+    return (
+        lines.join(buyers, "order_id")
         .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketched.join(exact, "product_id", "left").select(
-        "product_id", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("bigint").alias("distinct_buyers")
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_size)).cast("bigint").alias("distinct_buyers"))
     )

@@ -149,7 +149,7 @@ def inventory_demand_forecast(
 ) -> DataFrame:
     """Daily units per product for the days from ``cutoff`` to ``horizon_end``,
     trained only on orders dated before ``cutoff``."""
-    return forecast.median_forecast(
+    return forecast.demand_forecast(
         _t(spark, source, "shop_orders"), _t(spark, source, "order_items"), cutoff, horizon_end
     )
 

@@ -39,6 +39,7 @@ def test_forecast_beats_baseline_on_held_out_days(spark, folder):
     model = sum(abs(forecast[(p, d)] - float(a)) for p, d, a, _ in truth)
     baseline = sum(abs(float(m) - float(a)) for _, _, a, m in truth)
     assert model <= 1.05 * baseline
+    assert sum(v > 0 for v in forecast.values()) > 0.9 * len(forecast)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -57,7 +58,7 @@ def test_restock_plan_matches_summed_daily_forecast(spark, folder):
     for p in products:
         if p["product_id"] not in demand or p["supplier_id"] not in names:
             continue
-        stock = float(p["stock_quantity"] or 0)
+        stock = max(float(p["stock_quantity"] or 0), 0.0)
         need = demand[p["product_id"]]
         if need > stock:
             for name in names[p["supplier_id"]]:
