@@ -1,7 +1,7 @@
 """Language-model scores of documents, with a log-frequency Bloom filter.
 
-The counts of frequent word pairs live in a Bloom filter: a pair with a count
-of about ``LEVEL ** j`` is stored once for each level up to j, and its count is
+The counts of all word pairs live in a Bloom filter: a pair with a count of
+about ``LEVEL ** j`` is stored once for each level up to j, and its count is
 read back by probing levels (Talbot and Osborne, "Randomised Language
 Modelling for Statistical Machine Translation", 2007). Single words keep their
 exact counts.
@@ -23,11 +23,11 @@ from ledgerloom.session import run_folder
 
 LEVEL = 1.25  # ratio between stored counts
 PROBES = 3
-FILTER_BITS = 1 << 28
-SUPPORT = 2**-20  # pairs rarer than this share of all tokens are not stored
+BITS_PER_LEVEL = 12  # about 1 % of the pairs never seen look as if seen once
 DISCOUNT = 0.5
+PRIOR = 300  # tokens that a word's followers are worth before any is counted
 PART_BYTES = 6 << 20
-_CHUNK = 1 << 19
+_CHUNK = 1 << 19  # bits of the filter that one task fills at a time
 _TOP = 128  # levels, enough for counts up to 10**12
 _END = np.uint64(0x1D8E4E27C47D124F)
 
@@ -35,48 +35,37 @@ _SENT = "bucket int, part int, hashes binary, counts binary"
 _ANSWER = "part int, bucket int, counts binary, tokens long, types long"
 
 
-def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Every word with the token after it: the pair's key and its context's."""
+def _pairs(words: Words) -> np.ndarray:
+    """The key of every word with the token after it."""
     after = np.append(words.hashes[1:], _END)
     after[words.first[1:][np.diff(words.first) > 0] - 1] = _END
-    return mix(words.hashes * np.uint64(3) + mix(after)), mix(words.hashes + np.uint64(5))
+    return mix(words.hashes * np.uint64(3) + mix(after))
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lossy counting: a slice of about 4 MB leaves out pairs it holds once.
-    The row with key 0 counts the tokens."""
+    """Every pair of a slice with its count."""
     for part in slices(batches, "text"):
-        words = Words(part.column("text"), lower=True)
-        pairs, contexts = _pairs(words)
-        keys, first, counts = np.unique(pairs, return_index=True, return_counts=True)
-        often = counts > 1
-        keys, contexts = keys[often].view(np.int64), contexts[first[often]].view(np.int64)
-        yield pa.record_batch(
-            [
-                pa.array(np.append(keys, 0)),
-                pa.array(np.append(contexts, 0)),
-                pa.array(np.append(counts[often], len(words.hashes) + part.num_rows), pa.int64()),
-            ],
-            names=["key", "context", "n"],
-        )
+        keys, counts = np.unique(_pairs(Words(part.column("text"), lower=True)), return_counts=True)
+        yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], names=["key", "n"])
 
 
 class CountFilter:
-    """Quantised counts in a fixed number of bits."""
+    """Quantised counts; all bits of a key lie in the chunk that it names."""
 
     def __init__(self, bits: np.ndarray):
-        self.bits, self.size = bits, len(bits) * 8
+        self.bits, self.chunks = bits, len(bits) * 8 // _CHUNK
 
     @staticmethod
-    def places(keys: np.ndarray, level: np.ndarray, size: int) -> list[np.ndarray]:
+    def places(keys: np.ndarray, level: np.ndarray) -> list[np.ndarray]:
+        """The bits of each key and level, counted from the start of the chunk."""
         one = mix(keys + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         two = mix(one) | np.uint64(1)
-        return [(one + np.uint64(i) * two) % np.uint64(size) for i in range(PROBES)]
+        return [((one + np.uint64(i) * two) & np.uint64(_CHUNK - 1)).astype(np.int64) for i in range(PROBES)]
 
     def holds(self, keys: np.ndarray, level: np.ndarray) -> np.ndarray:
-        held = np.ones(len(keys), bool)
-        for place in self.places(keys, level, self.size):
-            held &= (self.bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+        held, start = np.ones(len(keys), bool), keys.view(np.int64) % self.chunks * _CHUNK
+        for place in self.places(keys, level):
+            held &= (self.bits[(start + place) >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
         return held
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
@@ -91,50 +80,35 @@ class CountFilter:
         return out
 
 
-def fit_count_filter(docs: DataFrame, bits: int = FILTER_BITS) -> CountFilter:
-    """Store the counts of the frequent word pairs in ``docs``, and for each
-    first word the sum of its stored pairs.
+def fit_count_filter(docs: DataFrame) -> CountFilter:
+    """Store the count of every word pair in ``docs``.
 
-    At most 1 / ``SUPPORT`` pairs can have the share of tokens that is asked
-    for, so the filter's size holds for a corpus of any size.
+    Counts are summed exactly before they are stored. The filter's size
+    follows the number of levels to store, so its error stays the same for a
+    corpus of any size.
     """
-    grams = (
+    pairs = (
         docs.select(F.coalesce("text", F.lit("")).alias("text"))
-        .mapInArrow(_count_pairs, "key long, context long, n long")
-        .groupBy("key", "context")
+        .mapInArrow(_count_pairs, "key long, n long")
+        .groupBy("key")
         .agg(F.sum("n").alias("n"))
     )
-    grams = write_version(grams, run_folder(docs.sparkSession, "language_model"), "pairs")
-    tokens = grams.where("key = 0").agg(F.sum("n")).first()[0] or 0
-    frequent = grams.where((F.col("key") != 0) & (F.col("n") >= tokens * SUPPORT))
-    sums = frequent.groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("n"))
-    grams = frequent.select("key", F.col("n").cast("double")).union(sums)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            top = 1 + np.floor(np.log(batch.column("n").to_numpy()) / np.log(LEVEL) + 1e-9).astype(np.int64)
-            top = np.minimum(top, _TOP - 1)
-            level = np.arange(top.sum()) - np.repeat(np.cumsum(top) - top, top) + 1
-            keys = np.repeat(batch.column("key").to_numpy().view(np.uint64), top)
-            places = np.unique(np.concatenate(CountFilter.places(keys, level, bits)).astype(np.int64))
-            cuts = np.flatnonzero(np.diff(places // _CHUNK)) + 1
-            rows = [r for r in np.split(places, cuts) if len(r)]
-            yield pa.record_batch(
-                [pa.array([int(r[0] // _CHUNK) for r in rows], pa.int32()),
-                 pa.array([(r % _CHUNK).astype(np.uint32).tobytes() for r in rows], pa.binary())],
-                names=["chunk", "places"],
-            )
-
-    def merge(rows: pa.Table) -> pa.Table:
+    top = F.least(F.floor(F.log("n") / float(np.log(LEVEL)) + 1e-9) + 1, F.lit(_TOP - 1)).cast("int")
+    stored = write_version(pairs.select("key", top.alias("top")), run_folder(docs.sparkSession, "language_model"), "pairs")
+    chunks = ceil((stored.agg(F.sum("top")).first()[0] or 1) * BITS_PER_LEVEL / _CHUNK)
+
+    def fill(rows: pa.Table) -> pa.Table:
+        keys, top = rows.column("key").to_numpy(), rows.column("top").to_numpy().astype(np.int64)
+        level = np.arange(top.sum()) - np.repeat(np.cumsum(top) - top, top) + 1
         held = np.zeros(_CHUNK, np.uint8)
-        for places in rows.column("places"):
-            held[np.frombuffer(places.as_buffer(), np.uint32)] = 1
+        for places in CountFilter.places(np.repeat(keys.view(np.uint64), top), level):
+            held[places] = 1
         packed = np.packbits(held, bitorder="little").tobytes()
         return pa.table({"chunk": rows.column("chunk")[:1], "bits": pa.array([packed], pa.binary())})
 
-    placed = grams.mapInArrow(place, "chunk int, places binary")
-    out = np.zeros(bits // 8, np.uint8)
-    for row in placed.groupBy("chunk").applyInArrow(merge, "chunk int, bits binary").collect():
+    placed = stored.withColumn("chunk", F.pmod("key", F.lit(chunks)).cast("int"))
+    out = np.zeros(chunks * _CHUNK // 8, np.uint8)
+    for row in placed.groupBy("chunk").applyInArrow(fill, "chunk int, bits binary").collect():
         out[row.chunk * (_CHUNK // 8) : (row.chunk + 1) * (_CHUNK // 8)] = np.frombuffer(row.bits, np.uint8)
     return CountFilter(out)
 
@@ -171,7 +145,7 @@ def _total(rows: pa.Table) -> pa.Table:
     )
 
 
-def score_documents(docs: DataFrame, learn: Column, bits: int = FILTER_BITS) -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     """Score every text by a model learned from the rows where ``learn`` holds.
 
     ``docs`` has ``doc_id`` and ``text``. Tokens are the words, A-Z
@@ -179,7 +153,7 @@ def score_documents(docs: DataFrame, learn: Column, bits: int = FILTER_BITS) ->
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (add-one unigram log10 probability) and ``score``, the log10 probability
     under the pair model: a token has its stored count after the word before
-    it, and shares the rest of that word's followers by its own frequency. As
+    it, and its own frequency's share of ``PRIOR`` more (a Dirichlet prior). As
     in the base score, all unseen words are one event; its probability is what
     the discount takes from the seen ones. Null texts are empty and consist
     of the end; where nothing is learned, scores are 0. Repeated rows count
@@ -196,7 +170,7 @@ def score_documents(docs: DataFrame, learn: Column, bits: int = FILTER_BITS) ->
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, ceil(total / PART_BYTES))
     buckets = 1 << ceil(log2(parts))
-    filled = docs.sparkSession.sparkContext.broadcast(fit_count_filter(texts.where("learn"), bits).bits)
+    filled = docs.sparkSession.sparkContext.broadcast(fit_count_filter(texts.where("learn")).bits)
     by_part = texts.withColumn(
         "part", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int")
     ).groupBy("part")
@@ -224,14 +198,12 @@ def score_documents(docs: DataFrame, learn: Column, bits: int = FILTER_BITS) ->
         base = np.log10(counts + 1.0)
         # what the discount takes from the seen tokens is left for all unseen ones
         alone = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * types) / tokens if tokens else np.ones(len(counts))
-        stored, (pairs, contexts) = CountFilter(filled.value), _pairs(part.words)
-        before = np.maximum(counts[part.place[:-1]], 1)
-        paired = np.maximum(stored.counts(pairs) - DISCOUNT, 0) / before
-        taken = np.minimum(stored.counts(contexts) / before, 0.95)
+        before = counts[part.place[:-1]]
+        paired = np.where(before > 0, CountFilter(filled.value).counts(_pairs(part.words)), 0)
         # the token after each word; the last word's is the text's end
         after = np.append(part.place[1:-1], part.place[-1])
         after[part.words.first[1:][np.diff(part.words.first) > 0] - 1] = part.place[-1]
-        follows = np.log10(np.minimum(paired, taken) + (1 - taken) * alone[after])
+        follows = np.log10((paired + PRIOR * alone[after]) / (before + PRIOR))
         # a text opens with its first word, or its end, without a context
         opening = np.append(part.place[:-1], part.place[-1])[np.where(np.diff(part.words.first) > 0, part.words.first[:-1], -1)]
 

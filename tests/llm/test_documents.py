@@ -6,10 +6,12 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import language_model, near_duplicates, pieces, quality, repeated_passages, source_mixing, toxicity
+from ledgerloom.llm.wordhash import Words
 
 SCHEMA = "doc_id long, text string, source string, n_words string, copy string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -170,3 +172,11 @@ def test_language_model_counts_and_gain(docs, nothing):
         base = sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in own)
         assert row.base_score == pytest.approx(base) and row.score <= 1e-9
     assert language_model.score_documents(nothing, F.lit(True)).count() == 0
+
+
+def test_language_model_counts_pairs_spread_over_the_corpus(spark):
+    # "red fox" stands once in each text, and each text is read by itself
+    rows = [(f"{numbered(100 * i, 20)} red fox",) for i in range(10)]
+    counts = language_model.fit_count_filter(spark.createDataFrame(rows, "text string").repartition(10))
+    found = counts.counts(language_model._pairs(Words(pa.array(["red fox", "w105 w106", "fox red"]), lower=True)))
+    assert 10 / language_model.LEVEL < found[0] <= 10 and found[2] == 1 and found[4] == 0
