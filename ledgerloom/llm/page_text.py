@@ -21,20 +21,24 @@ from ledgerloom.plans.versions import write_version
 from ledgerloom.session import run_folder
 
 # Elements whose content is never shown or never running text.
-HIDDEN = "script style noscript template svg head select textarea iframe object canvas".split()
-# Elements beside the article, and words in a class or id that mark such places.
+HIDDEN = "script style noscript template svg title select textarea iframe object canvas".split()
+# Elements beside the article, and whole names in a class, id or role that mark such places.
 BESIDE = set("nav footer aside form button dialog menu".split())
 BESIDE_WORDS = set(
     """ad ads advert adverts advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb
     breadcrumbs sidebar aside footer header masthead cookie cookies consent notice notices popup modal newsletter
     subscribe signup login social share sharing related recommended comment comments reply replies disqus pagination
-    widget""".split()
+    widget navigation-menu main-nav site-nav site-header site-footer page-header page-footer cookie-banner
+    comment-list comments-area share-buttons related-posts banner-ad contentinfo complementary""".split()
 )
+# Places that may well hold more text than a short article.
+APART = set("nav footer aside menu button comment comments comment-list comments-area reply replies disqus".split())
+WHOLE = set("html body main article".split())  # never beside the article by their own names
 INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span
     strike strong sub sup time tt u var wbr br""".split()
 )
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+VOID = set("head area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag on the left closes an open element on the right.
 CLOSES = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 
@@ -44,6 +48,8 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
+_PAGE = ("", ("page",), ())  # around everything, since the tags html and body are optional
+
 
 class Block(NamedTuple):
     """A run of text between block-level tags, and the containers around it."""
@@ -51,29 +57,52 @@ class Block(NamedTuple):
     text: str
     paths: tuple[str, ...]  # outermost first
     linked: int  # characters inside links
+    beside: bool  # whether it stands beside the article
+
+    @property
+    def weight(self) -> int:
+        """Characters of running text."""
+        return max(0, len(self.text) - 2 * self.linked)
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """A path step without what differs between pages, and whether the
-    element stands beside the article."""
+def _step(tag: str, attributes: str) -> tuple[str, set[str]]:
+    """A path step without what differs between pages, and the names that
+    say that the element stands beside the article."""
     names = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(attributes)}
-    words = set(re.split(r"[^a-z]+", " ".join(names.values())))
-    classes = sorted(c for c in names.get("class", "").split() if not re.search(r"\d", c))
-    return ".".join([tag, *classes]), tag in BESIDE or bool(words & BESIDE_WORDS)
+    classes = sorted(c for c in names.get("class", "").split() if not re.search(r"[\d>]", c))
+    marks = set() if tag in WHOLE else BESIDE_WORDS.intersection(" ".join(names.values()).split()) | ({tag} & BESIDE)
+    return ".".join([tag, *classes]), marks
+
+
+def _settle(blocks: list[Block], marks: list[tuple[int, ...]], apart: list[bool]) -> list[Block]:
+    """Tell which blocks stand beside the article, from the marked elements
+    around each. One that holds most of the running text is a wrapper of the
+    page; one of the ``APART`` is only if no text is left outside marked ones."""
+    held = [0] * len(apart)
+    for block, around in zip(blocks, marks):
+        for mark in around:
+            held[mark] += block.weight
+    half, alone = sum(b.weight for b in blocks) / 2, all(marks)
+    beside = {i for i, n in enumerate(held) if n <= half or (apart[i] and not alone)}
+    return [b._replace(beside=True) if not beside.isdisjoint(m) else b for b, m in zip(blocks, marks)]
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The blocks of a page that do not stand beside its article, in order."""
+    """The blocks of a page, in order."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, path, beside the article
+    around: list[tuple[int, ...]] = []  # per block: the marked elements it is in
+    apart: list[bool] = []  # per marked element: whether it is one of APART
+    stack: list[tuple[str, tuple[str, ...], tuple[int, ...]]] = []  # tag, paths, marked elements
     text: list[str] = []
     links = linked = at = 0
 
     def finish() -> None:
         nonlocal linked
         words = " ".join(unescape("".join(text)).split())
-        if words and not (stack and stack[-1][2]):
-            blocks.append(Block(words, tuple(path for _, path, _ in stack), linked))
+        if words:
+            _, paths, marked = stack[-1] if stack else _PAGE
+            blocks.append(Block(words, paths, linked, False))
+            around.append(marked)
         text.clear()
         linked = 0
 
@@ -101,13 +130,17 @@ def read_blocks(html: str) -> list[Block]:
             continue
         if stack and (stack[-1][0] in CLOSES.get(tag, ()) or stack[-1][0] == "p"):
             stack.pop()
-        step, beside = _step(tag, markup[4])
-        inside_article = any(t in ("article", "main") for t, _, _ in stack)
-        beside = beside or (tag == "header" and not inside_article) or bool(stack and stack[-1][2])
-        stack.append((tag, f"{stack[-1][1]}>{step}" if stack else step, beside))
+        step, names = _step(tag, markup[4])
+        if tag == "header" and not any(t in ("article", "main") for t, _, _ in stack):
+            names = names | {tag}
+        _, paths, marked = stack[-1] if stack else _PAGE
+        if names:
+            marked = (*marked, len(apart))
+            apart.append(not names.isdisjoint(APART))
+        stack.append((tag, (*paths, f"{paths[-1]}>{step}"), marked))
     text.append(html[at:])
     finish()
-    return blocks
+    return _settle(blocks, around, apart) if apart else blocks
 
 
 def score_containers(blocks: list[Block]) -> dict[str, float]:
@@ -117,17 +150,20 @@ def score_containers(blocks: list[Block]) -> dict[str, float]:
     one a fifth less, so the closest container of most of the text leads.
     """
     scores: dict[str, float] = {}
-    for block in blocks:
-        weight = max(0, len(block.text) - 2 * block.linked)
+    article = [b for b in blocks if not b.beside]
+    for block in article:
+        weight = block.weight
         containers = [p for p in block.paths if not re.search(r">(p|li|ul|ol|h\d|blockquote|pre|td|tr|table|tbody|dl|dd|dt|figure)(\.[^>]*)?$", p)]
         for path in reversed(containers):
             scores[path] = scores.get(path, 0) + weight
             weight *= 0.8
-    total = sum(max(0, len(b.text) - 2 * b.linked) for b in blocks)
+    total = sum(b.weight for b in article)
     return {path: score / total for path, score in scores.items() if score > 0}
 
 
-def _best(scores: dict[str, float]) -> str | None:
+def _best(blocks: list[Block]) -> str | None:
+    """The page's own best container."""
+    scores = score_containers(blocks)
     return min(scores, key=lambda path: (-scores[path], path), default=None)
 
 
@@ -149,10 +185,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for html, winner in zip(batch.column("html").to_pylist(), batch.column("winner").to_pylist()):
             blocks = read_blocks(html)
-            path = winner
-            if not any(path in b.paths for b in blocks):
-                path = _best(score_containers(blocks))
-            texts.append("\n\n".join(b.text for b in blocks if path is None or path in b.paths))
+            path, article = winner, [b for b in blocks if not b.beside]
+            if not any(path in b.paths for b in article):
+                path = _best(blocks)
+            texts.append("\n\n".join(b.text for b in article if path is None or path in b.paths))
         columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
         yield pa.record_batch(columns, names=["page_id", "url", "text"])
 

@@ -48,3 +48,24 @@ def test_pages_of_a_host_share_a_path(spark):
     assert got[5].text == "T & 5\n\nshort x y\n\nz" and got[5].n_chars == len(got[5].text)
     assert got[0].text.startswith("T & 0\n\nlong text long") and "no long" not in got[0].text
     assert got[6].text == "" and got[7].text == "plain"
+
+
+def _texts(spark, pages):
+    rows = [(i, f"http://{i}.example/", html) for i, html in enumerate(pages)]
+    found = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_wrappers_of_a_page_are_not_beside_its_article(spark):
+    # invented pages
+    story = f"<nav>n</nav><h1>T</h1><p>{'long text ' * 20}</p>"
+    pages = [
+        f"<body class='has-sidebar sidebar'>{story}",
+        f"<body><div class='content no-comments'>{story}</div>",
+        f"<body><div id='page-header-fixed'>{story}</div>",
+        f"<body><form action=/>{story}</form>",
+        f"<html><head><meta charset=utf-8><title>t</title><body>{story}",
+        f"<head><title>t</title>{story}",
+    ]
+    text = "T\n\n" + ("long text " * 20).strip()
+    assert _texts(spark, pages) == [text] * len(pages)
