@@ -2,8 +2,9 @@
 
 Pages of one host share a template. Each page scores its containers by the
 running text they hold; the scores are votes for the containers' paths of
-tags and classes, added up per host. Then every page is read again and the
-text under its host's winning path is taken.
+tags and classes, added up per host. The winning path is widened to the
+outermost container that adds no text from beside the article. Then every
+page is read again and the text under its host's path is taken.
 """
 
 from __future__ import annotations
@@ -161,22 +162,39 @@ def score_containers(blocks: list[Block]) -> dict[str, float]:
     return {path: score / total for path, score in scores.items() if score > 0}
 
 
+def text_beside(blocks: list[Block]) -> dict[str, int]:
+    """Under each path, the characters that stand beside the article."""
+    beside: dict[str, int] = {}
+    for block in blocks:
+        if block.beside:
+            for path in block.paths:
+                beside[path] = beside.get(path, 0) + len(block.text)
+    return beside
+
+
 def _best(blocks: list[Block]) -> str | None:
-    """The page's own best container."""
-    scores = score_containers(blocks)
-    return min(scores, key=lambda path: (-scores[path], path), default=None)
+    """The page's own best container, widened as for a host."""
+    scores, beside = score_containers(blocks), text_beside(blocks)
+    best = min(scores, key=lambda path: (-scores[path], path), default=None)
+    wider = [p for p in scores if f"{best}>".startswith(f"{p}>") and beside.get(p, 0) == beside.get(best, 0)]
+    return min(wider, key=len, default=None)
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        votes: dict[tuple[str, str], float] = {}
+        votes: dict[tuple[str, str], list[float]] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            for path, score in score_containers(read_blocks(html)).items():
-                votes[host, path] = votes.get((host, path), 0) + score
+            blocks = read_blocks(html)
+            beside = text_beside(blocks)
+            for path, score in score_containers(blocks).items():
+                vote = votes.setdefault((host, path), [0.0, 0])
+                vote[0] += score
+                vote[1] += beside.get(path, 0)
         hosts, paths = zip(*votes) if votes else ((), ())
+        score, beside = zip(*votes.values()) if votes else ((), ())
         yield pa.record_batch(
-            [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(votes.values(), pa.float64())],
-            names=["host", "path", "votes"],
+            [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(score, pa.float64()), pa.array(beside, pa.int64())],
+            names=["host", "path", "votes", "beside"],
         )
 
 
@@ -210,17 +228,22 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     read = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    order = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    winners = write_version(
+    folder = run_folder(pages.sparkSession, "page_text")
+    votes = write_version(
         read.select("host", "html")
-        .mapInArrow(_votes, "host string, path string, votes double")
+        .mapInArrow(_votes, "host string, path string, votes double, beside long")
         .groupBy("host", "path")
-        .agg(F.round(F.sum("votes"), 6).alias("votes"))
-        .withColumn("_place", F.row_number().over(order))
-        .where("_place = 1")
-        .select("host", F.col("path").alias("winner")),
-        run_folder(pages.sparkSession, "page_text"),
-        "winners",
+        .agg(F.round(F.sum("votes"), 6).alias("votes"), F.sum("beside").alias("beside")),
+        folder,
+        "votes",
+    )
+    order = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
+    best = votes.withColumn("_place", F.row_number().over(order)).where("_place = 1")
+    best = best.select("host", F.concat("path", F.lit(">")).alias("best"), "beside")
+    # containers around the best one that hold no more text from beside the article
+    wider = votes.join(best, ["host", "beside"]).where(F.startswith("best", F.concat("path", F.lit(">"))))
+    winners = write_version(
+        wider.groupBy("host").agg(F.min_by("path", F.length("path")).alias("winner")), folder, "winners"
     )
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
     texts = read.join(winners, "host", "left").select("page_id", "url", "html", "winner").mapInArrow(_extract, schema)

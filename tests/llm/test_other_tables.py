@@ -69,3 +69,14 @@ def test_wrappers_of_a_page_are_not_beside_its_article(spark):
     ]
     text = "T\n\n" + ("long text " * 20).strip()
     assert _texts(spark, pages) == [text] * len(pages)
+
+
+def test_article_parts_outside_its_largest_container_stay(spark):
+    # invented pages
+    long, short = ("long text " * 40).strip(), "short text"
+    pages = [
+        f"<body><nav>n</nav><article><h1>T</h1><div class='entry'><p>{long}</p></div></article><footer>f</footer>",
+        f"<body><nav>n</nav><main><div class=a><p>{long}</p></div><div class=b><p>{short}</p></div></main>",
+        f"<body><article><div class=a><p>{long}</p></div></article><div class=comments><p>{long} {long}</p></div>",
+    ]
+    assert _texts(spark, pages) == [f"T\n\n{long}", f"{long}\n\n{short}", long]
