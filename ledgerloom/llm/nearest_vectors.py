@@ -10,7 +10,9 @@ search is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import nlargest
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -107,17 +109,30 @@ def nearest_vectors(
         return v @ pivots[groups].T, np.sqrt((v**2).sum(1))[:, None] * radius[groups][None] + 1e-6
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((0, len(groups)), 0.0)
+        best: list[dict[int, float]] = [{} for _ in groups]
         for batch in batches:
+            if not batch.num_rows:
+                continue
             middle, slack = reach(_matrix(batch.column("v"), width).astype(float))
-            best = -np.sort(-np.concatenate([best, middle - slack]), axis=0)[: k + 1]
+            ids = batch.column("vec_id").to_numpy()
+            order = np.argsort(ids, kind="stable")
+            ids, start = np.unique(ids[order], return_index=True)
+            scores = np.maximum.reduceat((middle - slack)[order], start, axis=0)
+            for i, top in enumerate(np.argsort(-scores, axis=0)[: k + 1].T):
+                for vec_id, score in zip(ids[top].tolist(), scores[top, i].tolist()):
+                    best[i][vec_id] = max(score, best[i].get(vec_id, -np.inf))
+                best[i] = dict(nlargest(k + 1, best[i].items(), key=itemgetter(1)))
+        rows = [(int(cell), *found) for cell, scores in zip(groups, best) for found in scores.items()]
+        cell, vec_id, score = zip(*rows) if rows else ((), (), ())
         yield pa.record_batch(
-            [pa.array(np.tile(groups, len(best)), pa.int32()), pa.array(best.ravel())], names=["cell", "sure"]
+            [pa.array(cell, pa.int32()), pa.array(vec_id, pa.int64()), pa.array(score, pa.float64())],
+            names=["cell", "vec_id", "sure"],
         )
 
-    # one of the k + 1 best may be the query itself
+    # one of the k + 1 best ids may be the query's own, in however many rows
     place = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("sure")))
-    sure = table.mapInArrow(summaries, "cell int, sure double").withColumn("place", place).where(F.col("place") == k + 1)
+    sure = table.mapInArrow(summaries, "cell int, vec_id long, sure double").groupBy("cell", "vec_id")
+    sure = sure.agg(F.max("sure").alias("sure")).withColumn("place", place).where(F.col("place") == k + 1)
     floor = np.full(len(chosen), -np.inf)
     for row in sure.collect():
         floor[row.cell] = row.sure

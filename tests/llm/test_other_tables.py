@@ -36,6 +36,12 @@ def test_vector_search_equals_brute_force(spark):
     assert nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_vector_search_with_a_repeated_query_id(spark):
+    rows = [(0, [9.0, 0.0])] * 10 + [(i, [1.0 / i, 1.0]) for i in range(1, 7)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
 def test_pages_of_a_host_share_a_path(spark):
     # invented pages; the second has more text in its notes than in its article
     page = (
