@@ -26,9 +26,18 @@ def quality(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    removed = group_near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(removed, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group, that with the smallest id.
+
+    Rows are told apart by a key of their own, since ids may be null or
+    repeated. The keys are written first, so that every later read sees the
+    same ones.
+    """
+    keyed = docs.withColumn("_row", F.monotonically_increasing_id())
+    keyed = write_version(keyed, run_folder(spark, "near_duplicate_rows"), "rows")
+    groups = group_near_duplicates(keyed, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
