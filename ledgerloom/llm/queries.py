@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.byte_pairs import encode_byte_pairs, read_tokenizer
 from ledgerloom.llm.chat_rotation import rotate_perspectives
 from ledgerloom.llm.language_model import score_documents
 from ledgerloom.llm.near_duplicates import group_near_duplicates
@@ -92,3 +93,16 @@ def document_likelihood(spark: SparkSession, source: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = score_documents(_table(spark, source, "documents").select("doc_id", "text"), ~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def byte_pair_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Digests of every document's byte-pair token ids and of the text that
+    they decode to."""
+    texts = _table(spark, source, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    coded = encode_byte_pairs(texts, read_tokenizer(), packed=True, decoded_col="decoded")
+    return coded.select(
+        "doc_id",
+        F.expr("cast(octet_length(ids) / 4 as bigint)").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
