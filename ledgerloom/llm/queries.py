@@ -15,6 +15,7 @@ from ledgerloom.llm.pieces import encode_and_restore, read_model
 from ledgerloom.llm.quality import apply_quality_rules
 from ledgerloom.llm.repeated_passages import remove_repeated_passages
 from ledgerloom.llm.source_mixing import mix_sources
+from ledgerloom.llm.token_alignment import align_tokens
 from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -106,3 +107,8 @@ def byte_pair_documents(spark: SparkSession, source: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def aligned_documents(spark: SparkSession, source: str) -> DataFrame:
+    """How the byte-pair and piece tokens of every document meet."""
+    return align_tokens(_table(spark, source, "documents"), read_tokenizer(), read_model())[0]
