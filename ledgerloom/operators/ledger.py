@@ -7,19 +7,16 @@ distributed by account:
 
 1. requests are joined to their account's opening balance and checked for
    the static rejections (unknown account, invalid type);
-2. requests of known accounts are hash-partitioned by account and sorted by
-   ``(account_id, seq)`` inside each partition (an external sort that spills
-   to disk when needed);
-3. ``mapInPandas`` walks each partition's Arrow batches in that order,
-   keeping only the current account's balance as state. Memory per task is
-   one batch plus one balance, however many requests an account has.
-
-When one account holds more requests than a chunk (a hot account), its
-requests are cut into ``seq`` chunks instead. Per chunk, prefix sums give
-the smallest opening balance under which nothing can be rejected; chunks
-that clear it are resolved with column arithmetic in parallel, and chunks
-that could reject are folded exactly, one per hot account per round, with
-the closing balance carried into the next round.
+2. requests are hash-partitioned by account and sorted by account and
+   ``seq`` inside each partition (an external sort that spills to disk when
+   needed);
+3. each partition is walked in that order, keeping only the current account's
+   balance as state. Memory per task is one batch plus one balance, however
+   many requests an account has.
+
+A busy account is walked by one task. Cutting its requests into chunks does
+not help: as a function from opening to closing balance, a chunk of guarded
+debits has more pieces than requests, so it costs more than the walk itself.
 
 Two policies exist. ``guarded`` rejects a Withdrawal, Purchase or Transfer
 that would overdraw, and a NULL type moves nothing. ``withdrawals_only``
@@ -33,52 +30,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    DecimalType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
 
-from ledgerloom.operators.changes import request_reasons
-from ledgerloom.schemas import DEBIT_TYPES
-from ledgerloom.session import shuffle_partitions
+from ledgerloom.schemas import DEBIT_TYPES, TRANSACTION_TYPES
 
 GUARDED = "guarded"
 WITHDRAWALS_ONLY = "withdrawals_only"
 
-FOLD_SCHEMA = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("account_id", LongType()),
-        StructField("transaction_date", DateType()),
-        StructField("amount", DecimalType(15, 2)),
-        StructField("transaction_type", StringType()),
-        StructField("description", StringType()),
-        StructField("status", StringType()),
-        StructField("reason", StringType()),
-        StructField("balance_after", DecimalType(15, 2)),
-    ]
-)
-
-_FOLD_INPUT = [
-    "seq",
-    "account_id",
-    "transaction_date",
-    "amount",
-    "transaction_type",
-    "description",
-    "opening",
-    "reason",
-]
-
-
 def apply_request(
     balance: Decimal | None, kind: str | None, amount: Decimal | None, policy: str
 ) -> tuple[bool, Decimal | None]:
@@ -102,302 +64,163 @@ def apply_request(
     return True, balance
 
 
-def _fold_batches(policy: str):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        balance = None
-        for batch in batches:
-            status, reason_out, after = [], [], []
-            accounts = batch["account_id"].tolist()
-            openings = batch["opening"].tolist()
-            kinds = batch["transaction_type"].tolist()
-            amounts = batch["amount"].tolist()
-            reasons = batch["reason"].tolist()
-            for account, opening, kind, amount, reason in zip(
-                accounts, openings, kinds, amounts, reasons
-            ):
-                if account != current:
-                    current = account
-                    balance = None if pd.isna(opening) else opening
-                kind = None if pd.isna(kind) else kind
-                amount = None if pd.isna(amount) else amount
-                if reason is not None and not pd.isna(reason):
-                    status.append("rejected")
-                    reason_out.append(reason)
-                    after.append(balance)
-                    continue
-                accepted, balance = apply_request(balance, kind, amount, policy)
-                status.append("accepted" if accepted else "rejected")
-                reason_out.append(None if accepted else "insufficient_funds")
-                after.append(balance)
-            out = batch.drop(columns=["opening", "reason"])
-            out["status"] = status
-            out["reason"] = reason_out
-            out["balance_after"] = after
-            yield out[[f.name for f in FOLD_SCHEMA.fields]]
-
-    return fold
-
-
-def _moves(policy: str) -> tuple:
-    """(delta, guarded, null_move) columns of a request that is accepted.
-
-    ``delta`` is the signed amount (0 for a rejected-by-type request or a
-    NULL type under the guarded policy); ``guarded`` says whether the
-    overdraft guard checks it; ``null_move`` says whether it sets the balance
-    to NULL (it moves the balance by a NULL amount).
-    """
-    kind, amount, valid = F.col("transaction_type"), F.col("amount"), F.col("reason").isNull()
+# What a request does to its account's balance.
+NO_MOVE, CREDIT, DEBIT, GUARDED_DEBIT, REFUSED, NO_ACCOUNT = range(6)
+
+
+def _effect(policy: str) -> Column:
+    """The effect code of a request judged by ``_judge``."""
+    kind = F.col("transaction_type")
+    effect = F.when(~F.col("known"), NO_ACCOUNT).when(F.col("reason").isNotNull(), REFUSED).when(kind == "Deposit", CREDIT)
     if policy == GUARDED:
-        credit = kind == "Deposit"
-        debit = kind.isin(*DEBIT_TYPES)
-        guarded = valid & debit
-    else:
-        credit = kind == "Deposit"
-        debit = kind.isNull() | (kind != "Deposit")
-        guarded = valid & (kind == "Withdrawal")
-    moving = valid & (F.coalesce(credit, F.lit(False)) | F.coalesce(debit, F.lit(False)))
-    delta = (
-        F.when(valid & F.coalesce(credit, F.lit(False)), amount)
-        .when(valid & F.coalesce(debit, F.lit(False)), -amount)
-        .otherwise(F.lit(0).cast("decimal(15,2)"))
+        return effect.when(kind.isin(*DEBIT_TYPES), GUARDED_DEBIT).otherwise(NO_MOVE)
+    return effect.when(kind == "Withdrawal", GUARDED_DEBIT).otherwise(DEBIT)
+
+
+def _judge(accounts: DataFrame, requests: DataFrame, policy: str) -> DataFrame:
+    """Requests with the static rejection ``reason``, ``known`` (whether the
+    account exists), and ``effect``, ``cents`` and ``opening`` (the account's
+    balance in cents) for the walk."""
+    opening = accounts.where(F.col("account_id").isNotNull()).select(
+        "account_id", (F.col("balance") * 100).cast("bigint").alias("opening"), F.lit(True).alias("known")
     )
-    return (
-        F.coalesce(delta, F.lit(0).cast("decimal(15,2)")),
-        F.coalesce(guarded, F.lit(False)),
-        moving & amount.isNull(),
+    joined = requests.join(opening, "account_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+    reason = F.when(F.col("account_id").isNotNull() & ~F.col("known"), "unknown_account").when(
+        ~F.col("transaction_type").isin(*TRANSACTION_TYPES), "invalid_type"
     )
+    joined = joined.withColumn("reason", reason)
+    return joined.withColumns({"effect": _effect(policy), "cents": (F.col("amount") * 100).cast("bigint")})
 
 
-_CHUNK_SCHEMA = StructType(
-    [
-        StructField("account_id", LongType()),
-        StructField("_chunk", LongType()),
-        StructField("_chunk_open", DecimalType(15, 2)),
-        StructField("_resolved", BooleanType()),
-        StructField("_fallback_open", DecimalType(15, 2)),
-        StructField("_failing", BooleanType()),
-    ]
-)
+def _money(cents: str) -> Column:
+    return (F.col(cents).cast("decimal(19,0)") * F.lit(Decimal("0.01"))).cast("decimal(15,2)")
+
 
+def _move(balance: int | None, effect: int, cents: int | None) -> tuple[bool, int | None]:
+    """One valid request against one balance: (accepted, balance after)."""
+    if effect == NO_MOVE:
+        return True, balance
+    if balance is None or cents is None:
+        return True, None
+    if effect == CREDIT:
+        return True, balance + cents
+    if effect == GUARDED_DEBIT and balance < cents:
+        return False, balance
+    return True, balance - cents
 
-def _walk_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per account, carry the balance over its chunk summaries in order.
 
-    A chunk whose opening balance is NULL or at least its threshold accepts
-    every request, so the balance moves by the chunk's net change. The first
-    chunk that could reject is marked ``_failing``; it and every later chunk
-    of the account stay unresolved, with that chunk's opening balance as
-    ``_fallback_open``.
-    """
-    current, balance, failed, fallback = None, None, False, None
+def _columns(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    return zip(*(batch.column(n).to_pylist() for n in names))
+
+
+def _walk_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Outcome and balance of every request, in the order given."""
+    current, balance = None, None
     for batch in batches:
-        out_open, out_resolved, out_fallback, out_failing = [], [], [], []
-        for account, opening, threshold, net, null_move in zip(
-            batch["account_id"].tolist(),
-            batch["opening"].tolist(),
-            batch["_threshold"].tolist(),
-            batch["_net"].tolist(),
-            batch["_null_move"].tolist(),
-        ):
-            if account != current:
-                current, failed, fallback = account, False, None
-                balance = None if opening is None or opening != opening else opening
-            if failed:
-                out_open.append(None)
-                out_resolved.append(False)
-                out_fallback.append(fallback)
-                out_failing.append(False)
-                continue
-            passes = balance is None or threshold is None or threshold != threshold or balance >= threshold
-            if not passes:
-                failed, fallback = True, balance
-                out_open.append(balance)
-                out_resolved.append(False)
-                out_fallback.append(fallback)
-                out_failing.append(True)
+        refused, after = [], []
+        for account, opening, effect, cents in _columns(batch, "account_id", "opening", "effect", "cents"):
+            if effect == NO_ACCOUNT:
+                refused.append(False)
+                after.append(None)
                 continue
-            out_open.append(balance)
-            out_resolved.append(True)
-            out_fallback.append(None)
-            out_failing.append(False)
-            if balance is not None:
-                balance = None if null_move else balance + net
-        yield pd.DataFrame(
-            {
-                "account_id": batch["account_id"],
-                "_chunk": batch["_chunk"],
-                "_chunk_open": out_open,
-                "_resolved": out_resolved,
-                "_fallback_open": out_fallback,
-                "_failing": out_failing,
-            }
-        )
-
-
-def _sequential_pass(rows: DataFrame, policy: str, parts: int) -> DataFrame:
-    """The exact fold: hash by account, sort by (account, seq), walk in order."""
-    return (
-        rows.select(*_FOLD_INPUT)
-        .repartition(parts, "account_id")
-        .sortWithinPartitions("account_id", "seq")
-        .mapInPandas(_fold_batches(policy), FOLD_SCHEMA)
-    )
+            if account != current:
+                current, balance = account, opening
+            accepted = True
+            if effect != REFUSED:
+                accepted, balance = _move(balance, effect, cents)
+            refused.append(not accepted)
+            after.append(balance)
+        kept = batch.drop_columns(["opening", "effect", "cents", "known", "place"])
+        yield kept.append_column("refused", pa.array(refused, pa.bool_())).append_column("after", pa.array(after, pa.int64()))
 
 
-def post_requests(
-    accounts: DataFrame,
-    requests: DataFrame,
-    policy: str = GUARDED,
-    chunk_rows: int = 50_000,
-    max_rounds: int = 8,
-) -> DataFrame:
+def post_requests(accounts: DataFrame, requests: DataFrame, policy: str = GUARDED) -> DataFrame:
     """Outcome of every request applied in ``seq`` order per account.
 
     Returns the request columns plus ``status``, ``reason`` and
-    ``balance_after`` (NULL for NULL or unknown accounts).
-
-    When no account has more than ``chunk_rows`` requests, each account is
-    one ordered pass of the sorted fold. Otherwise hot accounts are split
-    (see ``_post_split``), so no account's requests wait on one task.
+    ``balance_after`` (NULL for NULL or unknown accounts). Requests without a
+    known account touch no balance and are spread over all tasks.
     """
-    opening = accounts.select("account_id", F.col("balance").alias("opening"))
-    judged = request_reasons(requests, accounts)
-    with_opening = judged.join(opening, "account_id", "left")
-    parts = shuffle_partitions(requests.sparkSession)
-    known = with_opening.where(F.col("known_account")).select(*_FOLD_INPUT)
-    largest = known.groupBy("account_id").count().agg(F.max("count")).first()[0] or 0
-    if largest <= chunk_rows:
-        folded = _sequential_pass(known, policy, parts)
-    else:
-        folded = _post_split(known, policy, chunk_rows, parts, max_rounds)
-    unfolded = with_opening.where(~F.col("known_account")).select(
-        "seq",
-        "account_id",
-        "transaction_date",
-        "amount",
-        "transaction_type",
-        "description",
-        F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        "reason",
-        F.lit(None).cast("decimal(15,2)").alias("balance_after"),
+    judged = _judge(accounts, requests, policy).withColumn("place", F.when(F.col("known"), F.col("account_id")).otherwise(F.col("seq")))
+    ordered = judged.repartition("place").sortWithinPartitions("place", "seq")
+    kept = judged.drop("opening", "effect", "cents", "known", "place").schema
+    schema = StructType([*kept, StructField("refused", BooleanType()), StructField("after", LongType())])
+    walked = ordered.mapInArrow(_walk_requests, schema)
+    reason = F.coalesce("reason", F.when(F.col("refused"), "insufficient_funds"))
+    return walked.select(
+        *requests.columns,
+        F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"),
+        reason.alias("reason"),
+        _money("after").alias("balance_after"),
     )
-    return folded.unionByName(unfolded)
-
-
-def _post_split(
-    known: DataFrame, policy: str, chunk_rows: int, parts: int, max_rounds: int = 8
-) -> DataFrame:
-    """Exact posting for feeds with hot accounts.
-
-    An account's requests are cut into ``seq`` ranges holding about
-    ``chunk_rows`` requests of the whole feed, so a hot account is spread
-    over many chunks. Per chunk, in parallel, prefix sums give the smallest
-    opening balance under which every guarded debit passes. Walking the
-    small per-chunk summaries carries each account's balance forward, and
-    chunks that cannot reject are resolved with column arithmetic.
-
-    An account whose still-open requests fit in one chunk is then folded
-    exactly in order from its first chunk that could reject. A larger (hot)
-    account goes round by round instead: its first chunk that could reject
-    is folded exactly, the chunk's closing balance becomes the opening for
-    the rest, and the walk resumes, so no task ever holds more than a chunk
-    of one account. After ``max_rounds`` rounds whatever is still open goes
-    through the exact sequential pass.
+
+
+_BATCH_SCHEMA = StructType(
+    [
+        StructField("account_id", LongType()),
+        StructField("transaction_date", DateType()),
+        StructField("request_count", LongType()),
+        StructField("posted", BooleanType()),
+        StructField("after", LongType()),
+    ]
+)
+
+
+def _walk_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per account and day: whether all its requests fit, and the
+    balance after it. A day that does not fit gives back the balance before."""
+    schema = to_arrow_schema(_BATCH_SCHEMA)
+    key, before, balance, count, fits = None, None, None, 0, True
+    done: list[tuple] = []
+    for batch in batches:
+        for account, day, opening, effect, cents in _columns(batch, "account_id", "transaction_date", "opening", "effect", "cents"):
+            if key != (account, day):
+                if key is not None:
+                    balance = balance if fits else before
+                    done.append((*key, count, fits, balance))
+                if key is None or account != key[0]:
+                    balance = opening
+                key, before, count, fits = (account, day), balance, 0, True
+            count += 1
+            if fits:
+                fits, balance = _move(balance, effect, cents)
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*done), schema)], schema=schema)
+            done = []
+    if key is not None:
+        done = [(*key, count, fits, balance if fits else before)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*done), schema)], schema=schema)
+
+
+def post_days(accounts: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Post each account's requests of one day together, or none of them.
+
+    Days apply in date order, a NULL date last, and within a day requests go
+    by ``seq``. If one would overdraw the account, the day is rejected and
+    the balance is again what it was before. Returns one row per account and
+    day (``account_id``, ``transaction_date``, ``request_count``, ``status``
+    posted or rejected, ``balance_after``) and the requests that take no part,
+    with their ``reason``: ``no_account``, ``unknown_account`` or
+    ``invalid_type``.
     """
-    span = known.agg(
-        F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")
-    )
-    lo, hi, n = (span.select(c).scalar() for c in ("lo", "hi", "n"))
-    chunk = F.floor(
-        (F.col("seq") - lo).cast("double") * n / ((hi - lo + F.lit(1)).cast("double") * F.lit(chunk_rows))
-    ).cast("bigint")
-    delta, guarded, null_move = _moves(policy)
-    in_chunk = Window.partitionBy("account_id", "_chunk").orderBy("seq")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (
-        known.withColumn("_chunk", chunk)
-        .withColumn("_delta", delta)
-        .withColumn("_guarded", guarded)
-        .withColumn("_null_move", null_move)
-        .withColumn("_prefix", F.coalesce(F.sum("_delta").over(before), F.lit(0)))
-        .withColumn("_nulled_before", F.coalesce(F.max(F.col("_null_move").cast("int")).over(before), F.lit(0)) == 1)
-        .withColumn("_nulled_upto", F.max(F.col("_null_move").cast("int")).over(upto) == 1)
-        .checkpoint()
-    )
-    # Smallest opening balance under which every guarded debit of the chunk
-    # passes: opening + prefix - amount >= 0 for each, before any NULL move.
-    need = F.when(
-        F.col("_guarded") & F.col("amount").isNotNull() & ~F.col("_nulled_before"),
-        F.col("amount") - F.col("_prefix"),
+    judged = _judge(accounts, requests, GUARDED)
+    reason = F.when(F.col("account_id").isNull(), "no_account").otherwise(F.col("reason"))
+    taking_part = judged.where(F.col("known") & F.col("reason").isNull())
+    walked = (
+        taking_part.select("account_id", "transaction_date", "seq", "opening", "effect", "cents")
+        .repartition("account_id")
+        .sortWithinPartitions("account_id", F.col("transaction_date").asc_nulls_last(), "seq")
+        .mapInArrow(_walk_days, _BATCH_SCHEMA)
     )
-    pending = (
-        rows.groupBy("account_id", "_chunk")
-        .agg(
-            F.first("opening").alias("opening"),
-            F.max(need).alias("_threshold"),
-            F.sum("_delta").alias("_net"),
-            F.max(F.col("_null_move").cast("int")).cast("boolean").alias("_null_move"),
-            F.count(F.lit(1)).alias("_rows"),
-        )
-        .checkpoint()
+    days = walked.select(
+        "account_id",
+        "transaction_date",
+        "request_count",
+        F.when(F.col("posted"), "posted").otherwise("rejected").alias("status"),
+        _money("after").alias("balance_after"),
     )
-    resolved_after = F.when(
-        F.col("_chunk_open").isNull() | F.col("_nulled_upto"), F.lit(None)
-    ).otherwise(F.col("_chunk_open") + F.col("_prefix") + F.col("_delta"))
-    outputs = []
-    for round_no in range(max_rounds + 1):
-        walked = (
-            pending.repartition(parts, "account_id")
-            .sortWithinPartitions("account_id", "_chunk")
-            .mapInPandas(_walk_chunks, _CHUNK_SCHEMA)
-            .checkpoint()
-        )
-        placed = rows.drop("opening").join(walked, ["account_id", "_chunk"])
-        outputs.append(
-            placed.where(F.col("_resolved")).select(
-                "seq",
-                "account_id",
-                "transaction_date",
-                "amount",
-                "transaction_type",
-                "description",
-                F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-                "reason",
-                resolved_after.cast("decimal(15,2)").alias("balance_after"),
-            )
-        )
-        open_rows = placed.where(~F.col("_resolved")).withColumn("opening", F.col("_fallback_open"))
-        if round_no == max_rounds:
-            outputs.append(_sequential_pass(open_rows, policy, parts))
-            break
-        left = (
-            walked.where(~F.col("_resolved"))
-            .join(pending.select("account_id", "_chunk", "_rows"), ["account_id", "_chunk"])
-            .groupBy("account_id")
-            .agg(F.sum("_rows").alias("_left"))
-        )
-        hot = left.where(F.col("_left") > chunk_rows).select("account_id").checkpoint()
-        outputs.append(_sequential_pass(open_rows.join(hot, "account_id", "left_anti"), policy, parts))
-        if hot.isEmpty():
-            break
-        folded = _sequential_pass(
-            open_rows.where(F.col("_failing")).join(hot, "account_id", "left_semi"), policy, parts
-        ).checkpoint()
-        outputs.append(folded)
-        closing = folded.groupBy("account_id").agg(F.max_by("balance_after", "seq").alias("opening"))
-        later = walked.where(~F.col("_resolved") & ~F.col("_failing")).select("account_id", "_chunk")
-        pending = (
-            pending.drop("opening")
-            .join(later.join(hot, "account_id", "left_semi"), ["account_id", "_chunk"])
-            .join(closing, "account_id")
-            .checkpoint()
-        )
-    result = outputs[0]
-    for part in outputs[1:]:
-        result = result.unionByName(part)
-    return result
+    left_out = judged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*requests.columns, "reason")
+    return days, left_out
 
 
 def closing_balances(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -20,29 +20,31 @@ from ledgerloom.schemas import SCHEMAS
 from ledgerloom.sources import read_table, table_folders
 
 
+def _append_transactions(version: TableVersion, accepted: DataFrame, date: Column | None = None) -> None:
+    """Add accepted requests to the ledger under consecutive ids in ``seq``
+    order, after the largest id that it has."""
+    largest = max_or_zero(read_table(version.spark, version.source, "bank_transactions"), "transaction_id")
+    ids = consecutive_ids(accepted.select("seq"), ["seq"], "transaction_id", largest)
+    columns = SCHEMAS["bank_transactions"].fieldNames()
+    dated = accepted if date is None else accepted.withColumn("transaction_date", date)
+    version.append(dated.join(ids, "seq").select(*columns), "bank_transactions")
+
+
 def _post(
-    spark: SparkSession, source: str, out: str | None, policy: str, job: str, as_of: str | None
+    spark: SparkSession,
+    source: str,
+    out: str | None,
+    job: str,
+    policy: str = ledger.GUARDED,
+    feed: str = "posting_requests",
+    as_of: str | None = None,
 ) -> DataFrame:
     version = TableVersion(spark, source, job, out)
     accounts = read_table(spark, source, "accounts")
-    transactions = read_table(spark, source, "bank_transactions")
-    requests = read_table(spark, source, "posting_requests")
-    outcomes = version.write(ledger.post_requests(accounts, requests, policy), "outcomes")
+    outcomes = version.write(ledger.post_requests(accounts, read_table(spark, source, feed), policy), "outcomes")
     version.replace(ledger.closing_balances(accounts, outcomes), "accounts")
-    accepted = outcomes.where(F.col("status") == "accepted")
-    ids = consecutive_ids(
-        accepted.select("seq"), ["seq"], "transaction_id", max_or_zero(transactions, "transaction_id")
-    )
-    date = F.lit(as_of).cast("date") if as_of else F.col("transaction_date")
-    appended = accepted.join(ids, "seq").select(
-        "transaction_id",
-        "account_id",
-        date.alias("transaction_date"),
-        "amount",
-        "transaction_type",
-        "description",
-    )
-    version.append(appended, "bank_transactions")
+    date = F.lit(as_of).cast("date") if as_of else None
+    _append_transactions(version, outcomes.where(F.col("status") == "accepted"), date)
     version.publish()
     return outcomes.select(*ledger.OUTCOME_COLUMNS)
 
@@ -53,7 +55,7 @@ def post_transactions(spark: SparkSession, source: str, out: str | None = None)
     The new version has the closing balances in ``accounts`` and the accepted
     requests, under new consecutive ids, added to ``bank_transactions``.
     """
-    return _post(spark, source, out, ledger.GUARDED, "post_transactions", None)
+    return _post(spark, source, out, "post_transactions")
 
 
 def new_transactions(
@@ -62,7 +64,50 @@ def new_transactions(
     """The alternative posting routine: only overdrawing withdrawals are
     rejected and every type but Deposit subtracts. Accepted rows are dated
     ``as_of``."""
-    return _post(spark, source, out, ledger.WITHDRAWALS_ONLY, "new_transactions", as_of)
+    return _post(spark, source, out, "new_transactions", ledger.WITHDRAWALS_ONLY, as_of=as_of)
+
+
+def post_settlements(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Post the settlement feed, in which one account holds a third of all
+    requests, like ``post_transactions``."""
+    return _post(spark, source, out, "post_settlements", feed="settlement_requests")
+
+
+class RejectedBatches(RuntimeError):
+    """A strict run met a batch that would overdraw its account."""
+
+
+def post_daily_batches(spark: SparkSession, source: str, strict: bool = False, out: str | None = None) -> DataFrame:
+    """Post each account's requests of one day together, or none of them.
+
+    The new version has the closing balances and the requests of all posted
+    days; those that take no part are written as ``left_out`` with their
+    reason. With ``strict``, a rejected day raises ``RejectedBatches`` before
+    anything is written.
+    """
+    version = TableVersion(spark, source, "post_daily_batches", out)
+    accounts = read_table(spark, source, "accounts")
+    requests = read_table(spark, source, "posting_requests")
+    days, left_out = ledger.post_days(accounts, requests)
+    if strict:
+        days = days.checkpoint()
+        rejected = days.where(F.col("status") == "rejected").count()
+        if rejected:
+            raise RejectedBatches(f"{rejected} of the daily batches would overdraw their account")
+    days = version.write(days, "batches")
+    version.write(left_out, "left_out")
+    day = F.struct(F.col("transaction_date").isNull(), "transaction_date")
+    last = days.groupBy("account_id").agg(F.max_by("balance_after", day).alias("closing"), F.lit(True).alias("posted"))
+    closing = F.when(F.col("posted"), F.col("closing")).otherwise(F.col("balance"))
+    version.replace(
+        accounts.join(last, "account_id", "left").withColumn("balance", closing).select(*accounts.columns), "accounts"
+    )
+    posted = days.where(F.col("status") == "posted").select("account_id", F.col("transaction_date").alias("day"))
+    valid = requests.join(left_out.select("seq"), "seq", "left_anti")
+    same_day = (valid["account_id"] == posted["account_id"]) & valid["transaction_date"].eqNullSafe(posted["day"])
+    _append_transactions(version, valid.join(posted, same_day, "left_semi"))
+    version.publish()
+    return days
 
 
 def add_transactions(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:

@@ -145,6 +145,7 @@ SCHEMAS: dict[str, StructType] = {
     "bank_transactions": BANK_TRANSACTIONS,
     "transaction_audit": TRANSACTION_AUDIT,
     "posting_requests": POSTING_REQUESTS,
+    "settlement_requests": POSTING_REQUESTS,
     "limit_requests": LIMIT_REQUESTS,
     "shop_users": SHOP_USERS,
     "signup_requests": SIGNUP_REQUESTS,

@@ -36,16 +36,15 @@ POSTING_CASE = [
 ]
 
 
-@pytest.mark.parametrize("chunk_rows", [1, 3, 50_000])
 @pytest.mark.parametrize("policy,pick", [(ledger.GUARDED, 3), (ledger.WITHDRAWALS_ONLY, 4)])
-def test_posting_hand_case(spark, policy, pick, chunk_rows):
+def test_posting_hand_case(spark, policy, pick):
     accounts = _accounts(spark, [(1, D("100.00"))])
     # Requests arrive out of seq order and split over partitions on purpose.
     reqs = spark.createDataFrame(
         [(seq, 1, dt.date(2024, 1, 1), amt, kind, None) for seq, kind, amt, *_ in reversed(POSTING_CASE)],
         POSTING_REQUESTS,
     ).repartition(3)
-    posted = ledger.post_requests(accounts, reqs, policy, chunk_rows)
+    posted = ledger.post_requests(accounts, reqs, policy)
     got = {r["seq"]: (r["status"], r["balance_after"]) for r in posted.collect()}
     assert got == {case[0]: case[pick] for case in POSTING_CASE}
     closing = ledger.closing_balances(accounts, posted).collect()
@@ -72,27 +71,6 @@ def test_posting_static_rejections(spark):
     }
 
 
-@pytest.mark.parametrize(
-    "policy,chunk_rows,max_rounds",
-    [
-        (ledger.GUARDED, 7, 8),
-        (ledger.GUARDED, 400, 8),
-        (ledger.GUARDED, 7, 1),
-        (ledger.WITHDRAWALS_ONLY, 7, 8),
-        (ledger.WITHDRAWALS_ONLY, 400, 8),
-    ],
-)
-def test_posting_split_matches_sequential_model(spark, sf001, policy, chunk_rows, max_rounds):
-    """Hot accounts split into many chunks: chunks that can reject are folded
-    round by round, and what is left after the last round is folded in order."""
-    expected = post_model(rows(sf001, "accounts"), rows(sf001, "posting_requests"), policy)
-    accounts = spark.read.parquet(f"{sf001}/accounts.parquet")
-    requests = spark.read.parquet(f"{sf001}/posting_requests.parquet")
-    posted = ledger.post_requests(accounts, requests, policy, chunk_rows, max_rounds)
-    got = {r["seq"]: (r["status"], r["reason"], r["balance_after"]) for r in posted.collect()}
-    assert got == expected
-
-
 @pytest.mark.parametrize("policy,job", [("guarded", lj.post_transactions), ("withdrawals_only", lj.new_transactions)])
 def test_posting_matches_sequential_model(spark, sf001, policy, job):
     expected = post_model(rows(sf001, "accounts"), rows(sf001, "posting_requests"), policy)
@@ -243,8 +221,7 @@ def _hot_feed():
     return feed
 
 
-@pytest.mark.parametrize("chunk_rows,max_rounds", [(25, 8), (25, 2), (60, 0), (5000, 8)])
-def test_posting_hot_account_matches_sequential_model(spark, chunk_rows, max_rounds):
+def test_posting_hot_account_matches_sequential_model(spark):
     balances = [(1, D("40.00"))] + [(a, D("100.00")) for a in range(2, 42)]
     accounts = _accounts(spark, balances)
     feed = _hot_feed()
@@ -256,7 +233,7 @@ def test_posting_hot_account_matches_sequential_model(spark, chunk_rows, max_rou
             for s, a, _, m, k, _ in feed
         ],
     )
-    posted = ledger.post_requests(accounts, requests, ledger.GUARDED, chunk_rows, max_rounds)
+    posted = ledger.post_requests(accounts, requests, ledger.GUARDED)
     got = {r["seq"]: (r["status"], r["reason"], r["balance_after"]) for r in posted.collect()}
     assert got == expected
     hot_rejections = sum(
