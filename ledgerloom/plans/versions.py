@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.schemas import SCHEMAS
 from ledgerloom.session import run_folder
 from ledgerloom.sources.tables import UNCHANGED, VERSION_LIST, VERSION_SCHEMA, table_folders, version_folders
 
@@ -59,10 +60,23 @@ class TableVersion:
         self.tables[table] = [f"{self.folder}/{table}"]
         return write_version(df, self.folder, table)
 
+    def read(self, table: str) -> DataFrame | None:
+        """``table`` as this version has it so far. None if it is no declared
+        table and no run has written it."""
+        if table not in self.tables and table not in SCHEMAS:
+            return None
+        folders = self.tables.get(table) or table_folders(self.spark, self.source, table)
+        reader = self.spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else self.spark.read
+        return reader.parquet(*folders)
+
     def append(self, df: DataFrame, table: str, existing: list[str] | None = None) -> DataFrame:
         """Add the rows of ``df`` to ``table``, stored in the folders
-        ``existing`` (by default, where ``source`` has it)."""
-        before = table_folders(self.spark, self.source, table) if existing is None else existing
+        ``existing`` (by default, where ``source`` has it). A table that is
+        not declared starts with the first run that writes it."""
+        before = existing
+        if before is None:
+            declared = table in SCHEMAS
+            before = table_folders(self.spark, self.source, table) if declared else self.tables.get(table, [])
         self.tables[table] = [*before, f"{self.folder}/{table}"]
         return write_version(df, self.folder, table)
 

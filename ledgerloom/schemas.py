@@ -92,6 +92,16 @@ POSTING_REQUESTS = _schema(
     ("description", StringType()),
 )
 
+# A text export of transactions, not yet converted.
+RAW_TRANSACTIONS = _schema(
+    ("line_no", LongType()),
+    ("account_id", StringType()),
+    ("transaction_date", StringType()),
+    ("amount", StringType()),
+    ("transaction_type", StringType()),
+    ("description", StringType()),
+)
+
 LIMIT_REQUESTS = _schema(
     ("seq", LongType()),
     ("account_id", LongType()),
@@ -146,6 +156,7 @@ SCHEMAS: dict[str, StructType] = {
     "transaction_audit": TRANSACTION_AUDIT,
     "posting_requests": POSTING_REQUESTS,
     "settlement_requests": POSTING_REQUESTS,
+    "raw_transactions": RAW_TRANSACTIONS,
     "limit_requests": LIMIT_REQUESTS,
     "shop_users": SHOP_USERS,
     "signup_requests": SIGNUP_REQUESTS,

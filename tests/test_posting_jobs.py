@@ -1,15 +1,20 @@
 """Jobs that post, load, restore and close the ledger, against plain models."""
 
+import datetime as dt
 import os
+import re
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import ledger_jobs as lj
+from ledgerloom.plans import ledger_recovery as recovery
 from ledgerloom.schemas import DEBIT_TYPES, TRANSACTION_TYPES
 from ledgerloom.sources import read_table
 from tests.models import post_model, rows
+from tests.oracle import assert_same
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -70,3 +75,87 @@ def test_strict_batches_write_nothing(spark, sf001, tmp_path):
     with pytest.raises(lj.RejectedBatches):
         lj.post_daily_batches(spark, sf001, strict=True, out=str(tmp_path / "out"))
     assert not os.path.exists(tmp_path / "out")
+
+
+def typed(line):
+    """(reason, account, date, amount, type, description) of one line of text."""
+    account, day, amount = ((line[c] or "").strip(" ") or None for c in ("account_id", "transaction_date", "amount"))
+    kind, description = line["transaction_type"] or None, line["description"] or None
+    if account is not None:
+        if not re.fullmatch("[0-9]{1,18}", account):
+            return "account_id", *[None] * 5
+        account = int(account)
+    if day is not None:
+        try:
+            day = dt.date(*map(int, re.fullmatch("([0-9]{4})-([0-9]{2})-([0-9]{2})", day).groups()))
+        except (AttributeError, ValueError):
+            return "transaction_date", *[None] * 5
+    if amount is not None:
+        if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", amount):
+            return "amount", *[None] * 5
+        with localcontext(prec=200):
+            amount = Decimal(amount).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        if abs(amount) >= 10**13:
+            return "amount", *[None] * 5
+    if kind not in (None, *TRANSACTION_TYPES):
+        return "transaction_type", *[None] * 5
+    return None, account, day, amount, kind, description
+
+
+def load_model(lines, start):
+    out = {}
+    for line in sorted(lines, key=lambda r: r["line_no"]):
+        reason, *values = typed(line)
+        start += reason is None
+        out[line["line_no"]] = (reason, start if reason is None else None, *values)
+    return out
+
+
+LOADED = ["reason", "transaction_id", "account_id", "transaction_date", "amount", "transaction_type", "description"]
+
+
+def test_text_load_equals_the_model_and_adds_nothing_twice(spark, source, tmp_path):
+    start = max(r["transaction_id"] for r in rows(source, "bank_transactions"))
+    expected = load_model(rows(source, "raw_transactions"), start)
+    first, second = str(tmp_path / "1"), str(tmp_path / "2")
+    for before, out in ((source, first), (first, second)):
+        got = recovery.load_raw_transactions(spark, before, out=out)
+        assert {r.line_no: tuple(r[c] for c in LOADED) for r in got.collect()} == expected
+    good = sum(reason is None for reason, *_ in expected.values())
+    for out in (first, second):
+        assert read_table(spark, out, "bank_transactions").count() == len(rows(source, "bank_transactions")) + good
+    assert spark.read.parquet(f"{first}/run-*/quarantined_lines").count() == len(expected) - good
+    assert spark.read.parquet(f"{second}/run-*/quarantined_lines").count() == 0
+
+
+def test_odd_texts(spark):
+    # invented values at the edges of each type
+    amounts = ["1.005", "-1.005", "0.004", "-0.004", "+07", "9999999999999.994", "9999999999999.995", "1" * 14]
+    amounts += ["0" * 60 + "1.5", "1." + "9" * 60, ".5", "5.", "1,000", "1e3", "\t1", "1\n", "--1", " ", "٣"]
+    days = ["2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01", "9999-12-31", "2024-1-1", "2024-01-01 ", "2024-01-01\n"]
+    accounts = ["0", "9" * 18, "9" * 19, "+1", " 7 ", "7 7", "", None]
+    kinds = ["Deposit", "Deposit ", "deposit", "", None]
+    lines = [("1", "2024-01-01", a, "Deposit", "x") for a in amounts] + [("1", d, "1", "Deposit", "") for d in days]
+    lines += [(a, None, "1", "Purchase", " ") for a in accounts] + [("1", None, None, k, None) for k in kinds]
+    lines = [(i, *line) for i, line in enumerate(lines)]
+    frame = spark.createDataFrame(lines, recovery.SCHEMAS["raw_transactions"])
+    got = {r[0]: tuple(r)[1:] for r in recovery.typed_transactions(frame).collect()}
+    names = recovery.SCHEMAS["raw_transactions"].fieldNames()
+    assert got == {line[0]: typed(dict(zip(names, line))) for line in lines}
+
+
+def test_restored_transactions(spark, source, tmp_path):
+    out = str(tmp_path / "out")
+    restored = recovery.restore_transactions_from_audit(spark, source, now="2025-01-02 00:00:00", out=out)
+    assert_same(restored, source, recovery.RESTORED_TRANSACTIONS_SQL)
+    last = max(r["audit_id"] for r in rows(source, "transaction_audit"))
+    added = read_table(spark, out, "transaction_audit").where(F.col("audit_id") > last).collect()
+    changed = {r.transaction_id for r in restored.where("restored").collect()}
+    assert sorted(r.audit_id for r in added) == list(range(last + 1, last + 1 + len(changed)))
+    before = {r["transaction_id"]: r for r in rows(source, "bank_transactions")}
+    assert {r.transaction_id: (r.account_id, r.amount) for r in added} == {
+        i: (before[i]["account_id"], before[i]["amount"]) for i in changed
+    }
+    # undoing the restore gives the first state again
+    again = recovery.restore_transactions_from_audit(spark, out, "2025-01-01 00:00:00", out=str(tmp_path / "again"))
+    assert {r.transaction_id: r.amount for r in again.collect()} == {i: r["amount"] for i, r in before.items()}
