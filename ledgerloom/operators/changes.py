@@ -73,6 +73,27 @@ def kept_customers(customers: DataFrame, removed: DataFrame) -> DataFrame:
     return customers.join(removed.select("customer_id"), "customer_id", "left_anti")
 
 
+def merge_customers(customers: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge customers whose names differ only in case or trailing spaces.
+
+    Returns one row per removed customer (``customer_id``, ``kept_id``, the
+    smallest id of the name, and ``accounts_moved``) and the accounts with
+    those of removed customers handed to the kept one. NULL equals only NULL.
+    """
+    names = [F.lower(F.rtrim(c)).alias(f"_{c}") for c in ("first_name", "last_name")]
+    named = customers.select("customer_id", *names)
+    keys = ["_first_name", "_last_name"]
+    groups = named.groupBy(*keys).agg(F.min("customer_id").alias("kept_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = groups.select(*(F.col(k).alias(f"{k}_kept") for k in keys), "kept_id")
+    same = named[keys[0]].eqNullSafe(groups[f"{keys[0]}_kept"]) & named[keys[1]].eqNullSafe(groups[f"{keys[1]}_kept"])
+    removed = named.join(groups, same).where("customer_id <> kept_id").select("customer_id", "kept_id")
+    owned = accounts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("accounts_moved"))
+    removed = removed.join(owned, "customer_id", "left").fillna(0, ["accounts_moved"]).checkpoint()
+    moved = accounts.join(removed.select("customer_id", "kept_id"), "customer_id", "left")
+    moved = moved.withColumn("customer_id", F.coalesce("kept_id", "customer_id")).select(*accounts.columns)
+    return removed, moved
+
+
 def set_overdraft_limits(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """Apply limit requests: the last request per account wins.
 

@@ -303,6 +303,17 @@ def account_balance(
     )
 
 
+def all_account_balances(
+    accounts: DataFrame, transactions: DataFrame, credit_types: Sequence[str] = ("Deposit",)
+) -> DataFrame:
+    """Every account's balance recomputed from its history in one aggregation;
+    NULL without an amount. Types other than ``credit_types`` are debits."""
+    columns = ["transaction_id", "account_id", "transaction_type", "amount"]
+    history = distinct_transactions(transactions.where(F.col("account_id").isNotNull()).select(*columns))
+    balances = history.groupBy("account_id").agg(F.sum(signed_amount(credit_types=credit_types)).alias("balance"))
+    return accounts.select("account_id").join(balances, "account_id", "left")
+
+
 def _running_statement(rows: DataFrame, credit_types: Sequence[str]) -> DataFrame:
     """Running signed balance per account in (date, id) order, from zero.
 

@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.copies import distinct_orders
+from ledgerloom.operators.copies import distinct_lines, distinct_orders
 from ledgerloom.session import shuffle_partitions
 
 OPEN, ACCEPTED, REJECTED = "open", "accepted", "rejected"
@@ -84,6 +84,33 @@ def _blocked_prefix(pairs: DataFrame, sums: dict[str, str]) -> DataFrame:
     return joined.drop("_block", *(f"_before_{o}" for o in sums), *(f"_in_{o}" for o in sums))
 
 
+def fulfilment(products: DataFrame, items: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What the orders of one allocation run took from each product.
+
+    ``products`` has the stock after the run. Returns ``units_allocated``,
+    ``units_refused`` (positive quantities of refused orders), their
+    ``lost_revenue`` (a NULL price adds nothing) and ``closing_stock`` for
+    every product.
+    """
+    lines = distinct_lines(items).where("product_id is not null").join(outcomes.select("order_id", "status"), "order_id")
+    served, refused = "status = 'accepted'", "status = 'rejected' and quantity > 0"
+    sums = lines.groupBy("product_id").agg(
+        F.expr(f"sum(case when {served} then quantity end)").alias("units_allocated"),
+        F.expr(f"sum(case when {refused} then quantity end)").alias("units_refused"),
+        F.expr(f"sum(case when {refused} then quantity * price end)").cast("decimal(36,2)").alias("lost_revenue"),
+    )
+    return (
+        products.select("product_id", F.col("stock_quantity").alias("closing_stock"))
+        .join(sums, "product_id", "left")
+        .select(
+            "product_id",
+            *(F.coalesce(c, F.lit(0)).alias(c) for c in ("units_allocated", "units_refused")),
+            F.coalesce("lost_revenue", F.lit(0)).cast("decimal(36,2)").alias("lost_revenue"),
+            "closing_stock",
+        )
+    )
+
+
 def allocate_stock(
     products: DataFrame,
     items: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import changes
 from ledgerloom.operators.copies import distinct_transactions
-from ledgerloom.plans.versions import output_folder, write_version
+from ledgerloom.plans.versions import TableVersion, output_folder, write_version
 from ledgerloom.sources import read_table
 
 
@@ -27,6 +27,35 @@ def dedupe_customers(spark: SparkSession, source: str, out: str | None = None) -
     return removed
 
 
+def merge_duplicate_customers(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Merge customers entered more than once, ignoring case.
+
+    The new version has the kept customers, and their accounts with those of
+    the removed ones. Returns the removed customers with the id kept and the
+    number of accounts moved. A second run removes nobody.
+    """
+    version = TableVersion(spark, source, "merge_duplicate_customers", out)
+    customers = read_table(spark, source, "bank_customers")
+    removed, accounts = changes.merge_customers(customers, read_table(spark, source, "accounts"))
+    removed = version.write(removed, "removed_customers")
+    version.replace(changes.kept_customers(customers, removed), "bank_customers")
+    version.replace(accounts, "accounts")
+    version.publish()
+    return removed
+
+
+MERGE_DUPLICATE_CUSTOMERS_SQL = """
+WITH named AS (
+  SELECT customer_id,
+    MIN(customer_id) OVER (PARTITION BY lower(rtrim(first_name, ' ')), lower(rtrim(last_name, ' '))) AS kept_id
+  FROM bank_customers
+)
+SELECT n.customer_id, n.kept_id, COUNT(a.account_id) AS accounts_moved
+FROM named n LEFT JOIN accounts a ON a.customer_id = n.customer_id
+WHERE n.customer_id <> n.kept_id GROUP BY 1, 2
+"""
+
+
 def clean_finance_data(
     spark: SparkSession, source: str, as_of: str = "2025-01-01", out: str | None = None
 ) -> DataFrame:

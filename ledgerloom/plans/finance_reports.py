@@ -6,6 +6,8 @@ named after the tables; the tests run it in DuckDB and compare.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import finance, sketches
@@ -119,6 +121,20 @@ def account_balance(spark: SparkSession, source: str, account_id: int = 90) -> D
     return finance.account_balance(_t(spark, source, "bank_transactions"), account_id)
 
 
+def all_account_balances(
+    spark: SparkSession, source: str, credit_types: Sequence[str] = ("Deposit",)
+) -> DataFrame:
+    return finance.all_account_balances(
+        _t(spark, source, "accounts"), _t(spark, source, "bank_transactions"), credit_types
+    )
+
+
+ALL_ACCOUNT_BALANCES_SQL = """
+SELECT a.account_id, SUM(CASE WHEN t.transaction_type = 'Deposit' THEN t.amount ELSE -t.amount END) AS balance
+FROM accounts a LEFT JOIN (SELECT DISTINCT * FROM bank_transactions) t USING (account_id) GROUP BY a.account_id
+"""
+
+
 def monthly_statement(
     spark: SparkSession, source: str, account_id: int = 86, year: int = 2024, month: int = 10
 ) -> DataFrame:

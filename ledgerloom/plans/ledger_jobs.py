@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import changes, ledger
 from ledgerloom.operators.ordering import consecutive_ids, max_or_zero
+from ledgerloom.plans.exports import export_tables
 from ledgerloom.plans.versions import TableVersion
-from ledgerloom.schemas import SCHEMAS
+from ledgerloom.schemas import FINANCE_TABLES, SCHEMAS
 from ledgerloom.sources import read_table, table_folders
 
 
@@ -110,6 +111,49 @@ def post_daily_batches(spark: SparkSession, source: str, strict: bool = False, o
     return days
 
 
+POSTED = "posted_requests"  # requests that a closing run has decided
+
+
+def close_ledger(spark: SparkSession, source: str, backup: str | None = None, out: str | None = None) -> DataFrame:
+    """Post every pending request, apply the overdraft limits and report each
+    account's balances and request counts.
+
+    All tables of the new version appear together when the run ends. They
+    list the requests decided, so the next run, which starts from them, posts
+    only new ones. Rejected requests are written as ``rejected`` with their
+    reason, and the closed tables are exported to ``backup`` (by default,
+    beside the run's other outputs).
+    """
+    version = TableVersion(spark, source, "close_ledger", out)
+    accounts = read_table(spark, source, "accounts")
+    requests = read_table(spark, source, "posting_requests")
+    decided = version.read(POSTED)
+    if decided is not None:
+        requests = requests.join(decided, "seq", "left_anti")
+    outcomes = version.write(ledger.post_requests(accounts, requests), "outcomes")
+    version.append(outcomes.select("seq"), POSTED)
+    version.write(outcomes.where("status = 'rejected'"), "rejected")
+    closed = changes.set_overdraft_limits(
+        ledger.closing_balances(accounts, outcomes), read_table(spark, source, "limit_requests")
+    )
+    closed = version.replace(closed.select(*accounts.columns), "accounts")
+    _append_transactions(version, outcomes.where("status = 'accepted'"))
+    export_tables(spark, {t: version.read(t) for t in FINANCE_TABLES}, backup or f"{version.folder}/backup")
+    counts = outcomes.groupBy("account_id").agg(
+        F.count_if(F.col("status") == "accepted").alias("accepted"), F.count_if(F.col("status") == "rejected").alias("rejected")
+    )
+    report = (
+        closed.select("account_id", F.col("balance").alias("closing_balance"), "overdraft_limit")
+        .join(accounts.select("account_id", F.col("balance").alias("opening_balance")), "account_id")
+        .join(counts, "account_id", "left")
+        .fillna(0, ["accepted", "rejected"])
+        .select("account_id", "opening_balance", "accepted", "rejected", "closing_balance", "overdraft_limit")
+    )
+    report = version.write(report, "report")
+    version.publish()
+    return report
+
+
 def add_transactions(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Validated append of posting requests without moving any balance."""
     version = TableVersion(spark, source, "add_transactions", out)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import forecast, sales, sketches
+from ledgerloom.operators import baskets, forecast, sales, sketches
+from ledgerloom.operators.copies import distinct_lines, distinct_orders
 from ledgerloom.plans.sqlparts import DISTINCT_LINES as LINES
 from ledgerloom.plans.sqlparts import DISTINCT_ORDERS as ORDERS
 from ledgerloom.plans.sqlparts import half_up_mean
@@ -19,6 +20,48 @@ def _t(spark: SparkSession, source: str, name: str) -> DataFrame:
     return read_table(spark, source, name)
 
 
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.products_bought_together(_t(spark, source, "order_items"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (
+  SELECT DISTINCT order_id, product_id FROM order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+), orders AS (SELECT product_id, COUNT(*) AS n FROM held GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together,
+  any_value(oa.n) AS orders_a, any_value(ob.n) AS orders_b
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN orders oa ON oa.product_id = a.product_id JOIN orders ob ON ob.product_id = b.product_id
+GROUP BY 1, 2
+"""
+
+
+def category_sales_trends(spark: SparkSession, source: str) -> DataFrame:
+    return baskets.category_trends(
+        _t(spark, source, "products"),
+        distinct_orders(_t(spark, source, "shop_orders")),
+        distinct_lines(_t(spark, source, "order_items")),
+    )
+
+
+CATEGORY_SALES_TRENDS_SQL = f"""
+WITH sold AS (
+  SELECT p.category, date_trunc('month', o.order_date)::DATE AS month_start, SUM(i.quantity * i.price) AS sales
+  FROM {LINES} i JOIN {ORDERS} o USING (order_id) JOIN products p USING (product_id)
+  WHERE o.order_date IS NOT NULL GROUP BY ALL
+), months AS (
+  SELECT unnest(generate_series(MIN(month_start), MAX(month_start), INTERVAL 1 MONTH))::DATE AS month_start FROM sold
+), filled AS (
+  SELECT c.category, m.month_start, CAST(COALESCE(s.sales, 0) AS DECIMAL(36,2)) AS total_sales
+  FROM (SELECT DISTINCT category FROM sold) c CROSS JOIN months m
+  LEFT JOIN sold s ON s.category IS NOT DISTINCT FROM c.category AND s.month_start = m.month_start
+)
+SELECT *, total_sales - lag(total_sales) OVER w AS sales_change,
+  CAST(total_sales - lag(total_sales) OVER w AS DOUBLE) / NULLIF(CAST(lag(total_sales) OVER w AS DOUBLE), 0) AS growth
+FROM filled WINDOW w AS (PARTITION BY category ORDER BY month_start)
+"""
+
+
 def products_by_category(spark: SparkSession, source: str) -> DataFrame:
     return sales.products_by_category(_t(spark, source, "products"))
 

@@ -12,6 +12,14 @@ from ledgerloom.sources import read_table
 from ledgerloom.session import shuffle_partitions
 
 
+def _allocate(version: TableVersion) -> tuple[DataFrame, DataFrame]:
+    """Outcome per order and the products after it, both written."""
+    items = version.read("order_items")
+    requests = inventory.stock_requests(version.read("shop_orders"), items)
+    outcomes, products = inventory.allocate_stock(version.read("products"), items, requests)
+    return version.write(outcomes, "outcomes"), version.replace(products, "products")
+
+
 def update_stock(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Allocate stock to every order that has lines, in ascending order id.
 
@@ -19,15 +27,25 @@ def update_stock(spark: SparkSession, source: str, out: str | None = None) -> Da
     into a new run folder, so a rerun never subtracts an order twice.
     """
     version = TableVersion(spark, source, "update_stock", out)
-    products = read_table(spark, source, "products")
-    orders = read_table(spark, source, "shop_orders")
-    items = read_table(spark, source, "order_items")
-    requests = inventory.stock_requests(orders, items)
-    outcomes, products_after = inventory.allocate_stock(products, items, requests)
-    written = version.write(outcomes, "outcomes")
-    version.replace(products_after, "products")
+    outcomes, _ = _allocate(version)
+    version.publish()
+    return outcomes
+
+
+def fulfil_orders(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Serve all orders from stock in ascending order id and report what was
+    allocated, refused and lost per product.
+
+    The new version has the stock left; refused orders are written as
+    ``refused`` with their reason. A rerun starts from the same stock again.
+    """
+    version = TableVersion(spark, source, "fulfil_orders", out)
+    items = version.read("order_items")
+    outcomes, products = _allocate(version)
+    version.write(outcomes.where("status = 'rejected'"), "refused")
+    report = version.write(inventory.fulfilment(products, items, outcomes), "report")
     version.publish()
-    return written
+    return report
 
 
 def add_customers(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:

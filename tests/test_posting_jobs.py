@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import ledger_jobs as lj
 from ledgerloom.plans import ledger_recovery as recovery
+from ledgerloom.plans.exports import current_export
 from ledgerloom.schemas import DEBIT_TYPES, TRANSACTION_TYPES
 from ledgerloom.sources import read_table
 from tests.models import post_model, rows
@@ -159,3 +160,27 @@ def test_restored_transactions(spark, source, tmp_path):
     # undoing the restore gives the first state again
     again = recovery.restore_transactions_from_audit(spark, out, "2025-01-01 00:00:00", out=str(tmp_path / "again"))
     assert {r.transaction_id: r.amount for r in again.collect()} == {i: r["amount"] for i, r in before.items()}
+
+
+def test_closing_run_posts_nothing_twice(spark, source, tmp_path):
+    outcomes = post_model(rows(source, "accounts"), rows(source, "posting_requests"))
+    feed = {r["seq"]: r["account_id"] for r in rows(source, "posting_requests")}
+    counts, closing = defaultdict(lambda: [0, 0]), {}
+    for seq in sorted(outcomes):
+        counts[feed[seq]][outcomes[seq][0] == "rejected"] += 1
+        closing[feed[seq]] = outcomes[seq][2]
+    limits = {r["account_id"]: r["new_limit"] for r in sorted(rows(source, "limit_requests"), key=lambda r: r["seq"])}
+    expected = {}
+    for a in rows(source, "accounts"):
+        i, limit = a["account_id"], a["overdraft_limit"]
+        if i in limits:
+            limit = None if limits[i] is None else int(limits[i])
+        expected[i] = (a["balance"], *counts[i], closing.get(i, a["balance"]), limit)
+    first, second = str(tmp_path / "1"), str(tmp_path / "2")
+    assert {r[0]: tuple(r)[1:] for r in lj.close_ledger(spark, source, out=first).collect()} == expected
+    again = {r[0]: tuple(r)[1:] for r in lj.close_ledger(spark, first, out=second).collect()}
+    assert again == {i: (after, 0, 0, after, limit) for i, (_, _, _, after, limit) in expected.items()}
+    total = len(rows(source, "bank_transactions")) + sum(s == "accepted" for s, *_ in outcomes.values())
+    assert {read_table(spark, out, "bank_transactions").count() for out in (first, second)} == {total}
+    _, manifest = current_export(spark, f"{first}/{next(d for d in os.listdir(first) if d.startswith('run-'))}/backup")
+    assert manifest.where("table_name = 'bank_transactions'").first().row_count == total

@@ -22,11 +22,14 @@ CASES = [
     (fr.branch_activity_combinations, fr.BRANCH_ACTIVITY_COMBINATIONS_SQL, ()),
     (fr.transactions_per_location, fr.TRANSACTIONS_PER_LOCATION_SQL, ()),
     (fr.account_balance, fr.ACCOUNT_BALANCE_SQL, ()),
+    (fr.all_account_balances, fr.ALL_ACCOUNT_BALANCES_SQL, ()),
     (fr.monthly_statement, fr.MONTHLY_STATEMENT_SQL, ()),
     (fr.account_reconciliation, fr.ACCOUNT_RECONCILIATION_SQL, ()),
     (fr.customer_account_summary, fr.CUSTOMER_ACCOUNT_SUMMARY_SQL, ()),
     (fr.branch_activity_report, fr.BRANCH_ACTIVITY_REPORT_SQL, ()),
     (fr.daily_cash_flow, fr.DAILY_CASH_FLOW_SQL, ()),
+    (sr.products_bought_together, sr.PRODUCTS_BOUGHT_TOGETHER_SQL, ()),
+    (sr.category_sales_trends, sr.CATEGORY_SALES_TRENDS_SQL, ()),
     (sr.products_by_category, sr.PRODUCTS_BY_CATEGORY_SQL, ("category", "stock_quantity")),
     (sr.customer_order_history, sr.CUSTOMER_ORDER_HISTORY_SQL, ("order_date",)),
     (sr.orders_by_customer, sr.ORDERS_BY_CUSTOMER_SQL, ()),
