@@ -2,7 +2,7 @@
 
 The counts of all word pairs live in a Bloom filter: a pair with a count of
 about ``LEVEL ** j`` is stored once for each level up to j, and its count is
-read back by probing levels (Talbot and Osborne, "Randomised Language
+read back by probing levels upwards until one is missing (Talbot and Osborne, "Randomised Language
 Modelling for Statistical Machine Translation", 2007). Single words keep their
 exact counts.
 """
@@ -21,14 +21,14 @@ from ledgerloom.llm.wordhash import Words, mix, slices
 from ledgerloom.plans.versions import write_version
 from ledgerloom.session import run_folder
 
-LEVEL = 1.25  # ratio between stored counts
+LEVEL = 1.5  # ratio between stored counts
 PROBES = 3
 BITS_PER_LEVEL = 12  # about 1 % of the pairs never seen look as if seen once
 DISCOUNT = 0.5
 PRIOR = 300  # tokens that a word's followers are worth before any is counted
 PART_BYTES = 6 << 20
 _CHUNK = 1 << 19  # bits of the filter that one task fills at a time
-_TOP = 128  # levels, enough for counts up to 10**12
+_PIECE = 256  # chunks that are broadcast together, 16 MB
 _END = np.uint64(0x1D8E4E27C47D124F)
 
 _SENT = "bucket int, part int, hashes binary, counts binary"
@@ -50,10 +50,11 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class CountFilter:
-    """Quantised counts; all bits of a key lie in the chunk that it names."""
+    """Quantised counts, in pieces of ``_PIECE`` chunks. All bits of a key lie
+    in the chunk that it names."""
 
-    def __init__(self, bits: np.ndarray):
-        self.bits, self.chunks = bits, len(bits) * 8 // _CHUNK
+    def __init__(self, pieces: list, chunks: int):
+        self.pieces, self.chunks = pieces, chunks  # broadcast arrays of bits
 
     @staticmethod
     def places(keys: np.ndarray, level: np.ndarray) -> list[np.ndarray]:
@@ -62,21 +63,23 @@ class CountFilter:
         two = mix(one) | np.uint64(1)
         return [((one + np.uint64(i) * two) & np.uint64(_CHUNK - 1)).astype(np.int64) for i in range(PROBES)]
 
-    def holds(self, keys: np.ndarray, level: np.ndarray) -> np.ndarray:
-        held, start = np.ones(len(keys), bool), keys.view(np.int64) % self.chunks * _CHUNK
-        for place in self.places(keys, level):
-            held &= (self.bits[(start + place) >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
-        return held
-
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Estimated counts; 0 for what was never stored."""
-        out = np.zeros(len(keys))
-        stored = np.flatnonzero(self.holds(keys, np.ones(len(keys), np.int64)))
-        keys, level, step = keys[stored], np.zeros(len(stored), np.int64), _TOP // 2
-        while step:
-            level += step * self.holds(keys, level + step)
-            step //= 2
-        out[stored] = LEVEL ** np.maximum(level - 1.0, 0)
+        """Estimated counts; 0 for what was never stored.
+
+        A false hit raises a count by one level, since the search goes
+        upwards and ends at the first level that is missing.
+        """
+        out, chunk = np.zeros(len(keys)), keys.view(np.int64) % self.chunks
+        for number, piece in enumerate(self.pieces):
+            left = np.flatnonzero(chunk // _PIECE == number)
+            bits, level = piece.value, 0
+            while len(left):
+                level += 1
+                held, start = np.ones(len(left), bool), chunk[left] % _PIECE * _CHUNK
+                for place in self.places(keys[left], np.full(len(left), level)):
+                    held &= (bits[(start + place) >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+                left = left[held]
+                out[left] = np.ceil(LEVEL ** (level - 1.0) - 1e-9)  # the least count stored at this level
         return out
 
 
@@ -85,16 +88,19 @@ def fit_count_filter(docs: DataFrame) -> CountFilter:
 
     Counts are summed exactly before they are stored. The filter's size
     follows the number of levels to store, so its error stays the same for a
-    corpus of any size.
+    corpus of any size. It passes through the driver one piece at a time;
+    every worker holds all of it, about two bytes for each distinct pair.
     """
+    spark = docs.sparkSession
+    folder = run_folder(spark, "language_model")
     pairs = (
         docs.select(F.coalesce("text", F.lit("")).alias("text"))
         .mapInArrow(_count_pairs, "key long, n long")
         .groupBy("key")
         .agg(F.sum("n").alias("n"))
     )
-    top = F.least(F.floor(F.log("n") / float(np.log(LEVEL)) + 1e-9) + 1, F.lit(_TOP - 1)).cast("int")
-    stored = write_version(pairs.select("key", top.alias("top")), run_folder(docs.sparkSession, "language_model"), "pairs")
+    top = (F.floor(F.log("n") / float(np.log(LEVEL)) + 1e-9) + 1).cast("int")
+    stored = write_version(pairs.select("key", top.alias("top")), folder, "pairs")
     chunks = ceil((stored.agg(F.sum("top")).first()[0] or 1) * BITS_PER_LEVEL / _CHUNK)
 
     def fill(rows: pa.Table) -> pa.Table:
@@ -107,10 +113,14 @@ def fit_count_filter(docs: DataFrame) -> CountFilter:
         return pa.table({"chunk": rows.column("chunk")[:1], "bits": pa.array([packed], pa.binary())})
 
     placed = stored.withColumn("chunk", F.pmod("key", F.lit(chunks)).cast("int"))
-    out = np.zeros(chunks * _CHUNK // 8, np.uint8)
-    for row in placed.groupBy("chunk").applyInArrow(fill, "chunk int, bits binary").collect():
-        out[row.chunk * (_CHUNK // 8) : (row.chunk + 1) * (_CHUNK // 8)] = np.frombuffer(row.bits, np.uint8)
-    return CountFilter(out)
+    filled = write_version(placed.groupBy("chunk").applyInArrow(fill, "chunk int, bits binary"), folder, "filter")
+    pieces = []
+    for first in range(0, chunks, _PIECE):
+        bits = np.zeros((min(_PIECE, chunks - first), _CHUNK // 8), np.uint8)
+        for row in filled.where(F.col("chunk").between(first, first + _PIECE - 1)).toLocalIterator():
+            bits[row.chunk - first] = np.frombuffer(row.bits, np.uint8)
+        pieces.append(spark.sparkContext.broadcast(bits.ravel()))
+    return CountFilter(pieces, chunks)
 
 
 class _PartWords:
@@ -170,7 +180,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, ceil(total / PART_BYTES))
     buckets = 1 << ceil(log2(parts))
-    filled = docs.sparkSession.sparkContext.broadcast(fit_count_filter(texts.where("learn")).bits)
+    pairs = fit_count_filter(texts.where("learn"))
     by_part = texts.withColumn(
         "part", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int")
     ).groupBy("part")
@@ -179,14 +189,13 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         part = _PartWords(rows, buckets)
         learned = np.append(part.learn[part.owner], part.learn.sum()).astype(np.float64)
         counts = np.bincount(part.place, learned, len(part.types)).astype(np.uint32)
-        # every bucket gets a row, since every part needs all buckets' sums
-        spans = list(zip(part.cuts, part.cuts[1:]))
+        spans = [(b, i, j) for b, (i, j) in enumerate(zip(part.cuts, part.cuts[1:])) if i < j]
         return pa.table(
             {
-                "bucket": pa.array(range(buckets), pa.int32()),
-                "part": pa.array([rows.column("part")[0].as_py()] * buckets, pa.int32()),
-                "hashes": pa.array([part.types[i:j].tobytes() for i, j in spans], pa.binary()),
-                "counts": pa.array([counts[i:j].tobytes() for i, j in spans], pa.binary()),
+                "bucket": pa.array([b for b, _, _ in spans], pa.int32()),
+                "part": pa.array([rows.column("part")[0].as_py()] * len(spans), pa.int32()),
+                "hashes": pa.array([part.types[i:j].tobytes() for _, i, j in spans], pa.binary()),
+                "counts": pa.array([counts[i:j].tobytes() for _, i, j in spans], pa.binary()),
             }
         )
 
@@ -194,15 +203,15 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         part, n = _PartWords(rows, buckets), rows.num_rows
         answers = answers.sort_by("bucket")
         counts = np.frombuffer(b"".join(answers.column("counts").to_pylist()), np.int64)
-        tokens, types = (int(np.sum(answers.column(c).to_numpy())) for c in ("tokens", "types"))
         base = np.log10(counts + 1.0)
         # what the discount takes from the seen tokens is left for all unseen ones
         alone = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * types) / tokens if tokens else np.ones(len(counts))
         before = counts[part.place[:-1]]
-        paired = np.where(before > 0, CountFilter(filled.value).counts(_pairs(part.words)), 0)
         # the token after each word; the last word's is the text's end
         after = np.append(part.place[1:-1], part.place[-1])
         after[part.words.first[1:][np.diff(part.words.first) > 0] - 1] = part.place[-1]
+        # a pair is no more frequent than either of its tokens
+        paired = np.minimum(pairs.counts(_pairs(part.words)), np.minimum(before, counts[after]))
         follows = np.log10((paired + PRIOR * alone[after]) / (before + PRIOR))
         # a text opens with its first word, or its end, without a context
         opening = np.append(part.place[:-1], part.place[-1])[np.where(np.diff(part.words.first) > 0, part.words.first[:-1], -1)]
@@ -224,6 +233,9 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         )
 
     totals = by_part.applyInArrow(count, _SENT).groupBy("bucket").applyInArrow(_total, _ANSWER)
+    totals = write_version(totals, run_folder(docs.sparkSession, "language_model"), "totals")
+    sums = totals.select("bucket", "tokens", "types").distinct().agg(F.sum("tokens"), F.sum("types")).first()
+    tokens, types = sums[0] or 0, sums[1] or 0
     kind = docs.schema["doc_id"].dataType.simpleString()
     return by_part.cogroup(totals.groupBy("part")).applyInArrow(
         score,

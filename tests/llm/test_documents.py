@@ -180,3 +180,19 @@ def test_language_model_counts_pairs_spread_over_the_corpus(spark):
     counts = language_model.fit_count_filter(spark.createDataFrame(rows, "text string").repartition(10))
     found = counts.counts(language_model._pairs(Words(pa.array(["red fox", "w105 w106", "fox red"]), lower=True)))
     assert 10 / language_model.LEVEL < found[0] <= 10 and found[2] == 1 and found[4] == 0
+
+
+def test_language_model_reads_back_what_it_stored(spark):
+    # 120,000 distinct pairs, one in twenty of them up to 3,000 times
+    pairs = spark.range(120_000).select(
+        F.col("id"), F.when(F.col("id") % 20 == 0, F.pmod(F.xxhash64("id"), F.lit(60)) * 50 + 1).otherwise(1).alias("n")
+    )
+    rows = pairs.select(F.explode(F.sequence(F.lit(1), F.col("n"))), F.format_string("a%d b%d", "id", "id").alias("text"))
+    counts = language_model.fit_count_filter(rows.select("text"))
+    exact = {r.id: r.n for r in pairs.collect()}
+    found = counts.counts(language_model._pairs(Words(pa.array([f"a{i} b{i}" for i in exact]), lower=True)))[::2]
+    ratio = [f / n for f, n in zip(found, exact.values())]
+    assert min(ratio) > 1 / language_model.LEVEL - 0.01
+    assert sum(r > 1 for r in ratio) < 0.02 * len(ratio) and max(ratio) <= language_model.LEVEL**3
+    unseen = counts.counts(language_model._pairs(Words(pa.array([f"b{i} a{i}" for i in range(20_000)]), lower=True)))[::2]
+    assert (unseen > 0).mean() < 0.02
