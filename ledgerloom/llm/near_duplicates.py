@@ -4,8 +4,9 @@ A document is the set of its five-word shingles. Signatures come from
 SuperMinHash (Ertl, 2017): every shingle owns a pseudo-random permutation of
 the registers and offers each register its rank there plus a random
 fraction; a document stops as soon as no later rank can win. Documents that
-agree on a band of registers become candidates, candidates are confirmed on
-their whole shingle sets, and confirmed links are merged into groups.
+agree on a band of registers share a bucket, the members of a bucket are
+compared on their whole shingle sets, and the links found are merged into
+groups.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ REGISTERS = 128
 ROWS_PER_BAND = 6
 BANDS = REGISTERS // ROWS_PER_BAND
 BLOCK = 500  # members of one bucket that are compared with as many others in one task
-STEP = 32  # growth of the number of partners tried per turn
+BLOCK_SHINGLES = 1 << 20  # and their shingles
+COLUMNS = 4096  # shingles compared at once
 _ELEMENT_BITS = 52
 
 
@@ -88,66 +90,88 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(n, np.uint64)
             np.add.at(total, doc, mix(elements * np.uint64(2) + mix(np.array([salt], np.uint64))))
             marks.append(pa.array(total.view(np.int64)))
-        tails = (registers & np.uint64(255)).astype(np.uint8)
         yield pa.record_batch(
             [
                 part.column("doc_id"),
                 pa.array(size, pa.int64()),
                 *marks,
                 pa.FixedSizeListArray.from_arrays(pa.array(band.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
-                pa.array([row.tobytes() for row in tails], pa.binary()),
             ],
-            names=["doc_id", "n_shingles", "mark_1", "mark_2", "bands", "registers"],
+            names=["doc_id", "n_shingles", "mark_1", "mark_2", "bands"],
         )
 
 
-_SKETCH = "doc_id long, n_shingles long, mark_1 long, mark_2 long, bands array<long>, registers binary"
+_SKETCH = "doc_id long, n_shingles long, mark_1 long, mark_2 long, bands array<long>"
 
 
-def _candidates(turn: int, floor: float, ratio: float):
-    """Links worth checking among the members of one bucket.
+def _shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles every two sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = (np.cumsum(count > 1) - 1)[place]
+    several = np.flatnonzero(count[place] > 1)
+    several = several[np.argsort(column[several], kind="stable")]
+    owner, column = owner[several], column[several]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owner[part], column[part] - low] = 1
+        both += held @ held.T
+    return both.astype(np.float64)
 
-    Turn 0 links each member to the most central of its likely partners and
-    to its closest one: a group of copies becomes a star around its
-    original. Later turns take partners by closeness, ``STEP`` times as
-    many each turn, but only between groups that are still apart. A row
-    without ``a`` says that likely partners are left for the next turn.
-    """
 
-    def pairs(table: pa.Table) -> pa.Table:
+def _links(percent: int):
+    """The fewest links that join the members of a block as far as their
+    whole shingle sets allow, leaving out what is joined already."""
+
+    def links(table: pa.Table) -> pa.Table:
         node = table.column("node").to_numpy()
-        order = np.argsort(node)
-        node = node[order]
-        group = table.column("component").to_numpy()[order]
-        size = table.column("n_shingles").to_numpy()[order].astype(np.float64)
-        marks = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint8).reshape(-1, REGISTERS)[order]
-        alike = np.empty((len(node), len(node)), np.uint8)
-        for i in range(0, len(node), 64):
-            alike[i : i + 64] = (marks[i : i + 64, None] == marks[None]).sum(axis=2, dtype=np.uint8)
-        likely = alike >= floor * REGISTERS
-        likely &= np.minimum.outer(size, size) >= ratio * np.maximum.outer(size, size)
-        np.fill_diagonal(likely, False)
-        more = False
-        if turn == 0:
-            has = np.flatnonzero(likely.any(axis=1))
-            central = likely.sum(axis=1)
-            hub = np.argmax(np.where(likely[has], central, -1), axis=1)
-            near = np.argmax(np.where(likely[has], alike[has], 0), axis=1)
-            left, right = np.concatenate([has, has]), np.concatenate([hub, near])
-            more = bool((likely.sum(axis=1) > 1).any())
-        else:
-            rank = np.argsort(np.argsort(-np.where(likely, alike, 0).astype(np.int16), axis=1, kind="stable"), axis=1)
-            apart = likely & (group[:, None] != group[None])
-            left, right = np.nonzero(apart & (rank < STEP**turn) & (rank >= (STEP ** (turn - 1) if turn > 1 else 0)))
-            more = bool((apart & (rank >= STEP**turn)).any())
-        a, b = np.minimum(node[left], node[right]), np.maximum(node[left], node[right])
-        out = np.unique(np.stack([a, b]), axis=1)
-        a, b = pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64())
-        if more:
-            a, b = pa.concat_arrays([a, pa.nulls(1, pa.int64())]), pa.concat_arrays([b, pa.nulls(1, pa.int64())])
-        return pa.table({"a": a, "b": b})
-
-    return pairs
+        group, member = np.unique(table.column("component").to_numpy(), return_inverse=True)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("elements")]
+        size, both = np.array([len(x) for x in sets], np.float64), _shared_shingles(sets)
+        alike = 100 * both >= percent * (np.add.outer(size, size) - both)
+        left, right = np.nonzero(alike & (member[:, None] != member[None]))
+        link = np.full((len(group), len(group)), -1)  # one link between every two groups
+        link[member[left], member[right]] = np.arange(len(left))
+        unseen, chosen = np.ones(len(group), bool), []
+        while unseen.any():
+            reached = [int(np.argmax(unseen))]
+            unseen[reached] = False
+            for at in reached:  # grows while it is read
+                new = np.flatnonzero((link[at] >= 0) & unseen)
+                unseen[new] = False
+                reached += new.tolist()
+                chosen += link[at, new].tolist()
+        return pa.table({"a": node[left[chosen]], "b": node[right[chosen]]} if chosen else {"a": node[:0], "b": node[:0]})
+
+    return links
+
+
+def _centres(members: DataFrame, links: DataFrame) -> DataFrame:
+    """One member of each group in a bucket, that with the most links."""
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    rated = F.struct(F.coalesce("links", F.lit(0)), "node", "n_shingles")
+    best = members.join(degree, "node", "left").groupBy("bucket", "component").agg(F.max(rated).alias("best"))
+    return best.select("bucket", "component", "best.node", "best.n_shingles")
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Deal the members of each bucket to blocks of bounded size: its largest
+    group to the first ``main`` ones, all others to the ``rest`` after them."""
+    load = F.sum(F.lit(1 / BLOCK) + F.col("n_shingles") / BLOCK_SHINGLES).alias("load")
+    groups = members.groupBy("bucket", "component").agg(load)
+    largest = F.max(F.struct("load", "component")).alias("largest")
+    sizes = groups.groupBy("bucket").agg(largest, F.sum("load").alias("load"))
+    sizes = sizes.select(
+        "bucket",
+        F.col("largest.component").alias("first"),
+        F.ceil("largest.load").cast("int").alias("main"),
+        F.greatest(F.ceil(F.col("load") - F.col("largest.load") - 1e-6), F.lit(1)).cast("int").alias("rest"),
+    )
+    hashed = F.xxhash64("node")
+    own = F.when(F.col("component") == F.col("first"), F.pmod(hashed, "main")).otherwise(F.col("main") + F.pmod(hashed, "rest"))
+    return members.join(sizes, "bucket").withColumn("own", own.cast("int"))
 
 
 def _element_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,20 +182,6 @@ def _element_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([part.column("doc_id"), pa.array(sets, pa.binary())], names=["node", "elements"])
 
 
-def _confirm(percent: int):
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return linked
-
-
 def group_near_duplicates(
     docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -187,10 +197,13 @@ def group_near_duplicates(
     ignored, and an empty table gives an empty result.
 
     At a similarity of 0.85, a pair shares no band with a probability of
-    5e-5; every shared band leads to a check on the full sets. Equal sets are
+    5e-5; every shared band leads to a comparison of the full sets. Equal sets are
     merged first, so a set that a third of the documents share is one node.
-    A bucket is compared in blocks of ``BLOCK`` members on 128-byte
-    signatures, and only the links needed to join its groups are checked.
+    A bucket is compared in blocks of at most about ``BLOCK`` members, and a
+    block gives no more links than it has members. Where a bucket has several
+    blocks, one member of each group found is compared with those of the
+    other groups first, and then only what is still apart, so the work on a
+    large group of near copies grows with its size.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near_duplicates")
@@ -202,67 +215,60 @@ def group_near_duplicates(
         folder,
         "nodes",
     )
-    members = nodes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
+    members = nodes.select(F.col("doc_id").alias("node"), "n_shingles", F.explode("bands").alias("bucket"))
     # buckets of several nodes; those with equal members count once
     shared = (
         members.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("who"))
+        .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("who"), F.sum("n_shingles").alias("shingles"))
         .where("size > 1")
-        .groupBy("size", "who")
+        .groupBy("size", "who", "shingles")
         .agg(F.min("bucket").alias("bucket"))
     )
-    shared = write_version(members.join(shared.drop("who"), "bucket"), folder, "buckets")
-
-    components = nodes.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    # five standard errors of the signature's estimate below the threshold
-    floor = percent / 100 - 5 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
-    links, sets, turn = None, None, 0
-    while True:
-        open_buckets = (
-            shared.join(components, "node")
-            .groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low <> high")
-            .select("bucket")
-        )
-        blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-        own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-        placed = (
-            shared.join(open_buckets, "bucket", "left_semi")
-            .select("node", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-            .drop("own", "other")
-            .join(components, "node")
-            .join(nodes.select(F.col("doc_id").alias("node"), "n_shingles", "registers"), "node")
-        )
-        found = write_version(
-            placed.groupBy("bucket", "low", "high")
-            .applyInArrow(_candidates(turn, floor, percent / 100), "a long, b long")
-            .distinct(),
-            folder,
-            f"candidates={turn}",
-        )
-        pairs = found.where("a is not null")
-        if sets is None:
-            likely = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            sets = write_version(
-                texts.join(likely, "doc_id").mapInArrow(_element_sets, "node long, elements binary"), folder, "sets"
-            ).dropDuplicates(["node"])
-        sides = pairs.join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b").join(
-            sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a"
+    blocks = F.ceil(F.col("size") / BLOCK + F.col("shingles") / BLOCK_SHINGLES).cast("int")
+    shared = write_version(
+        members.join(shared.select("bucket", blocks.alias("blocks")), "bucket"), folder, "buckets"
+    )
+    likely = shared.select(F.col("node").alias("doc_id")).distinct()
+    sets = write_version(
+        texts.join(likely, "doc_id").mapInArrow(_element_sets, "node long, elements binary"), folder, "sets"
+    ).dropDuplicates(["node"])
+
+    def link(placed: DataFrame, name: str) -> DataFrame:
+        rows = placed.select("node", "component", "bucket", "low", "high").join(sets, "node")
+        found = rows.groupBy("bucket", "low", "high").applyInArrow(_links(percent), "a long, b long")
+        return write_version(found.distinct(), folder, f"links={name}")
+
+    def groups(links: DataFrame, name: str) -> DataFrame:
+        grouped = connected_components(links, f"{folder}/components={name}")
+        return nodes.select(F.col("doc_id").alias("node")).join(grouped, "node", "left").select(
+            "node", F.coalesce("component", "node").alias("component")
         )
-        confirmed = write_version(sides.mapInArrow(_confirm(percent), "a long, b long"), folder, f"links={turn}")
-        if not confirmed.isEmpty():
-            links = confirmed if links is None else links.union(confirmed)
-            grouped = connected_components(links, f"{folder}/components={turn}")
-            components = (
-                nodes.select(F.col("doc_id").alias("node"))
-                .join(grouped, "node", "left")
-                .select("node", F.coalesce("component", "node").alias("component"))
-            )
-        if found.where("a is null").isEmpty():
-            break
-        turn += 1
+
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    links = link(shared.select("*", F.col("node").alias("component"), own.alias("low"), own.alias("high")), "blocks")
+    components = groups(links, "blocks")
+    # only buckets of several blocks can have links left: first between the
+    # centres of groups, until these join nothing more, then between all others
+    large = shared.where("blocks > 1").select("bucket", "node", "n_shingles")
+    if not large.isEmpty():
+        step, centres = 0, True
+        while True:
+            members = large.join(components, "node")
+            apart = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+            members = members.join(apart.select("bucket"), "bucket", "left_semi")
+            dealt = _blocks(_centres(members, links) if centres else members)
+            every = F.sequence(F.lit(0), F.col("main") + F.col("rest") - 1)
+            rest = F.sequence("main", F.col("main") + F.col("rest") - 1)
+            other = F.explode(F.when(F.col("own") < F.col("main"), rest).otherwise(every))
+            dealt = dealt.withColumn("other", other).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+            found = link(dealt, str(step))
+            joined = not found.isEmpty()
+            if joined:
+                links = links.union(found)
+                components = groups(links, str(step))
+            if not centres:
+                break
+            centres, step = joined, step + 1
     return (
         sketches.join(nodes.select("mark_1", "mark_2", F.col("doc_id").alias("node")), ["mark_1", "mark_2"], "left")
         .join(components, "node", "left")

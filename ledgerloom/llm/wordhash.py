@@ -142,7 +142,7 @@ def roll(h: np.ndarray, width: int) -> np.ndarray:
 
 
 def slices(
-    batches: Iterator[pa.RecordBatch], text_col: str, limit: int = 4 << 20, rows: int = 4096
+    batches: Iterator[pa.RecordBatch], text_col: str, limit: int = 1 << 20, rows: int = 4096
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of at most ``rows`` rows with about ``limit``
     bytes of text each (at least one row), so that memory does not follow the

@@ -103,6 +103,14 @@ def test_chain_of_near_copies_is_one_group(spark):
     assert {r.component_id for r in got if r.doc_id is not None} == {0} and len(got) == 13
 
 
+def test_large_bucket_of_near_copies(spark):
+    # 1,300 texts with one word of their own, and twenty that are further away
+    rows = [(i, f"{numbered(0, 120)} own{i}") for i in range(1300)]
+    rows += [(2000 + i, f"{numbered(0, 90)} {numbered(5000 + 40 * i, 40)}") for i in range(20)]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: 0 if i < 1300 else i for i, _ in rows}
+
+
 def test_repeated_passages_match_all_windows(docs, nothing):
     texts = [words(t) for t in TEXTS]
     seen = Counter(tuple(t[i : i + 35]) for t in texts for i in range(len(t) - 34))
