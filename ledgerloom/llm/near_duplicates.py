@@ -228,7 +228,8 @@ def group_near_duplicates(
     shared = write_version(
         members.join(shared.select("bucket", blocks.alias("blocks")), "bucket"), folder, "buckets"
     )
-    likely = shared.select(F.col("node").alias("doc_id")).distinct()
+    # few documents share a bucket; a written list lets Spark see how few, and leave the texts where they are
+    likely = write_version(shared.select(F.col("node").alias("doc_id")).distinct(), folder, "likely")
     sets = write_version(
         texts.join(likely, "doc_id").mapInArrow(_element_sets, "node long, elements binary"), folder, "sets"
     ).dropDuplicates(["node"])
