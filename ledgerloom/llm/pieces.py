@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.llm.wordhash import slices
+from ledgerloom.llm.wordtable import Column, WordTable, per_text, reordered
 
 MARK = "▁"  # stands for a space
 CACHED_WORDS = 300_000  # segmented words that a worker process remembers
@@ -156,36 +157,19 @@ class _Encoder:
     """Encodes columns of texts; remembers the words it has segmented."""
 
     def __init__(self, model: PieceModel):
-        self.model = model
-        self.forget()
+        self.model, self.table = model, WordTable(self._learn, [np.int32], CACHED_WORDS)
 
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids, self.first = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def learn(self, words: set[str]) -> None:
-        new = sorted(words)
-        ids, sizes = self.model.segment(new)
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        self.ids = np.concatenate([self.ids, np.array(ids, np.int32)])
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
+    def _learn(self, words: list[str]) -> list[Column]:
+        order = sorted(range(len(words)), key=words.__getitem__)
+        ids, sizes = self.model.segment([words[i] for i in order])
+        return [reordered(np.array(ids, np.int32), np.array(sizes), np.argsort(order))]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         prefix, split = self.model.prefix, self.model.words.findall
         words = [split(prefix + t.replace(" ", MARK)) if t else [] for t in texts.to_pylist()]
-        count = np.cumsum([0, *map(len, words)])
-        flat = list(chain.from_iterable(words))
-        new = set(flat).difference(self.number)
-        if new:
-            if len(self.number) + len(new) > CACHED_WORDS:
-                self.forget()
-                new = set(flat)
-            self.learn(new)
-        number = np.fromiter(map(self.number.__getitem__, flat), np.int64, len(flat))
-        size = self.first[number + 1] - self.first[number]
-        upto = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.arange(upto[-1]) + np.repeat(self.first[number] - upto[:-1], size)]
-        offsets = upto[count].astype(np.int32)
+        ids, sizes = self.table.take(0, self.table.rows(list(chain.from_iterable(words))))
+        sizes = per_text(sizes, np.fromiter(map(len, words), np.int64, len(words)))
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, mask=np.append(texts.is_null(), False)), pa.array(ids))
 
 
@@ -197,7 +181,11 @@ def _encoder(model: bytes) -> _Encoder:
 
 def read_model(path: str | None = None) -> bytes:
     """The model file at ``path``, by default the BPE model in ``TOKENIZER_DIR``."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+    if path is None:
+        if "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("name a model file, or the folder of the default one in TOKENIZER_DIR")
+        path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as f:
         return f.read()
 
 
@@ -213,7 +201,7 @@ def encode_pieces(df: DataFrame, model: bytes, text_col: str = "text", ids_col:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for part in slices(batches, text_col, 2 << 20):
+        for part in slices(batches, text_col):
             yield part.append_column(ids_col, encoder.encode(part.column(text_col)))
 
     return df.mapInArrow(encode, T.StructType([*df.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))

@@ -52,6 +52,13 @@ class _Ragged:
         return self.values[np.arange(total) + np.repeat(start - upto + sizes, sizes)], sizes
 
 
+def reordered(values: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> Column:
+    """The lists of values in the order of ``rows``."""
+    held = _Ragged(values.dtype)
+    held.extend(values, sizes)
+    return held.take(rows)
+
+
 class WordTable:
     """What ``work`` gives for each distinct word.
 
