@@ -25,7 +25,7 @@ from ledgerloom.llm.wordhash import slices
 from ledgerloom.llm.wordtable import Column, WordTable, per_text, reordered
 
 MARK = "▁"  # stands for a space
-CACHED_WORDS = 300_000  # segmented words that a worker process remembers
+CACHED_WORDS = 500_000  # segmented words that a worker process remembers
 
 
 class PieceModel:
@@ -158,6 +158,7 @@ class _Encoder:
 
     def __init__(self, model: PieceModel):
         self.model, self.table = model, WordTable(self._learn, [np.int32], CACHED_WORDS)
+        self.strings = pa.array([s.replace(MARK.encode(), b" ") for s in model.strings], pa.binary())
 
     def _learn(self, words: list[str]) -> list[Column]:
         order = sorted(range(len(words)), key=words.__getitem__)
@@ -173,6 +174,15 @@ class _Encoder:
         return pa.ListArray.from_arrays(pa.array(offsets, mask=np.append(texts.is_null(), False)), pa.array(ids))
 
 
+    def decode(self, ids: pa.Array) -> pa.Array:
+        start = ids.offsets[0].as_py()
+        parts = pc.fill_null(self.strings.take(ids.values.slice(start, ids.offsets[-1].as_py() - start)), b"")
+        joined = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, start), parts), b"").cast(pa.string())
+        if self.model.prefix:
+            joined = pc.utf8_slice_codeunits(joined, 1)
+        return pc.if_else(ids.is_valid(), joined, None)
+
+
 @lru_cache(maxsize=2)
 def _encoder(model: bytes) -> _Encoder:
     """One encoder per worker process: later tasks reuse its words."""
@@ -217,17 +227,9 @@ def decode_pieces(df: DataFrame, model: bytes, ids_col: str = "ids", text_col: s
     df = df.drop(text_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _encoder(model).model
-        strings = pa.array([s.replace(MARK.encode(), b" ") for s in pieces.strings], pa.binary())
+        encoder = _encoder(model)
         for batch in batches:
-            ids = batch.column(ids_col)
-            start = ids.offsets[0].as_py()
-            parts = pc.fill_null(strings.take(ids.values.slice(start, ids.offsets[-1].as_py() - start)), b"")
-            offsets = pc.subtract(ids.offsets, start)
-            joined = pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"").cast(pa.string())
-            if pieces.prefix:
-                joined = pc.utf8_slice_codeunits(joined, 1)
-            yield batch.append_column(text_col, pc.if_else(ids.is_valid(), joined, None))
+            yield batch.append_column(text_col, encoder.decode(batch.column(ids_col)))
 
     return df.mapInArrow(decode, T.StructType([*df.schema.fields, T.StructField(text_col, T.StringType())]))
 
@@ -238,10 +240,18 @@ def encode_and_restore(
     """Encode every document, decode it again and report whether the text
     came back: ``doc_id``, ``ids``, ``n_tokens``, ``restored``.
 
-    Null texts count as empty.
+    Null texts count as empty; an empty table gives an empty result. Both
+    steps take one pass, so no text leaves its task.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    both = decode_pieces(encode_pieces(texts, model), model)
-    return both.select(
-        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), (F.col("decoded") == F.col("text")).alias("restored")
-    )
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(model)
+        for part in slices(batches, "text"):
+            ids = encoder.encode(part.column("text"))
+            same = pc.equal(encoder.decode(ids), part.column("text"))
+            columns = [part.column("doc_id"), ids, pc.list_value_length(ids).cast(pa.int64()), same]
+            yield pa.record_batch(columns, names=["doc_id", "ids", "n_tokens", "restored"])
+
+    fields = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("n_tokens", T.LongType())]
+    return texts.mapInArrow(both, T.StructType([texts.schema["doc_id"], *fields, T.StructField("restored", T.BooleanType())]))
