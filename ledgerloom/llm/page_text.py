@@ -10,6 +10,7 @@ page is read again and the text under its host's path is taken.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -49,16 +50,18 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
-_PAGE = ("", ("page",), ())  # around everything, since the tags html and body are optional
+# Text elements, which are no containers of their own.
+TEXTUAL = set("p li ul ol h1 h2 h3 h4 h5 h6 blockquote pre td tr table tbody dl dd dt figure".split())
+DEEPEST = 512  # containers nested deeper count as the one at this depth, as browsers do
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags, and the containers around it."""
+    """A run of text between block-level tags."""
 
     text: str
-    paths: tuple[str, ...]  # outermost first
+    node: int  # its nearest container's path
     linked: int  # characters inside links
-    beside: bool  # whether it stands beside the article
+    mark: int  # the nearest element around it that may stand beside the article, or -1
 
     @property
     def weight(self) -> int:
@@ -66,6 +69,55 @@ class Block(NamedTuple):
         return max(0, len(self.text) - 2 * self.linked)
 
 
+class Tree:
+    """Numbered nodes, each after its parent; node 0 is around all others."""
+
+    def __init__(self) -> None:
+        self.parents, self.steps, self.depths = [-1], ["page"], [0]
+        self.numbers: dict[tuple[int, str], int] = {}
+
+    def child(self, node: int, step: str) -> int:
+        """The node of ``step`` below ``node``; equal paths share one."""
+        if self.depths[node] == DEEPEST:
+            return node
+        if (node, step) not in self.numbers:
+            self.numbers[node, step] = len(self.parents)
+            self.parents.append(node)
+            self.steps.append(step)
+            self.depths.append(self.depths[node] + 1)
+        return self.numbers[node, step]
+
+    def find(self, path: str | None) -> int | None:
+        """The node of a path, if the page has it."""
+        first, *steps = (path or "").split(">")
+        node = 0 if first == "page" else None
+        for step in steps:
+            node = self.numbers.get((node, step))
+        return node
+
+    def paths(self) -> list[str]:
+        """Every node's path."""
+        paths: list[str] = []
+        for parent, step in zip(self.parents, self.steps):
+            paths.append(f"{paths[parent]}>{step}" if paths else step)
+        return paths
+
+    def inside(self, node: int) -> list[bool]:
+        """For every node, whether it is ``node`` or below it."""
+        found: list[bool] = []
+        for i, parent in enumerate(self.parents):
+            found.append(i == node or (i > 0 and found[parent]))
+        return found
+
+
+class Page(NamedTuple):
+    """What a page says: its article's blocks, those beside it, and the containers."""
+
+    article: list[Block]
+    beside: list[Block]
+    tree: Tree
+
+
 def _step(tag: str, attributes: str) -> tuple[str, set[str]]:
     """A path step without what differs between pages, and the names that
     say that the element stands beside the article."""
@@ -75,25 +127,34 @@ def _step(tag: str, attributes: str) -> tuple[str, set[str]]:
     return ".".join([tag, *classes]), marks
 
 
-def _settle(blocks: list[Block], marks: list[tuple[int, ...]], apart: list[bool]) -> list[Block]:
-    """Tell which blocks stand beside the article, from the marked elements
-    around each. One that holds most of the running text is a wrapper of the
-    page; one of the ``APART`` is only if no text is left outside marked ones."""
-    held = [0] * len(apart)
-    for block, around in zip(blocks, marks):
-        for mark in around:
-            held[mark] += block.weight
-    half, alone = sum(b.weight for b in blocks) / 2, all(marks)
-    beside = {i for i, n in enumerate(held) if n <= half or (apart[i] and not alone)}
-    return [b._replace(beside=True) if not beside.isdisjoint(m) else b for b, m in zip(blocks, marks)]
-
-
-def read_blocks(html: str) -> list[Block]:
-    """The blocks of a page, in order."""
+def _settle(blocks: list[Block], marks: list[tuple[int, bool]], tree: Tree) -> Page:
+    """Tell which blocks stand beside the article, from the marked elements:
+    for each the marked one around it, and whether it is one of ``APART``.
+    One that holds most of the running text is a wrapper of the page; one of
+    the ``APART`` is only if no text is left outside marked ones."""
+    held = [0] * len(marks)
+    for block in blocks:
+        if block.mark >= 0:
+            held[block.mark] += block.weight
+    for mark in range(len(marks) - 1, -1, -1):
+        if marks[mark][0] >= 0:
+            held[marks[mark][0]] += held[mark]
+    half, alone = sum(b.weight for b in blocks) / 2, all(b.mark >= 0 for b in blocks)
+    beside: list[bool] = []
+    for (outer, apart), n in zip(marks, held):
+        beside.append(n <= half or (apart and not alone) or (outer >= 0 and beside[outer]))
+    beside.append(False)  # for the mark -1
+    return Page([b for b in blocks if not beside[b.mark]], [b for b in blocks if beside[b.mark]], tree)
+
+
+def read_page(html: str) -> Page:
+    """The blocks of a page, in order. Time grows with the page's length,
+    however deep its elements are nested."""
     blocks: list[Block] = []
-    around: list[tuple[int, ...]] = []  # per block: the marked elements it is in
-    apart: list[bool] = []  # per marked element: whether it is one of APART
-    stack: list[tuple[str, tuple[str, ...], tuple[int, ...]]] = []  # tag, paths, marked elements
+    marks: list[tuple[int, bool]] = []
+    tree = Tree()
+    stack: list[tuple[str, int, int]] = [("", 0, -1)]  # tag, node, mark; the first is the page itself
+    opened: Counter[str] = Counter()
     text: list[str] = []
     links = linked = at = 0
 
@@ -101,9 +162,7 @@ def read_blocks(html: str) -> list[Block]:
         nonlocal linked
         words = " ".join(unescape("".join(text)).split())
         if words:
-            _, paths, marked = stack[-1] if stack else _PAGE
-            blocks.append(Block(words, paths, linked, False))
-            around.append(marked)
+            blocks.append(Block(words, stack[-1][1], linked, stack[-1][2]))
         text.clear()
         linked = 0
 
@@ -125,71 +184,82 @@ def read_blocks(html: str) -> list[Block]:
         if tag in VOID:
             continue
         if markup[2]:
-            if any(open_tag == tag for open_tag, _, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            while opened[tag]:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
+                if closed == tag:
+                    break
             continue
-        if stack and (stack[-1][0] in CLOSES.get(tag, ()) or stack[-1][0] == "p"):
-            stack.pop()
+        if stack[-1][0] in CLOSES.get(tag, ()) or stack[-1][0] == "p":
+            opened[stack.pop()[0]] -= 1
         step, names = _step(tag, markup[4])
-        if tag == "header" and not any(t in ("article", "main") for t, _, _ in stack):
+        if tag == "header" and not opened["article"] and not opened["main"]:
             names = names | {tag}
-        _, paths, marked = stack[-1] if stack else _PAGE
+        _, node, mark = stack[-1]
         if names:
-            marked = (*marked, len(apart))
-            apart.append(not names.isdisjoint(APART))
-        stack.append((tag, (*paths, f"{paths[-1]}>{step}"), marked))
+            marks.append((mark, not names.isdisjoint(APART)))
+            mark = len(marks) - 1
+        stack.append((tag, tree.child(node, step), mark))
+        opened[tag] += 1
     text.append(html[at:])
     finish()
-    return _settle(blocks, around, apart) if apart else blocks
+    return _settle(blocks, marks, tree)
 
 
-def score_containers(blocks: list[Block]) -> dict[str, float]:
-    """The share of the page's running text under each container path.
+def score_containers(page: Page) -> dict[int, float]:
+    """The share of the page's running text under each container.
 
     A block counts for its nearest container in full and for every further
     one a fifth less, so the closest container of most of the text leads.
     """
-    scores: dict[str, float] = {}
-    article = [b for b in blocks if not b.beside]
-    for block in article:
-        weight = block.weight
-        containers = [p for p in block.paths if not re.search(r">(p|li|ul|ol|h\d|blockquote|pre|td|tr|table|tbody|dl|dd|dt|figure)(\.[^>]*)?$", p)]
-        for path in reversed(containers):
-            scores[path] = scores.get(path, 0) + weight
-            weight *= 0.8
-    total = sum(b.weight for b in article)
-    return {path: score / total for path, score in scores.items() if score > 0}
-
-
-def text_beside(blocks: list[Block]) -> dict[str, int]:
-    """Under each path, the characters that stand beside the article."""
-    beside: dict[str, int] = {}
-    for block in blocks:
-        if block.beside:
-            for path in block.paths:
-                beside[path] = beside.get(path, 0) + len(block.text)
+    tree = page.tree
+    held = [0.0] * len(tree.parents)
+    for block in page.article:
+        held[block.node] += block.weight
+    total = sum(held)
+    scores: dict[int, float] = {}
+    for node in range(len(held) - 1, -1, -1):
+        passed = held[node]
+        if passed and tree.steps[node].split(".")[0] not in TEXTUAL:
+            scores[node] = passed / total
+            passed *= 0.8
+        if node:
+            held[tree.parents[node]] += passed
+    return scores
+
+
+def text_beside(page: Page) -> list[int]:
+    """Under each node, the characters that stand beside the article."""
+    beside = [0] * len(page.tree.parents)
+    for block in page.beside:
+        beside[block.node] += len(block.text)
+    for node in range(len(beside) - 1, 0, -1):
+        beside[page.tree.parents[node]] += beside[node]
     return beside
 
 
-def _best(blocks: list[Block]) -> str | None:
+def _best(page: Page) -> int | None:
     """The page's own best container, widened as for a host."""
-    scores, beside = score_containers(blocks), text_beside(blocks)
-    best = min(scores, key=lambda path: (-scores[path], path), default=None)
-    wider = [p for p in scores if f"{best}>".startswith(f"{p}>") and beside.get(p, 0) == beside.get(best, 0)]
-    return min(wider, key=len, default=None)
+    scores, beside, paths = score_containers(page), text_beside(page), page.tree.paths()
+    best = min(scores, key=lambda node: (-round(scores[node], 9), paths[node]), default=None)
+    node = best
+    while node:
+        node = page.tree.parents[node]
+        if node in scores and beside[node] == beside[best]:
+            best = node
+    return best
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: dict[tuple[str, str], list[float]] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            blocks = read_blocks(html)
-            beside = text_beside(blocks)
-            for path, score in score_containers(blocks).items():
-                vote = votes.setdefault((host, path), [0.0, 0])
+            page = read_page(html)
+            beside, paths = text_beside(page), page.tree.paths()
+            for node, score in score_containers(page).items():
+                vote = votes.setdefault((host, paths[node]), [0.0, 0])
                 vote[0] += score
-                vote[1] += beside.get(path, 0)
+                vote[1] += beside[node]
         hosts, paths = zip(*votes) if votes else ((), ())
         score, beside = zip(*votes.values()) if votes else ((), ())
         yield pa.record_batch(
@@ -202,11 +272,13 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for html, winner in zip(batch.column("html").to_pylist(), batch.column("winner").to_pylist()):
-            blocks = read_blocks(html)
-            path, article = winner, [b for b in blocks if not b.beside]
-            if not any(path in b.paths for b in article):
-                path = _best(blocks)
-            texts.append("\n\n".join(b.text for b in article if path is None or path in b.paths))
+            page = read_page(html)
+            node = page.tree.find(winner)
+            inside = page.tree.inside(node) if node is not None else []
+            if node is None or not any(inside[b.node] for b in page.article):
+                node = _best(page)
+                inside = page.tree.inside(node or 0)
+            texts.append("\n\n".join(b.text for b in page.article if inside[b.node]))
         columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
         yield pa.record_batch(columns, names=["page_id", "url", "text"])
 

@@ -1,12 +1,13 @@
 """Chat, vector and page operators on small rows made up for the tests."""
 
 import math
+import time
 
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.chat_rotation import rotate_perspectives
 from ledgerloom.llm.nearest_vectors import nearest_vectors
-from ledgerloom.llm.page_text import extract_page_text
+from ledgerloom.llm.page_text import extract_page_text, read_page
 
 
 def test_each_participant_gets_a_view(spark):
@@ -77,6 +78,15 @@ def test_wrappers_of_a_page_are_not_beside_its_article(spark):
     assert _texts(spark, pages) == [text] * len(pages)
 
 
+def test_deeply_nested_pages_take_no_longer_than_flat_ones(spark):
+    # invented pages with thousands of unclosed elements
+    deep = ["<div>x" * 20_000, "<div class=a><p>x</b></section>" * 20_000, "<div>" * 20_000 + "end"]
+    began = time.perf_counter()
+    pages = [read_page(html) for html in deep]
+    assert [len(p.article) for p in pages] == [20_000, 20_000, 1] and time.perf_counter() - began < 10
+    assert _texts(spark, deep) == ["\n\n".join("x" * 20_000)] * 2 + ["end"]
+
+
 def test_article_parts_outside_its_largest_container_stay(spark):
     # invented pages
     long, short = ("long text " * 40).strip(), "short text"
