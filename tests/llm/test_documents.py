@@ -159,14 +159,27 @@ def test_toxicity_restores_disguised_words(spark, nothing):
     plain = spark.createDataFrame(rows, "doc_id long, text string")
     labels = plain.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
     letters, telling = toxicity.fit_toxicity(plain, labels, F.lit(True))
-    asked = ["a blorky day", "a bl0rky day", "a b l o r k y day", "a blooorky day", "a quiet day", "", None]
+    asked = ["a blorky day", "a bl0rky day", "a b l o r k y day", "a blooorky day"]
+    asked += ["y o u b l o r k y", "a b l 0 r k y d a y", f"bl{'o' * 50}rky", "a quiet day", "a q u i e t day", "", None]
     scored = toxicity.score_toxicity(
         spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), letters, telling
     )
-    assert [r.predicted for r in scored.orderBy("doc_id").collect()] == [1, 1, 1, 1, 0, 0, 0]
+    assert [r.predicted for r in scored.orderBy("doc_id").collect()] == [1] * 7 + [0] * 4
     assert toxicity.score_toxicity(nothing, letters, telling).count() == 0
 
 
+def test_toxicity_keeps_rare_insults_and_ignores_copies(spark):
+    # invented texts; "blorky" and "snarfle" stand for a common and a rare insult,
+    # "pebble" is a harmless word of one toxic text that was copied with small changes
+    rows = [(i, f"{numbered(i % 97, 12)} quiet blorky {numbered(i % 89, 5)}", 1) for i in range(300)]
+    rows += [(i, f"{numbered(i % 97, 12)} quiet snarfle {numbered(i % 89, 5)}", 1) for i in range(300, 312)]
+    rows += [(i, f"{numbered(0, 30)} a pebble here blorky {numbered(i, 1)}", 1) for i in range(400, 500)]
+    rows += [(i, f"{numbered(i % 97, 12)} quiet calm {numbered(i % 89, 5)}", 0) for i in range(1000, 3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    _, telling = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), F.lit(True))
+    assert {"blorky", "snarfle"} <= telling.keys() and "pebble" not in telling
+
+
 def test_language_model_counts_and_gain(docs, nothing):
     learn = F.crc32(F.col("doc_id").cast("string")) % 3 != 0
     learned = [zlib.crc32(str(i).encode()) % 3 != 0 for i in range(len(TEXTS))]
