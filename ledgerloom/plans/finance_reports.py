@@ -10,11 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import finance, sketches
+from ledgerloom.operators import customer_groups, finance, sketches
 from ledgerloom.plans.sqlparts import DISTINCT_TRANSACTIONS as T
 from ledgerloom.plans.sqlparts import half_up_mean
 from ledgerloom.plans.versions import output_folder, write_version
-from ledgerloom.session import shuffle_partitions
+from ledgerloom.session import run_folder, shuffle_partitions
 from ledgerloom.sources import read_table
 
 
@@ -26,6 +26,13 @@ def all_customers(spark: SparkSession, source: str) -> DataFrame:
     return finance.all_customers(_t(spark, source, "bank_customers"))
 
 
+def connected_customers(spark: SparkSession, source: str) -> DataFrame:
+    """Customers who share contact details, directly or through others."""
+    return customer_groups.connected_customers(
+        _t(spark, source, "bank_customers"), _t(spark, source, "accounts"), run_folder(spark, "connected_customers")
+    )
+
+
 def customers_missing_contact(spark: SparkSession, source: str) -> DataFrame:
     return finance.customers_missing_contact(_t(spark, source, "bank_customers"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import changes
@@ -65,6 +65,58 @@ def load_raw_transactions(
     return loaded if known is None else known.join(raw.select("line_no"), "line_no", "left_semi").unionByName(loaded)
 
 
+def transaction_change_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every audited update of a transaction: who made it, when, and each
+    value before and after.
+
+    An audit row holds the values before its update. Those after it are the
+    next audit row's, or after the last update, the transaction's current
+    ones (NULL if it is gone). ``changed`` lists the columns that differ.
+    """
+    values = ["account_id", "transaction_date", "amount", "transaction_type"]
+    audit = read_table(spark, source, "transaction_audit").withColumn("transaction_date", F.to_date("transaction_date"))
+    current = read_table(spark, source, "bank_transactions").select("transaction_id", *values)
+    # only audited transactions are compared, and they come last in their history
+    current = distinct_transactions(current.join(audit.select("transaction_id"), "transaction_id", "left_semi"))
+    states = audit.select("audit_id", "transaction_id", "modified_by", "modified_at", *values).unionByName(
+        current, allowMissingColumns=True
+    )
+    order = Window.partitionBy("transaction_id").orderBy(F.col("audit_id").asc_nulls_last())
+    after = F.lead(F.struct(*values)).over(order)
+    updates = states.withColumn("after", after).where("audit_id is not null")
+    pairs = [p for c in values for p in (F.col(c).alias(f"old_{c}"), F.col(f"after.{c}").alias(f"new_{c}"))]
+    changed = F.concat_ws(",", *(F.when(~F.col(c).eqNullSafe(F.col(f"after.{c}")), c) for c in values))
+    return updates.select(
+        "audit_id", "transaction_id", "modified_by", "modified_at", *pairs, changed.alias("changed")
+    )
+
+
+TRANSACTION_CHANGE_HISTORY_SQL = """
+WITH audited AS (SELECT * REPLACE (CAST(transaction_date AS DATE) AS transaction_date) FROM transaction_audit),
+after AS (
+  SELECT a.*, n.audit_id IS NULL AS is_last, n.account_id AS n_account, n.transaction_date AS n_date,
+    n.amount AS n_amount, n.transaction_type AS n_type
+  FROM audited a LEFT JOIN audited n ON n.audit_id = (
+    SELECT MIN(x.audit_id) FROM transaction_audit x WHERE x.transaction_id = a.transaction_id AND x.audit_id > a.audit_id)
+), pairs AS (
+  SELECT a.audit_id, a.transaction_id, a.modified_by, a.modified_at,
+    a.account_id AS old_account_id, CASE WHEN is_last THEN t.account_id ELSE n_account END AS new_account_id,
+    a.transaction_date AS old_transaction_date,
+    CASE WHEN is_last THEN t.transaction_date ELSE n_date END AS new_transaction_date,
+    a.amount AS old_amount, CASE WHEN is_last THEN t.amount ELSE n_amount END AS new_amount,
+    a.transaction_type AS old_transaction_type,
+    CASE WHEN is_last THEN t.transaction_type ELSE n_type END AS new_transaction_type
+  FROM after a LEFT JOIN (SELECT DISTINCT * FROM bank_transactions) t USING (transaction_id)
+)
+SELECT *, concat_ws(',',
+  CASE WHEN old_account_id IS DISTINCT FROM new_account_id THEN 'account_id' END,
+  CASE WHEN old_transaction_date IS DISTINCT FROM new_transaction_date THEN 'transaction_date' END,
+  CASE WHEN old_amount IS DISTINCT FROM new_amount THEN 'amount' END,
+  CASE WHEN old_transaction_type IS DISTINCT FROM new_transaction_type THEN 'transaction_type' END) AS changed
+FROM pairs
+"""
+
+
 def restore_transactions_from_audit(
     spark: SparkSession,
     source: str,

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import baskets, forecast, sales, sketches
+from ledgerloom.operators import baskets, dashboards, forecast, sales, sketches
 from ledgerloom.operators.copies import distinct_lines, distinct_orders
 from ledgerloom.plans.sqlparts import DISTINCT_LINES as LINES
 from ledgerloom.plans.sqlparts import DISTINCT_ORDERS as ORDERS
 from ledgerloom.plans.sqlparts import half_up_mean
+from ledgerloom.plans.versions import output_folder
 from ledgerloom.sources import read_table
 
 
@@ -20,6 +21,57 @@ def _t(spark: SparkSession, source: str, name: str) -> DataFrame:
     return read_table(spark, source, name)
 
 
+def sales_cube(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Sales for every choice of month, category and supplier, written with a
+    folder per level, so that one level is read alone."""
+    cube = dashboards.sales_cube(
+        _t(spark, source, "products"),
+        distinct_orders(_t(spark, source, "shop_orders")),
+        distinct_lines(_t(spark, source, "order_items")),
+    )
+    path = f"{output_folder(spark, 'sales_cube', out)}/sales_cube"
+    cube.write.mode("errorifexists").partitionBy("level").parquet(path)
+    return spark.read.schema(cube.schema).parquet(path).select(*cube.columns)
+
+
+SALES_CUBE_SQL = f"""
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(month_start) = 0 THEN 'month' END,
+    CASE WHEN grouping(category) = 0 THEN 'category' END,
+    CASE WHEN grouping(supplier_id) = 0 THEN 'supplier' END), ''), 'total') AS level,
+  month_start, category, supplier_id, coalesce(SUM(quantity * price), 0) AS revenue,
+  COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT user_id) AS buyers
+FROM (
+  SELECT date_trunc('month', o.order_date)::DATE AS month_start, p.category, p.supplier_id, i.quantity, i.price,
+    order_id, o.user_id
+  FROM {LINES} i JOIN {ORDERS} o USING (order_id) JOIN products p USING (product_id) WHERE o.order_date IS NOT NULL
+)
+GROUP BY CUBE (month_start, category, supplier_id)
+"""
+
+
+def customer_retention(spark: SparkSession, source: str) -> DataFrame:
+    return dashboards.customer_retention(_t(spark, source, "shop_orders"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, date_trunc('month', order_date)::DATE AS order_month FROM shop_orders
+  WHERE order_id IS NOT NULL AND user_id IS NOT NULL AND order_date IS NOT NULL
+), cohorts AS (SELECT user_id, MIN(order_month) AS cohort_month FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM cohorts GROUP BY cohort_month),
+months AS (
+  SELECT c.cohort_month, c.cohort_size, m.order_month
+  FROM sizes c JOIN (SELECT unnest(generate_series((SELECT MIN(order_month) FROM active),
+    (SELECT MAX(order_month) FROM active), INTERVAL 1 MONTH))::DATE AS order_month) m ON m.order_month >= c.cohort_month
+)
+SELECT m.cohort_month, m.order_month, m.cohort_size, COUNT(a.user_id) AS active_users,
+  COUNT(a.user_id) / m.cohort_size AS retention
+FROM months m LEFT JOIN (active JOIN cohorts USING (user_id)) a
+  ON a.cohort_month = m.cohort_month AND a.order_month = m.order_month
+GROUP BY m.cohort_month, m.order_month, m.cohort_size
+"""
+
+
 def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
     return baskets.products_bought_together(_t(spark, source, "order_items"))
 
