@@ -212,11 +212,20 @@ def score_toxicity(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller = Speller(letters)
+        told: dict[str, list[str]] = {}  # the telling words behind a token, mostly none
+
+        def tell(token: str) -> list[str]:
+            if token not in told:
+                if len(told) > 200_000:
+                    told.clear()
+                told[token] = [word for word in speller.words(token) if weigh(word)]
+            return told[token]
+
         for batch in batches:
             scores = []
             for text in batch.column("text").to_pylist():
                 text = text.lower()
-                words = set().union(*map(speller.words, set(text.split())))
+                words = {word for token in set(text.split()) for word in tell(token)}
                 for run in letters_apart(text):
                     plain = set().union({run}, speller.words(run))
                     words |= {w[i : i + n] for w in plain for n in sizes for i in range(len(w) - n + 1)} & telling.keys()
