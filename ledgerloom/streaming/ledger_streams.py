@@ -3,9 +3,9 @@
 Copies of a transaction may arrive however late, so each job de-duplicates
 on ``transaction_id`` with streaming state and no watermark: the state is
 keyed by the id, spread over all state-store partitions, and filters run
-before the de-duplication so only the rows a job keeps are remembered. With
-the RocksDB state store provider the seen-id state lives on local disk and
-in the checkpoint, not in executor memory.
+before the de-duplication so only the rows a job keeps are remembered. The
+seen ids live on local disk and in the checkpoint, not in executor memory
+(see ``ledgerloom.streaming.sinks``).
 """
 
 from __future__ import annotations
@@ -172,7 +172,6 @@ def ingest_transactions(
     )
     checked = (
         stream_table(spark, incoming, "bank_transactions", max_files_per_trigger)
-        .dropDuplicates(["transaction_id"])
         .join(known, "account_id", "left")
         .withColumn(
             "rule",
@@ -184,6 +183,8 @@ def ingest_transactions(
             ),
         )
         .drop("_known")
+        # Last, because Spark cannot cache a micro-batch that ends in a sorted join.
+        .dropDuplicates(["transaction_id"])
     )
     columns = [c.strip() for c in TRANSACTION_COLUMNS.split(",")]
 
