@@ -3,13 +3,32 @@ many users come back."""
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import shuffle_partitions
+
 DIMENSIONS = {"month": "month_start", "category": "category", "supplier": "supplier_id"}
 
 
-def sales_cube(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def _in_every_level(lines: DataFrame, *kept: str) -> DataFrame:
+    """Each row once per choice of dimensions, named by ``level``; the
+    dimensions not chosen are NULL."""
+    types = {column: lines.schema[column].dataType for column in DIMENSIONS.values()}
+    levels = []
+    for chosen in product((True, False), repeat=len(DIMENSIONS)):
+        names = [name for name, used in zip(DIMENSIONS, chosen) if used]
+        values = [
+            (F.col(column) if used else F.lit(None).cast(types[column])).alias(column)
+            for column, used in zip(DIMENSIONS.values(), chosen)
+        ]
+        levels.append(F.struct(F.lit("+".join(names) or "total").alias("level"), *values))
+    return lines.select(*kept, F.explode(F.array(*levels)).alias("_at")).select(*kept, "_at.*")
+
+
+def sales_cube(products: DataFrame, orders: DataFrame, items: DataFrame, tasks: int | None = None) -> DataFrame:
     """Revenue, orders and buyers for every choice of month, category and
     supplier, with all subtotals.
 
@@ -17,28 +36,32 @@ def sales_cube(products: DataFrame, orders: DataFrame, items: DataFrame) -> Data
     dimensions, joined by ``+``, or is ``total``; the others are NULL. A NULL
     category or supplier is a value of its own, which ``level`` tells apart
     from a subtotal.
+
+    All lines of an order meet in one of ``tasks`` partitions, which counts it
+    once in each cell; buyers likewise. Only these counts are then added up,
+    so no ids are shuffled for each level.
     """
+    tasks = tasks or shuffle_partitions(items.sparkSession)
     month = F.trunc("order_date", "month").alias("month_start")
     dated = orders.where("order_id is not null and order_date is not null").select("order_id", "user_id", month)
     sold = items.select("order_id", "product_id", F.coalesce(F.expr("quantity * price"), F.lit(0)).alias("revenue"))
-    keys = [*DIMENSIONS.values(), "order_id", "user_id"]
-    # one row per order, category and supplier, so that the eight levels multiply less
     lines = (
-        sold.join(dated, "order_id")
-        .join(products.select("product_id", "category", "supplier_id"), "product_id")
-        .groupBy(*keys)
-        .agg(F.sum("revenue").alias("revenue"))
+        sold.join(products.select("product_id", "category", "supplier_id"), "product_id")
+        .repartition(tasks, "order_id")
+        .join(dated.repartition(tasks, "order_id"), "order_id")
+    )
+    cell = ["level", *DIMENSIONS.values()]
+    by_order = _in_every_level(lines, "order_id", "revenue").groupBy("order_id", *cell).agg(F.sum("revenue").alias("revenue"))
+    bought = lines.where("user_id is not null").select("user_id", *DIMENSIONS.values())
+    by_user = _in_every_level(bought.repartition(tasks, "user_id").distinct(), "user_id").distinct()
+    counted = by_order.select(*cell, "revenue", F.lit(1).alias("orders"), F.lit(0).alias("buyers")).unionByName(
+        by_user.select(*cell, F.lit(0).alias("revenue"), F.lit(0).alias("orders"), F.lit(1).alias("buyers"))
     )
-    chosen = [F.when(F.grouping(column) == 0, name) for name, column in DIMENSIONS.items()]
-    level = F.concat_ws("+", *chosen)
-    cube = lines.cube(*DIMENSIONS.values()).agg(
-        F.when(level == "", "total").otherwise(level).alias("level"),
+    return counted.groupBy(*cell).agg(
         F.sum("revenue").cast("decimal(36,2)").alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("user_id").alias("buyers"),
+        F.sum("orders").alias("orders"),
+        F.sum("buyers").alias("buyers"),
     )
-    # without any line there is no total either
-    return cube.where("orders > 0").select("level", *DIMENSIONS.values(), "revenue", "orders", "buyers")
 
 
 def customer_retention(orders: DataFrame) -> DataFrame:
