@@ -1,24 +1,26 @@
 """Flag every row of a table with the names of the rules it breaks.
 
 Row-local rules (NULL key, required columns, widths, allowed values) are
-plain expressions. Rules that need other rows (repeated keys, shared unique
-values, references to a parent table) are computed as aggregates or distinct
-key sets and joined back, so a hot key value is absorbed by partial
-aggregation instead of becoming one window partition.
+plain expressions. Repeated keys are counted where the rows of a key meet;
+such a group spills to disk if it is large. Shared unique values and
+references without a parent are found on their column alone, where a hot value
+is absorbed by partial aggregation, and joined back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.dimensions import broadcast_if_small
+from ledgerloom.session import tasks_for
 
-def _repeated_values(df: DataFrame, column: str, flag: str, null_safe: bool) -> DataFrame:
-    grouped = df if null_safe else df.where(F.col(column).isNotNull())
+
+def _repeated_values(df: DataFrame, column: str, flag: str) -> DataFrame:
     return (
-        grouped.groupBy(column)
+        df.groupBy(column)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .select(F.col(column).alias(f"_v_{flag}"), F.lit(True).alias(flag))
@@ -32,7 +34,8 @@ def flag_rules(
     unique: Sequence[str] = (),
     references: Sequence[tuple[str, DataFrame, str]] = (),
 ) -> DataFrame:
-    """Add ``rules``: the sorted names of the rules each row breaks.
+    """The rows of the table ``df`` with ``rules``: the sorted names of the
+    rules each row breaks. Exact repeated rows collapse to one first.
 
     ``row_rules`` maps a rule name to a boolean column that is true when the
     rule is broken. ``key_null:<key>`` and ``key_repeated:<key>`` are always
@@ -41,34 +44,31 @@ def flag_rules(
     """
     flags: dict[str, Column] = {f"key_null:{key}": F.col(key).isNull()}
     flags.update(row_rules or {})
+    raw, df = df, df.repartition(tasks_for(df), key).distinct()
     out = df
     extra: list[tuple[str, str]] = []
 
-    rep = _repeated_values(df, key, "_rep_key", null_safe=False)
-    out = out.join(rep, out[key] == rep["_v__rep_key"], "left").drop("_v__rep_key")
+    same_key = F.count(F.lit(1)).over(Window.partitionBy(key))
+    out = out.withColumn("_rep_key", F.col(key).isNotNull() & (same_key > 1))
     extra.append((f"key_repeated:{key}", "_rep_key"))
 
     for i, column in enumerate(unique):
         flag = f"_uniq_{i}"
-        shared = _repeated_values(df, column, flag, null_safe=True)
+        shared = _repeated_values(df, column, flag)
         out = out.join(shared, out[column].eqNullSafe(shared[f"_v_{flag}"]), "left").drop(f"_v_{flag}")
         extra.append((f"unique:{column}", flag))
 
     for i, (column, parent, parent_column) in enumerate(references):
         flag = f"_ref_{i}"
-        parents = (
-            parent.select(F.col(parent_column).alias(f"_p_{flag}"))
-            .where(F.col(f"_p_{flag}").isNotNull())
-            .distinct()
-            .withColumn(flag, F.lit(True))
-        )
-        out = out.join(parents, out[column] == parents[f"_p_{flag}"], "left").drop(f"_p_{flag}")
-        flags[f"orphan:{column}"] = F.col(column).isNotNull() & F.col(flag).isNull()
-        extra.append(("", flag))
+        value = f"_v_{flag}"
+        parents = parent.select(F.col(parent_column).alias(value))
+        missing = raw.select(F.col(column).alias(value)).where(F.col(value).isNotNull()).distinct()
+        missing = missing.join(parents, value, "left_anti").withColumn(flag, F.lit(True)).checkpoint()
+        out = out.join(broadcast_if_small(missing), out[column] == missing[value], "left").drop(value)
+        extra.append((f"orphan:{column}", flag))
 
     for rule, flag in extra:
-        if rule:
-            flags[rule] = F.coalesce(F.col(flag), F.lit(False))
+        flags[rule] = F.coalesce(F.col(flag), F.lit(False))
     names = [F.when(test, F.lit(rule)) for rule, test in sorted(flags.items())]
     rules = F.filter(F.array(*names), lambda x: x.isNotNull())
     return out.withColumn("rules", rules).drop(*(flag for _, flag in extra))

@@ -53,21 +53,20 @@ def ingest_finance_tables(spark: SparkSession, source: str, out: str | None = No
         name: read_declared(spark, source, name)
         for name in ("branches", "bank_customers", "accounts", "bank_transactions")
     }
-    tables = {name: df.distinct() for name, df in raw.items()}
     flagged = {
         "branches": flag_rules(
-            tables["branches"],
+            raw["branches"],
             KEYS["branches"],
             {**not_null_rules(REQUIRED["branches"]), **width_rules(WIDTHS["branches"])},
         ),
         "bank_customers": flag_rules(
-            tables["bank_customers"],
+            raw["bank_customers"],
             KEYS["bank_customers"],
             width_rules(WIDTHS["bank_customers"]),
             unique=["email"],
         ),
         "accounts": flag_rules(
-            tables["accounts"],
+            raw["accounts"],
             KEYS["accounts"],
             {
                 **domain_rules({"account_type": ACCOUNT_TYPES, "account_status": ACCOUNT_STATUSES}),
@@ -79,7 +78,7 @@ def ingest_finance_tables(spark: SparkSession, source: str, out: str | None = No
             ],
         ),
         "bank_transactions": flag_rules(
-            tables["bank_transactions"],
+            raw["bank_transactions"],
             KEYS["bank_transactions"],
             {
                 **domain_rules({"transaction_type": TRANSACTION_TYPES}),
@@ -106,7 +105,7 @@ def ingest_sales_tables(spark: SparkSession, source: str, out: str | None = None
         ],
     }
     flagged = {
-        name: flag_rules(raw[name].distinct(), KEYS[name], references=references.get(name, ()))
+        name: flag_rules(raw[name], KEYS[name], references=references.get(name, ()))
         for name in names
     }
     written = {name: _write_checked(df, folder, name) for name, df in flagged.items()}
