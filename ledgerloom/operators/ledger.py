@@ -69,7 +69,7 @@ NO_MOVE, CREDIT, DEBIT, GUARDED_DEBIT, REFUSED, NO_ACCOUNT = range(6)
 
 
 def _effect(policy: str) -> Column:
-    """The effect code of a request judged by ``_judge``."""
+    """The effect code of a request judged by ``judge_requests``."""
     kind = F.col("transaction_type")
     effect = F.when(~F.col("known"), NO_ACCOUNT).when(F.col("reason").isNotNull(), REFUSED).when(kind == "Deposit", CREDIT)
     if policy == GUARDED:
@@ -77,7 +77,7 @@ def _effect(policy: str) -> Column:
     return effect.when(kind == "Withdrawal", GUARDED_DEBIT).otherwise(DEBIT)
 
 
-def _judge(accounts: DataFrame, requests: DataFrame, policy: str) -> DataFrame:
+def judge_requests(accounts: DataFrame, requests: DataFrame, policy: str) -> DataFrame:
     """Requests with the static rejection ``reason``, ``known`` (whether the
     account exists), and ``effect``, ``cents`` and ``opening`` (the account's
     balance in cents) for the walk."""
@@ -92,11 +92,11 @@ def _judge(accounts: DataFrame, requests: DataFrame, policy: str) -> DataFrame:
     return joined.withColumns({"effect": _effect(policy), "cents": (F.col("amount") * 100).cast("bigint")})
 
 
-def _money(cents: str) -> Column:
+def money(cents: str) -> Column:
     return (F.col(cents).cast("decimal(19,0)") * F.lit(Decimal("0.01"))).cast("decimal(15,2)")
 
 
-def _move(balance: int | None, effect: int, cents: int | None) -> tuple[bool, int | None]:
+def move_balance(balance: int | None, effect: int, cents: int | None) -> tuple[bool, int | None]:
     """One valid request against one balance: (accepted, balance after)."""
     if effect == NO_MOVE:
         return True, balance
@@ -127,7 +127,7 @@ def _walk_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 current, balance = account, opening
             accepted = True
             if effect != REFUSED:
-                accepted, balance = _move(balance, effect, cents)
+                accepted, balance = move_balance(balance, effect, cents)
             refused.append(not accepted)
             after.append(balance)
         kept = batch.drop_columns(["opening", "effect", "cents", "known", "place"])
@@ -141,7 +141,7 @@ def post_requests(accounts: DataFrame, requests: DataFrame, policy: str = GUARDE
     ``balance_after`` (NULL for NULL or unknown accounts). Requests without a
     known account touch no balance and are spread over all tasks.
     """
-    judged = _judge(accounts, requests, policy).withColumn("place", F.when(F.col("known"), F.col("account_id")).otherwise(F.col("seq")))
+    judged = judge_requests(accounts, requests, policy).withColumn("place", F.when(F.col("known"), F.col("account_id")).otherwise(F.col("seq")))
     ordered = judged.repartition("place").sortWithinPartitions("place", "seq")
     kept = judged.drop("opening", "effect", "cents", "known", "place").schema
     schema = StructType([*kept, StructField("refused", BooleanType()), StructField("after", LongType())])
@@ -151,7 +151,7 @@ def post_requests(accounts: DataFrame, requests: DataFrame, policy: str = GUARDE
         *requests.columns,
         F.when(reason.isNull(), "accepted").otherwise("rejected").alias("status"),
         reason.alias("reason"),
-        _money("after").alias("balance_after"),
+        money("after").alias("balance_after"),
     )
 
 
@@ -183,7 +183,7 @@ def _walk_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 key, before, count, fits = (account, day), balance, 0, True
             count += 1
             if fits:
-                fits, balance = _move(balance, effect, cents)
+                fits, balance = move_balance(balance, effect, cents)
         if done:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*done), schema)], schema=schema)
             done = []
@@ -203,7 +203,7 @@ def post_days(accounts: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     with their ``reason``: ``no_account``, ``unknown_account`` or
     ``invalid_type``.
     """
-    judged = _judge(accounts, requests, GUARDED)
+    judged = judge_requests(accounts, requests, GUARDED)
     reason = F.when(F.col("account_id").isNull(), "no_account").otherwise(F.col("reason"))
     taking_part = judged.where(F.col("known") & F.col("reason").isNull())
     walked = (
@@ -217,7 +217,7 @@ def post_days(accounts: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
         "transaction_date",
         "request_count",
         F.when(F.col("posted"), "posted").otherwise("rejected").alias("status"),
-        _money("after").alias("balance_after"),
+        money("after").alias("balance_after"),
     )
     left_out = judged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*requests.columns, "reason")
     return days, left_out

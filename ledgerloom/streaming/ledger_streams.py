@@ -10,17 +10,16 @@ seen ids live on local disk and in the checkpoint, not in executor memory
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from decimal import Decimal
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerloom.operators.changes import audit_rows
-from ledgerloom.operators.ledger import GUARDED, apply_request
+from ledgerloom.operators.ledger import GUARDED, NO_ACCOUNT, REFUSED, judge_requests, money, move_balance
 from ledgerloom.schemas import BANK_TRANSACTIONS, TRANSACTION_TYPES, ddl
 from ledgerloom.streaming.sinks import (
     for_each_batch,
@@ -243,82 +242,49 @@ def audit_log(spark: SparkSession, audit_sink: str) -> DataFrame:
 
 POSTING_OUTPUT = (
     "seq bigint, account_id bigint, transaction_date date, amount decimal(15,2), "
-    "transaction_type string, description string, status string, reason string, "
-    "balance_after decimal(15,2)"
+    "transaction_type string, description string, reason string, after bigint"
 )
-# Balance kept as text so NULL and exact decimals survive the state store.
-POSTING_STATE = "balance string, last_seq bigint"
-_POSTING_PASSTHROUGH = (
-    "seq",
-    "account_id",
-    "transaction_date",
-    "amount",
-    "transaction_type",
-    "description",
-)
-_POSTING_INPUT = (*_POSTING_PASSTHROUGH, "known_account", "opening", "reason")
-
+# JSON rows of account, balance in cents (or null) and last applied seq.
+POSTING_STATE = "accounts string"
+# Neighbouring account ids that share a state row and are posted by one call.
+ACCOUNTS_PER_STATE = 256
 
-def _missing(value) -> bool:
-    return value is None or value != value
 
+def _posting_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one micro-batch onto the balances of a group of accounts.
 
-def _posting_state(policy: str):
-    """Per-account fold of one micro-batch onto the account's state.
-
-    The group is turned into one object array up front and the output is
-    built from arrays: with one call per account per micro-batch, pandas
-    column access and frame construction would otherwise dominate.
+    The cost of a call and of its state row is shared by all accounts of the
+    group, of which there are at most ``ACCOUNTS_PER_STATE``.
     """
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        at = {c: rows.columns.get_loc(c) for c in _POSTING_INPUT}
-        table = rows.to_numpy(dtype=object)
-        if len(table) > 1:
-            seqs = table[:, at["seq"]].astype(np.int64)
-            if not (np.diff(seqs) > 0).all():
-                table = table[np.argsort(seqs, kind="stable")]
-        tracked = not _missing(key[0])
-        if state.exists:
-            text, last_seq = state.get
-            balance = None if text is None else Decimal(text)
-        else:
-            balance, last_seq = None, None
-        i_seq, i_known, i_open, i_kind, i_amount, i_reason = (
-            at[c] for c in ("seq", "known_account", "opening", "transaction_type", "amount", "reason")
-        )
-        n = len(table)
-        status, reasons, after = [None] * n, [None] * n, [None] * n
-        for i, row in enumerate(table):
-            reason = None if _missing(row[i_reason]) else row[i_reason]
-            if not tracked or not row[i_known]:
-                status[i], reasons[i] = ("accepted" if reason is None else "rejected"), reason
-                continue
-            seq = row[i_seq]
-            if last_seq is None:
-                balance = None if _missing(row[i_open]) else row[i_open]
-            elif seq <= last_seq:
-                status[i], reasons[i], after[i] = "rejected", "out_of_order", balance
-                continue
-            last_seq = int(seq)
-            if reason is not None:
-                status[i], reasons[i], after[i] = "rejected", reason, balance
-                continue
-            kind = None if _missing(row[i_kind]) else row[i_kind]
-            amount = None if _missing(row[i_amount]) else row[i_amount]
-            accepted, balance = apply_request(balance, kind, amount, policy)
-            status[i] = "accepted" if accepted else "rejected"
-            reasons[i] = None if accepted else "insufficient_funds"
-            after[i] = balance
-        if tracked and last_seq is not None:
-            state.update((None if balance is None else str(balance), last_seq))
-        out = {c: table[:, at[c]] for c in _POSTING_PASSTHROUGH}
-        out.update(status=status, reason=reasons, balance_after=after)
-        yield pd.DataFrame(out, copy=False)
-
-    return update
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable", ignore_index=True)
+    accounts = {a: (balance, last) for a, balance, last in json.loads(state.get[0])} if state.exists else {}
+    columns = ("seq", "account_id", "opening", "effect", "cents", "reason")
+    numbers = {"account_id", "opening", "cents"}
+    reasons, after = [], []
+    for seq, account, opening, effect, cents, reason in zip(
+        *(_whole_numbers(rows[c]) if c in numbers else rows[c].tolist() for c in columns)
+    ):
+        balance = None
+        if effect != NO_ACCOUNT:
+            balance, last = accounts.get(account, (opening, None))
+            if last is not None and seq <= last:
+                reason = "out_of_order"
+            else:
+                if effect != REFUSED:
+                    accepted, balance = move_balance(balance, effect, cents)
+                    reason = None if accepted else "insufficient_funds"
+                accounts[account] = (balance, seq)
+        reasons.append(reason)
+        after.append(balance)
+    if accounts:
+        state.update((json.dumps([(a, *kept) for a, kept in accounts.items()]),))
+    out = rows.drop(columns=["opening", "effect", "cents", "known", "group"])
+    yield out.assign(reason=pd.Series(reasons, dtype=object), after=pd.Series(after, dtype="Int64"))
+
+
+def _whole_numbers(column: pd.Series) -> list[int | None]:
+    """The values of a bigint column, which pandas holds as floats if some are NULL."""
+    return [None if value is None or value != value else int(value) for value in column.tolist()]
 
 
 def post_transactions_continuously(
@@ -341,27 +307,18 @@ def post_transactions_continuously(
     go to ``outcomes_sink`` and accepted requests to ``transactions_sink``,
     one folder per batch, so a retried batch replaces its own output.
     """
-    opening = (
-        accounts.select("account_id", F.col("balance").alias("opening"))
-        .where(F.col("account_id").isNotNull())
-        .withColumn("known_account", F.lit(True))
-    )
-    requests = (
-        stream_table(spark, incoming, "posting_requests", max_files_per_trigger)
-        .join(opening, "account_id", "left")
-        .withColumn(
-            "reason",
-            F.when(
-                F.col("account_id").isNotNull() & F.col("known_account").isNull(), F.lit("unknown_account")
-            ).when(
-                F.col("transaction_type").isNotNull() & ~F.col("transaction_type").isin(*TRANSACTION_TYPES),
-                F.lit("invalid_type"),
-            ),
-        )
-        .withColumn("known_account", F.coalesce(F.col("known_account"), F.lit(False)))
+    # Requests without a known account have no state and are spread by seq.
+    group = F.when(F.col("known"), F.floor(F.col("account_id") / ACCOUNTS_PER_STATE)).otherwise(
+        F.lit(-1) - F.floor(F.col("seq") / 4096)
     )
-    posted = requests.groupBy("account_id").applyInPandasWithState(
-        _posting_state(policy), POSTING_OUTPUT, POSTING_STATE, "append", GroupStateTimeout.NoTimeout
+    incoming_requests = stream_table(spark, incoming, "posting_requests", max_files_per_trigger)
+    judged = judge_requests(accounts, incoming_requests, policy).withColumn("group", group)
+    posted = (
+        judged.groupBy("group")
+        .applyInPandasWithState(_posting_state, POSTING_OUTPUT, POSTING_STATE, "append", GroupStateTimeout.NoTimeout)
+        .withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
+        .withColumn("balance_after", money("after"))
+        .drop("after")
     )
 
     def emit(df: DataFrame, batch_id: int) -> None:
