@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import shuffle_partitions
 
-def products_bought_together(items: DataFrame, block_rows: int = 1024) -> DataFrame:
+
+def products_bought_together(items: DataFrame, block_rows: int = 1024, tasks: int | None = None) -> DataFrame:
     """Every pair of products that some order holds, with order counts.
 
     Returns ``product_a`` < ``product_b``, ``orders_together``, ``orders_a``
@@ -15,11 +17,12 @@ def products_bought_together(items: DataFrame, block_rows: int = 1024) -> DataFr
 
     Pairs are made by a join on the order. An order of n products is cut into
     blocks of about ``block_rows``, and each pair of blocks joins under a key
-    of its own, so that no task makes all pairs of a large order. Pairs are
-    counted per task before they are shuffled.
+    of its own, so that no task makes all pairs of a large order. The pairs are
+    made in ``tasks`` partitions and counted there before they are shuffled.
     """
-    held = items.where("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
-    held = held.checkpoint()
+    tasks = tasks or shuffle_partitions(items.sparkSession)
+    held = items.where("order_id is not null and product_id is not null").select("order_id", "product_id")
+    held = held.repartition(tasks, "order_id", "product_id").distinct().checkpoint()
     orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     blocks = held.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     blocks = blocks.select("order_id", F.ceil(F.col("size") / block_rows).cast("int").alias("blocks"))
@@ -27,7 +30,9 @@ def products_bought_together(items: DataFrame, block_rows: int = 1024) -> DataFr
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     first = placed.select("order_id", F.col("product_id").alias("product_a"), F.col("block").alias("i"), other.alias("j"))
     second = placed.select("order_id", F.col("product_id").alias("product_b"), F.col("block").alias("j"), other.alias("i"))
-    pairs = first.join(second, ["order_id", "i", "j"]).where("product_a < product_b")
+    block_pair = ["order_id", "i", "j"]
+    pairs = first.repartition(tasks, *block_pair).join(second.repartition(tasks, *block_pair), block_pair)
+    pairs = pairs.where("product_a < product_b")
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     for side in ("a", "b"):
         named = orders.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))

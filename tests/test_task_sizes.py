@@ -4,7 +4,9 @@ of the table, and whole rows are not multiplied or moved more than needed."""
 import datetime as dt
 from decimal import Decimal
 
+from ledgerloom.operators.baskets import products_bought_together
 from ledgerloom.operators.dashboards import sales_cube
+from ledgerloom.operators.validation import flag_rules
 from ledgerloom.schemas import ORDER_ITEMS, PRODUCTS, SHOP_ORDERS
 from ledgerloom.session import tasks_for
 
@@ -37,3 +39,22 @@ def test_sales_cube_counts_ids_before_it_adds_up_levels(spark, capsys):
     assert by_level["total"] == [(Decimal("10.00"), 2, 1)]
     assert sorted(by_level["category"]) == [(Decimal("4.00"), 1, 1), (Decimal("6.00"), 2, 1)]
     assert len(by_level) == 8
+
+
+def test_pairs_do_not_depend_on_the_number_of_tasks(spark):
+    for tasks in (1, 3):
+        pairs = products_bought_together(_lines(spark), block_rows=1, tasks=tasks)
+        assert [tuple(r) for r in pairs.collect()] == [(1, 2, 1, 2, 1)]
+
+
+def test_reference_checks_do_not_move_whole_rows(spark, capsys):
+    products = spark.createDataFrame([(1, "a", "x", None, 1, 5), (2, "b", None, None, 1, 5)], PRODUCTS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flagged = flag_rules(_lines(spark), "order_item_id", references=[("product_id", products, "product_id")])
+        assert "SortMergeJoin" not in _plan(flagged, capsys)
+        rules = {r["order_item_id"]: r["rules"] for r in flagged.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert rules == {1: [], 2: [], 3: [], 4: ["orphan:product_id"]}
