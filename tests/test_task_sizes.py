@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from ledgerloom.operators.baskets import products_bought_together
 from ledgerloom.operators.dashboards import sales_cube
+from ledgerloom.operators.inventory import allocate_stock
 from ledgerloom.operators.validation import flag_rules
 from ledgerloom.schemas import ORDER_ITEMS, PRODUCTS, SHOP_ORDERS
 from ledgerloom.session import tasks_for
@@ -58,3 +59,31 @@ def test_reference_checks_do_not_move_whole_rows(spark, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert rules == {1: [], 2: [], 3: [], 4: ["orphan:product_id"]}
+
+
+def test_stock_after_many_rounds_is_added_up_once(spark, capsys):
+    # Two products that every order needs, so that many orders
+    # can be decided only after those before them.
+    products = spark.createDataFrame([(1, "a", "x", None, 10, 5), (2, "b", "x", None, 3, 5)], PRODUCTS)
+
+    def after(quantities):
+        rows = [(i, i, 1 + i % 2, q, None) for i, q in enumerate(quantities, 1)]
+        rows += [(100 + i, i, 2 - i % 2, 1, None) for i in range(1, len(quantities) + 1)]
+        lines = spark.createDataFrame(rows, ORDER_ITEMS)
+        return allocate_stock(products, lines, lines.select("order_id").distinct())
+
+    def sums(df):
+        return _plan(df, capsys).count("sum(")
+
+    _, short = after([1])
+    outcomes, long = after([9, 9, 4, 3, 2, 2, 1, 1])
+    assert sums(long) == sums(short)
+    left = {1: 10, 2: 3}
+    expected = {}
+    for i, q in enumerate([9, 9, 4, 3, 2, 2, 1, 1], 1):
+        need = {1 + i % 2: q, 2 - i % 2: 1}
+        expected[i] = "accepted" if all(left[p] >= n for p, n in need.items()) else "rejected"
+        if expected[i] == "accepted":
+            left = {p: left[p] - need[p] for p in left}
+    assert {r["order_id"]: r["status"] for r in outcomes.collect()} == expected
+    assert {r["product_id"]: r["stock_quantity"] for r in long.collect()} == left
