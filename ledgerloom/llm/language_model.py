@@ -10,6 +10,7 @@ exact counts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from math import ceil, log2
 
 import numpy as np
@@ -27,8 +28,10 @@ BITS_PER_LEVEL = 12  # about 1 % of the pairs never seen look as if seen once
 DISCOUNT = 0.5
 PRIOR = 300  # tokens that a word's followers are worth before any is counted
 PART_BYTES = 6 << 20
-_CHUNK = 1 << 19  # bits of the filter that one task fills at a time
+_CHUNK = 1 << 19  # bits of the filter that hold a key together
 _PIECE = 256  # chunks that are broadcast together, 16 MB
+_SHELF = 16  # chunks that one task fills together
+_PAIRS = 1 << 20  # pairs that a task counts before it sends them
 _END = np.uint64(0x1D8E4E27C47D124F)
 
 _SENT = "bucket int, part int, hashes binary, counts binary"
@@ -42,11 +45,54 @@ def _pairs(words: Words) -> np.ndarray:
     return mix(words.hashes * np.uint64(3) + mix(after))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every pair of a slice with its count."""
-    for part in slices(batches, "text"):
-        keys, counts = np.unique(_pairs(Words(part.column("text"), lower=True)), return_counts=True)
-        yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], names=["key", "n"])
+def _cuts(keys: np.ndarray, buckets: int) -> list[int]:
+    """Where each bucket starts in sorted keys; leading bits name the bucket."""
+    edges = [(b << 64) // buckets for b in range(buckets)]
+    return [*np.searchsorted(keys, np.array(edges, np.uint64)), len(keys)]
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, byte by byte: the leading bytes
+    are mostly zero, so they take little room once compressed."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(rows: pa.ChunkedArray) -> np.ndarray:
+    steps = [np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T for x in rows]
+    return np.concatenate([np.cumsum(np.ascontiguousarray(x).view(np.uint64).ravel(), dtype=np.uint64) for x in steps])
+
+
+def _count_pairs(buckets: int):
+    """Pairs with their counts, one row for each bucket of keys."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in chain(slices(batches, "text"), [None]):
+            if part is not None:
+                held.append(_pairs(Words(part.column("text"), lower=True)))
+                size += len(held[-1])
+            if size > (_PAIRS if part is not None else 0):
+                keys, counts = np.unique(np.concatenate(held), return_counts=True)
+                counts, cuts = counts.astype(np.uint32), _cuts(keys, buckets)
+                spans = [(b, i, j) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+                yield pa.record_batch(
+                    {
+                        "bucket": pa.array([b for b, _, _ in spans], pa.int32()),
+                        "keys": pa.array([_packed(keys[i:j]) for _, i, j in spans], pa.binary()),
+                        "counts": pa.array([counts[i:j].tobytes() for _, i, j in spans], pa.binary()),
+                    }
+                )
+                held, size = [], 0
+
+    return count
+
+
+def _levels(rows: pa.Table) -> pa.Table:
+    """The number of levels to store for each pair of a bucket."""
+    keys, place = np.unique(_unpacked(rows.column("keys")), return_inverse=True)
+    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("counts")])
+    top = np.floor(np.log(np.bincount(place, counts)) / np.log(LEVEL) + 1e-9).astype(np.uint8) + np.uint8(1)
+    return pa.table({"keys": [_packed(keys)], "top": [top.tobytes()], "levels": [int(top.sum(dtype=np.int64))]})
 
 
 class CountFilter:
@@ -83,37 +129,68 @@ class CountFilter:
         return out
 
 
-def fit_count_filter(docs: DataFrame) -> CountFilter:
-    """Store the count of every word pair in ``docs``.
+def _parts(texts: DataFrame) -> int:
+    """How many parts of about ``PART_BYTES`` the texts make."""
+    return max(1, ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PART_BYTES))
+
+
+def fit_count_filter(docs: DataFrame, parts: int | None = None) -> CountFilter:
+    """Store the count of every word pair in ``docs``, whose texts make
+    ``parts`` parts (counted if not given).
 
-    Counts are summed exactly before they are stored. The filter's size
+    Counts are summed exactly before they are stored. Pairs travel as packed
+    arrays, at five to six bytes each. The filter's size
     follows the number of levels to store, so its error stays the same for a
     corpus of any size. It passes through the driver one piece at a time;
     every worker holds all of it, about two bytes for each distinct pair.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "language_model")
-    pairs = (
-        docs.select(F.coalesce("text", F.lit("")).alias("text"))
-        .mapInArrow(_count_pairs, "key long, n long")
-        .groupBy("key")
-        .agg(F.sum("n").alias("n"))
+    counted = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        _count_pairs(parts or _parts(docs)), "bucket int, keys binary, counts binary"
     )
-    top = (F.floor(F.log("n") / float(np.log(LEVEL)) + 1e-9) + 1).cast("int")
-    stored = write_version(pairs.select("key", top.alias("top")), folder, "pairs")
-    chunks = ceil((stored.agg(F.sum("top")).first()[0] or 1) * BITS_PER_LEVEL / _CHUNK)
+    stored = write_version(
+        counted.groupBy("bucket").applyInArrow(_levels, "keys binary, top binary, levels long"), folder, "pairs"
+    )
+    chunks = ceil((stored.agg(F.sum("levels")).first()[0] or 1) * BITS_PER_LEVEL / _CHUNK)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                keys = _unpacked(row.column("keys"))
+                top = np.frombuffer(row.column("top")[0].as_buffer(), np.uint8)
+                shelf = keys.view(np.int64) % chunks // _SHELF
+                order = np.argsort(shelf, kind="stable")  # keys stay sorted within a shelf
+                keys, top, shelf = keys[order], top[order], shelf[order]
+                cuts = [0, *(np.flatnonzero(np.diff(shelf)) + 1), len(shelf)]
+                yield pa.record_batch(
+                    {
+                        "shelf": pa.array(shelf[cuts[:-1]], pa.int32()),
+                        "keys": pa.array([_packed(keys[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary()),
+                        "top": pa.array([top[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()),
+                    }
+                )
 
     def fill(rows: pa.Table) -> pa.Table:
-        keys, top = rows.column("key").to_numpy(), rows.column("top").to_numpy().astype(np.int64)
+        first = rows.column("shelf")[0].as_py() * _SHELF
+        keys = _unpacked(rows.column("keys"))
+        top = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in rows.column("top")]).astype(np.int64)
         level = np.arange(top.sum()) - np.repeat(np.cumsum(top) - top, top) + 1
-        held = np.zeros(_CHUNK, np.uint8)
-        for places in CountFilter.places(np.repeat(keys.view(np.uint64), top), level):
-            held[places] = 1
-        packed = np.packbits(held, bitorder="little").tobytes()
-        return pa.table({"chunk": rows.column("chunk")[:1], "bits": pa.array([packed], pa.binary())})
-
-    placed = stored.withColumn("chunk", F.pmod("key", F.lit(chunks)).cast("int"))
-    filled = write_version(placed.groupBy("chunk").applyInArrow(fill, "chunk int, bits binary"), folder, "filter")
+        start = np.repeat((keys.view(np.int64) % chunks - first) * _CHUNK, top)
+        held = np.zeros(_SHELF * _CHUNK, np.uint8)
+        for places in CountFilter.places(np.repeat(keys, top), level):
+            held[start + places] = 1
+        packed = np.packbits(held, bitorder="little").reshape(_SHELF, -1)[: chunks - first]
+        return pa.table(
+            {
+                "chunk": pa.array(range(first, first + len(packed)), pa.int32()),
+                "bits": pa.array([x.tobytes() for x in packed], pa.binary()),
+            }
+        )
+
+    dealt = stored.select("keys", "top").mapInArrow(deal, "shelf int, keys binary, top binary")
+    filled = write_version(dealt.groupBy("shelf").applyInArrow(fill, "chunk int, bits binary"), folder, "filter")
     pieces = []
     for first in range(0, chunks, _PIECE):
         bits = np.zeros((min(_PIECE, chunks - first), _CHUNK // 8), np.uint8)
@@ -131,9 +208,7 @@ class _PartWords:
         self.learn = rows.column("learn").to_numpy()
         self.owner = self.words.owner()
         self.types, self.place = np.unique(np.append(self.words.hashes, _END), return_inverse=True)
-        # leading bits name the bucket
-        edges = [(b << 64) // buckets for b in range(buckets)]
-        self.cuts = [*np.searchsorted(self.types, np.array(edges, np.uint64)), len(self.types)]
+        self.cuts = _cuts(self.types, buckets)
 
 
 def _total(rows: pa.Table) -> pa.Table:
@@ -172,15 +247,15 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
 
     Documents are dealt to parts of about ``PART_BYTES`` of text. A part sends
     each distinct token with its count once to the bucket that owns it and
-    gets the total back, so frequent words cost no more than rare ones.
+    gets the total back, so frequent words cost no more than rare ones. Both
+    steps are one plan, which moves the texts to their parts once.
     """
     texts = docs.select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")
     )
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, ceil(total / PART_BYTES))
+    parts = _parts(texts)
     buckets = 1 << ceil(log2(parts))
-    pairs = fit_count_filter(texts.where("learn"))
+    pairs = fit_count_filter(texts.where("learn"), parts)
     by_part = texts.withColumn(
         "part", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int")
     ).groupBy("part")
@@ -189,19 +264,21 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         part = _PartWords(rows, buckets)
         learned = np.append(part.learn[part.owner], part.learn.sum()).astype(np.float64)
         counts = np.bincount(part.place, learned, len(part.types)).astype(np.uint32)
-        spans = [(b, i, j) for b, (i, j) in enumerate(zip(part.cuts, part.cuts[1:])) if i < j]
+        # every bucket is asked, also for no token, since its answer has its share of the corpus
+        spans = list(zip(part.cuts, part.cuts[1:]))
         return pa.table(
             {
-                "bucket": pa.array([b for b, _, _ in spans], pa.int32()),
-                "part": pa.array([rows.column("part")[0].as_py()] * len(spans), pa.int32()),
-                "hashes": pa.array([part.types[i:j].tobytes() for _, i, j in spans], pa.binary()),
-                "counts": pa.array([counts[i:j].tobytes() for _, i, j in spans], pa.binary()),
+                "bucket": pa.array(range(buckets), pa.int32()),
+                "part": pa.array([rows.column("part")[0].as_py()] * buckets, pa.int32()),
+                "hashes": pa.array([part.types[i:j].tobytes() for i, j in spans], pa.binary()),
+                "counts": pa.array([counts[i:j].tobytes() for i, j in spans], pa.binary()),
             }
         )
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         part, n = _PartWords(rows, buckets), rows.num_rows
         answers = answers.sort_by("bucket")
+        tokens, types = (sum(answers.column(c).to_pylist()) for c in ("tokens", "types"))
         counts = np.frombuffer(b"".join(answers.column("counts").to_pylist()), np.int64)
         base = np.log10(counts + 1.0)
         # what the discount takes from the seen tokens is left for all unseen ones
@@ -233,9 +310,6 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
         )
 
     totals = by_part.applyInArrow(count, _SENT).groupBy("bucket").applyInArrow(_total, _ANSWER)
-    totals = write_version(totals, run_folder(docs.sparkSession, "language_model"), "totals")
-    sums = totals.select("bucket", "tokens", "types").distinct().agg(F.sum("tokens"), F.sum("types")).first()
-    tokens, types = sums[0] or 0, sums[1] or 0
     kind = docs.schema["doc_id"].dataType.simpleString()
     return by_part.cogroup(totals.groupBy("part")).applyInArrow(
         score,

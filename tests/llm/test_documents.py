@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -195,6 +196,23 @@ def test_language_model_counts_and_gain(docs, nothing):
     assert language_model.score_documents(nothing, F.lit(True)).count() == 0
 
 
+def test_language_model_moves_texts_once(docs, capsys):
+    scored = language_model.score_documents(docs, F.lit(True))
+    assert len(scored.collect()) == len(TEXTS)
+    capsys.readouterr()
+    scored.explain()  # after the run, so it shows what was reused
+    assert "ReusedExchange" in capsys.readouterr().out.split("Initial Plan")[0]
+
+
+def test_word_pairs_travel_in_few_bytes(spark):
+    # 200,000 distinct pairs; the leading bytes of the steps between their keys are zero
+    keys = language_model.mix(np.arange(200_000, dtype=np.uint64))
+    keys.sort()
+    packed = language_model._packed(keys)
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 6.5 * len(keys)
+    assert (language_model._unpacked(pa.chunked_array([[packed]], pa.binary())) == keys).all()
+
+
 def test_language_model_counts_pairs_spread_over_the_corpus(spark):
     # "red fox" stands once in each text, and each text is read by itself
     rows = [(f"{numbered(100 * i, 20)} red fox",) for i in range(10)]
