@@ -240,21 +240,20 @@ def group_near_duplicates(
         return write_version(found.distinct(), folder, f"links={name}")
 
     def groups(links: DataFrame, name: str) -> DataFrame:
-        grouped = connected_components(links, f"{folder}/components={name}")
-        return nodes.select(F.col("doc_id").alias("node")).join(grouped, "node", "left").select(
-            "node", F.coalesce("component", "node").alias("component")
-        )
+        return connected_components(links, f"{folder}/components={name}")
 
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     links = link(shared.select("*", F.col("node").alias("component"), own.alias("low"), own.alias("high")), "blocks")
     components = groups(links, "blocks")
     # only buckets of several blocks can have links left: first between the
     # centres of groups, until these join nothing more, then between all others
-    large = shared.where("blocks > 1").select("bucket", "node", "n_shingles")
+    large = shared.where("blocks > 1 and node is not null").select("bucket", "node", "n_shingles")
     if not large.isEmpty():
         step, centres = 0, True
         while True:
-            members = large.join(components, "node")
+            # written, since each pass reads them several times
+            members = large.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            members = write_version(members, folder, f"members={step}")
             apart = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
             members = members.join(apart.select("bucket"), "bucket", "left_semi")
             dealt = _blocks(_centres(members, links) if centres else members)

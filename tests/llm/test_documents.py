@@ -112,6 +112,13 @@ def test_large_bucket_of_near_copies(spark):
     assert {r.doc_id: r.component_id for r in got.collect()} == {i: 0 if i < 1300 else i for i, _ in rows}
 
 
+def test_groups_are_joined_to_documents_once(docs, capsys):
+    capsys.readouterr()
+    near_duplicates.group_near_duplicates(docs).explain()
+    # one join finds the document that stands for equal ones, one its group
+    assert capsys.readouterr().out.count("LeftOuter") == 2
+
+
 def test_repeated_passages_match_all_windows(docs, nothing):
     texts = [words(t) for t in TEXTS]
     seen = Counter(tuple(t[i : i + 35]) for t in texts for i in range(len(t) - 34))
