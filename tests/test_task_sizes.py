@@ -87,3 +87,35 @@ def test_stock_after_many_rounds_is_added_up_once(spark, capsys):
             left = {p: left[p] - need[p] for p in left}
     assert {r["order_id"]: r["status"] for r in outcomes.collect()} == expected
     assert {r["product_id"]: r["stock_quantity"] for r in long.collect()} == left
+
+
+def _chain(spark, quantities):
+    """Two products that every order needs, so that an order can be decided
+    only after those before it; and what each order gets."""
+    products = spark.createDataFrame([(1, "a", "x", None, 40, 5), (2, "b", "x", None, 30, 5)], PRODUCTS)
+    rows, left, expected = [], {1: 40, 2: 30}, {}
+    for i, q in enumerate(quantities, 1):
+        need = {1 + i % 2: q, 2 - i % 2: 1}
+        rows += [(10 * i + p, i, p, n, None) for p, n in need.items()]
+        fits = all(left[p] >= n for p, n in need.items())
+        expected[i] = "accepted" if fits else "rejected"
+        left = {p: left[p] - need[p] * fits for p in left}
+    return products, spark.createDataFrame(rows, ORDER_ITEMS), expected, left
+
+
+def test_a_chain_of_orders_is_decided_block_by_block(spark, monkeypatch):
+    frame = type(spark.range(0))
+    checkpoint, made = frame.checkpoint, []
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: made.append(1) or checkpoint(df, *a))
+
+    def checkpoints(quantities, **how):
+        made.clear()
+        products, lines, expected, left = _chain(spark, quantities)
+        outcomes, after = allocate_stock(products, lines, lines.select("order_id").distinct(), **how)
+        assert {r["order_id"]: r["status"] for r in outcomes.collect()} == expected
+        assert {r["product_id"]: r["stock_quantity"] for r in after.collect()} == left
+        return len(made)
+
+    long = [9, 12, 11, 9, 8, 9, 7, 5, 6, 4, 5, 3, 4, 2, 3, 2, 1, 2, 1, 1]
+    assert checkpoints(long) == checkpoints([1])
+    checkpoints(long, block_rows=6)  # many blocks give the same
