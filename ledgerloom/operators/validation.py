@@ -3,8 +3,8 @@
 Row-local rules (NULL key, required columns, widths, allowed values) are
 plain expressions. Repeated keys are counted where the rows of a key meet;
 such a group spills to disk if it is large. Shared unique values and
-references without a parent are found on their column alone, where a hot value
-is absorbed by partial aggregation, and joined back.
+references without a parent are found on their column alone and joined back.
+Tasks are as many as the size of the table asks for.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ def flag_rules(
     """
     flags: dict[str, Column] = {f"key_null:{key}": F.col(key).isNull()}
     flags.update(row_rules or {})
-    raw, df = df, df.repartition(tasks_for(df), key).distinct()
+    tasks = tasks_for(df)
+    raw, df = df, df.repartition(tasks, key).distinct()
     out = df
     extra: list[tuple[str, str]] = []
 
@@ -61,8 +62,10 @@ def flag_rules(
     for i, (column, parent, parent_column) in enumerate(references):
         flag = f"_ref_{i}"
         value = f"_v_{flag}"
-        parents = parent.select(F.col(parent_column).alias(value))
-        missing = raw.select(F.col(column).alias(value)).where(F.col(value).isNotNull()).distinct()
+        spread = max(tasks, tasks_for(parent))
+        parents = parent.select(F.col(parent_column).alias(value)).repartition(spread, value)
+        named = raw.select(F.col(column).alias(value)).where(F.col(value).isNotNull())
+        missing = named.repartition(spread, value).distinct()
         missing = missing.join(parents, value, "left_anti").withColumn(flag, F.lit(True)).checkpoint()
         out = out.join(broadcast_if_small(missing), out[column] == missing[value], "left").drop(value)
         extra.append((f"orphan:{column}", flag))

@@ -4,6 +4,7 @@ of the table, and whole rows are not multiplied or moved more than needed."""
 import datetime as dt
 from decimal import Decimal
 
+from ledgerloom.operators import validation
 from ledgerloom.operators.baskets import products_bought_together
 from ledgerloom.operators.dashboards import sales_cube
 from ledgerloom.operators.inventory import allocate_stock
@@ -119,3 +120,18 @@ def test_a_chain_of_orders_is_decided_block_by_block(spark, monkeypatch):
     long = [9, 12, 11, 9, 8, 9, 7, 5, 6, 4, 5, 3, 4, 2, 3, 2, 1, 2, 1, 1]
     assert checkpoints(long) == checkpoints([1])
     checkpoints(long, block_rows=6)  # many blocks give the same
+
+
+def test_references_are_looked_up_in_tasks_sized_by_the_table(spark, monkeypatch):
+    monkeypatch.setattr(validation, "tasks_for", lambda table: 23)
+    frame = type(spark.range(0))
+    checkpoint, parts = frame.checkpoint, []
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: parts.append(df.rdd.getNumPartitions()) or checkpoint(df, *a))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        products = spark.createDataFrame([(1, "a", "x", None, 1, 5)], PRODUCTS)
+        flag_rules(_lines(spark), "order_item_id", references=[("product_id", products, "product_id")])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert parts == [23]
