@@ -18,6 +18,7 @@ from ledgerloom.operators.ordering import consecutive_ids, max_or_zero
 from ledgerloom.plans.exports import export_tables
 from ledgerloom.plans.versions import TableVersion
 from ledgerloom.schemas import FINANCE_TABLES, SCHEMAS
+from ledgerloom.session import tasks_for
 from ledgerloom.sources import read_table, table_folders
 
 
@@ -28,7 +29,8 @@ def _append_transactions(version: TableVersion, accepted: DataFrame, date: Colum
     ids = consecutive_ids(accepted.select("seq"), ["seq"], "transaction_id", largest)
     columns = SCHEMAS["bank_transactions"].fieldNames()
     dated = accepted if date is None else accepted.withColumn("transaction_date", date)
-    version.append(dated.join(ids, "seq").select(*columns), "bank_transactions")
+    numbered = dated.repartition(tasks_for(ids), "seq").join(ids, "seq")
+    version.append(numbered.select(*columns), "bank_transactions")
 
 
 def _post(

@@ -8,9 +8,11 @@ from ledgerloom.operators import validation
 from ledgerloom.operators.baskets import products_bought_together
 from ledgerloom.operators.dashboards import sales_cube
 from ledgerloom.operators.inventory import allocate_stock
+from ledgerloom.operators.ledger import post_requests
 from ledgerloom.operators.validation import flag_rules
-from ledgerloom.schemas import ORDER_ITEMS, PRODUCTS, SHOP_ORDERS
+from ledgerloom.schemas import ORDER_ITEMS, PRODUCTS, SCHEMAS, SHOP_ORDERS
 from ledgerloom.session import tasks_for
+from tests.models import post_model
 
 
 def _plan(df, capsys) -> str:
@@ -135,3 +137,26 @@ def test_references_are_looked_up_in_tasks_sized_by_the_table(spark, monkeypatch
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert parts == [23]
+
+
+def test_a_busy_account_is_sorted_in_many_tasks(spark, monkeypatch):
+    seqs = range(1, 401)
+    kinds = ["Deposit", "Withdrawal", "Purchase", None, "Withdrawal", "Gift"]
+    feed = [(i, None if i % 50 == 0 else 1 + (i % 4 == 0) * (i % 7), None, Decimal(i * 37 % 90), kinds[i % 6], None) for i in seqs]
+    accounts = [(i, 1, "Checking", Decimal(10 * i), "Active", None, None, None) for i in range(1, 6)]
+    accounts[3] = (4, 1, "Checking", None, "Active", None, None, None)
+    requests, known = spark.createDataFrame(feed, SCHEMAS["settlement_requests"]), spark.createDataFrame(accounts, SCHEMAS["accounts"])
+    expected = post_model([r.asDict() for r in known.collect()], [r.asDict() for r in requests.collect()])
+    frame = type(spark.range(0))
+    checkpoint, largest = frame.checkpoint, []
+
+    def measured(df, *a):
+        kept = checkpoint(df, *a)
+        largest.append(max(kept.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()))
+        return kept
+
+    monkeypatch.setattr(frame, "checkpoint", measured)
+    for tasks in (1, 9):
+        got = post_requests(known, requests, tasks=tasks).collect()
+        assert {r.seq: (r.status, r.reason, r.balance_after) for r in got} == expected
+    assert largest[0] == 405 and largest[1] < 100
