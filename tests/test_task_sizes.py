@@ -160,3 +160,19 @@ def test_a_busy_account_is_sorted_in_many_tasks(spark, monkeypatch):
         got = post_requests(known, requests, tasks=tasks).collect()
         assert {r.seq: (r.status, r.reason, r.balance_after) for r in got} == expected
     assert largest[0] == 405 and largest[1] < 100
+
+
+def test_orders_to_allocate_are_worked_out_once(spark):
+    products, lines, expected, _ = _chain(spark, [9, 12, 11, 9])
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    requests = lines.select("order_id").distinct().mapInArrow(counted, "order_id long")
+    outcomes, after = allocate_stock(products, lines, requests)
+    assert {r["order_id"]: r["status"] for r in outcomes.collect()} == expected
+    after.collect()
+    assert seen.value == len(expected)
